@@ -27,18 +27,18 @@ DEFAULT_MAX_DEPTH = 8
 
 _PATH, _X, _TEXT = "__path", "__x", "__text"
 
-_LEVEL_SQL = """
+_LEVEL_SQL = """(
 SELECT {keys},
-  CASE WHEN t.pos IS NULL THEN {path}
-       WHEN t.key IS NULL THEN concat({path}, '.', t.pos)
-       WHEN {path} = '' THEN t.key
-       ELSE concat({path}, '.', t.key) END AS {path},
-  CASE WHEN t.pos IS NULL THEN {x} ELSE t.value END AS {x},
-  {text}
-FROM {{df}}, LATERAL variant_explode_outer({x}) AS t
-WHERE (t.pos IS NOT NULL OR {x} IS NULL OR NOT regexp_like(schema_of_variant({x}), '^(OBJECT|ARRAY)'))
+  CASE WHEN t.pos IS NULL THEN s.{path}
+       WHEN t.key IS NULL THEN concat(s.{path}, '.', t.pos)
+       WHEN s.{path} = '' THEN t.key
+       ELSE concat(s.{path}, '.', t.key) END AS {path},
+  CASE WHEN t.pos IS NULL THEN s.{x} ELSE t.value END AS {x},
+  s.{text}
+FROM {source} AS s, LATERAL variant_explode_outer(s.{x}) AS t
+WHERE (t.pos IS NOT NULL OR s.{x} IS NULL OR NOT regexp_like(schema_of_variant(s.{x}), '^(OBJECT|ARRAY)'))
   {extra}
-"""
+)"""
 
 
 def _quote(name: str) -> str:
@@ -49,12 +49,16 @@ def _sql_string(s: str) -> str:
     return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _level(df: DataFrame, keys: list[str], skip_top: tuple[str, ...] = ()) -> DataFrame:
-    extra = ""
-    if skip_top:
-        extra = "AND (t.key IS NULL OR t.key NOT IN (" + ", ".join(_sql_string(k) for k in skip_top) + "))"
-    sql = _LEVEL_SQL.format(keys=", ".join(_quote(k) for k in keys), path=_PATH, x=_X, text=_TEXT, extra=extra)
-    return df.sparkSession.sql(sql, df=df)
+def _levels(df: DataFrame, keys: list[str], depth: int, skip_top: tuple[str, ...] = ()) -> DataFrame:
+    """``depth`` explode levels as one nested statement, analysed once."""
+    source = "{df}"
+    for level in range(depth):
+        extra = ""
+        if skip_top and level == 0:
+            extra = "AND (t.key IS NULL OR t.key NOT IN (" + ", ".join(_sql_string(k) for k in skip_top) + "))"
+        source = _LEVEL_SQL.format(keys=", ".join("s." + _quote(k) for k in keys), path=_PATH, x=_X, text=_TEXT,
+                                   extra=extra, source=source)
+    return df.sparkSession.sql(f"SELECT * FROM {source} AS flat", df=df)
 
 
 def _finish(df: DataFrame, keys: list[str], max_depth: int, drop_empty: bool) -> DataFrame:
@@ -79,8 +83,7 @@ def flatten_rows(df: DataFrame, keys: list[str], start: Column, *, max_depth: in
     """
     rows = df.select(*keys, F.explode(start).alias("__it")).select(
         *keys, F.col("__it.name").alias(_PATH), F.col("__it.x").alias(_X), F.col("__it.text").alias(_TEXT))
-    for depth in range(max_depth):
-        rows = _level(rows, keys, skip_top if depth == 0 else ())
+    rows = _levels(rows, keys, max_depth, skip_top)
     return _finish(rows, keys, max_depth, drop_empty)
 
 
