@@ -32,6 +32,32 @@ REFERENCE_FILES = {
     "owner_account_links": "owner_account_pairs",
     "status_mapping_audit": "raw_status_and_type_values",
     "group_member_counts": "group_member_sources",
+    "group_risk_exposure": "group_member_risk",
+    "role_assignment_summary": "role_holder_summary",
+    "grid_landing": "landed_grid_elements",
+    "datastore_landing": "normalised_records",
+    "incremental_datastore_ingest": "ingested_records",
+    "epoch_parse_audit": "time_cell_outcomes",
+    "accounts_by_application": "accounts_per_application_status_type",
+    "top_risky_accounts": "highest_risk_accounts",
+    "stale_enabled_accounts": "enabled_accounts_not_seen_since_cutoff",
+    "unowned_accounts": "enabled_accounts_without_owner_link",
+    "privileged_accounts_report": "privileged_and_admin_accounts",
+    "account_classifications": "classification_entries_per_element",
+    "account_risk_factors": "risk_entries_per_element",
+    "classification_catalog": "classification_definitions",
+    "risk_factor_catalog": "risk_definitions_last_weight",
+    "account_app_roles_lookup": "role_assignments_of_grid_accounts",
+    "datastore_entity_lookup": "busiest_entity_current_record",
+    "datasource_conflicts": "conflicting_datasources",
+    "unresolved_group_datasources": "unresolved_datasource_names",
+    "dangling_memberships": "edges_with_unknown_ends",
+    "late_arrivals": "records_landed_late",
+    "account_status_changes": "consecutive_status_changes",
+    "owner_coverage_by_application": "owner_links_by_application",
+    "streamed_account_state": "current_account_records",
+    "streamed_group_membership": "present_group_members",
+    "grid_read_stop": "sequential_read_stop_points",
 }
 
 
