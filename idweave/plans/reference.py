@@ -58,6 +58,18 @@ REFERENCE_FILES = {
     "streamed_account_state": "current_account_records",
     "streamed_group_membership": "present_group_members",
     "grid_read_stop": "sequential_read_stop_points",
+    "account_attributes_long": "merged_account_attributes",
+    "group_attributes_long": "merged_group_attributes",
+    "person_attributes_long": "merged_person_attributes",
+    "account_extensions": "account_attribute_extensions",
+    "group_extensions": "group_attribute_extensions",
+    "people_extensions": "person_attribute_extensions",
+    "grid_account_attributes": "account_grid_leftover_attributes",
+    "datastore_record_attributes": "live_record_attributes",
+    "attribute_definitions": "attribute_names_and_writers",
+    "attribute_dictionary_merge": "dictionary_with_new_names",
+    "top_attribute_values": "most_common_attribute_values",
+    "attribute_fill_rates": "attribute_share_per_application",
 }
 
 
