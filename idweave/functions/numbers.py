@@ -13,7 +13,7 @@ reads back to the same float.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -47,40 +47,50 @@ def is_numeric_kind(kind: Column) -> Column:
     return kind.isin(*_NUMERIC_TYPES) | kind.startswith("DECIMAL")
 
 
-def leaf_text(x: Column) -> Column:
-    """Text of a JSON scalar held in a VARIANT: strings as is, true/false, null '', numbers as floats."""
+def scalar_text(x: Column) -> Column:
+    """Text of a JSON scalar held in a VARIANT, except numbers (NULL): strings as is, true/false, null ''."""
     kind = F.schema_of_variant(x)
     return (F.when(F.is_variant_null(x), F.lit(""))
             .when(kind.isin("STRING", "BOOLEAN"), F.variant_get(x, "$", "string"))
-            .when(is_numeric_kind(kind), float_text(F.try_variant_get(x, "$", "double")))
+            .when(is_numeric_kind(kind), F.lit(None).cast("string"))
             .otherwise(F.to_json(x)))
 
 
-def float_texts(items: Column, field: str = "d", out: str = "text") -> Column:
-    """Apply :func:`float_text` to field ``field`` of every struct in an array.
+def number_value(x: Column) -> Column:
+    """The double of a VARIANT holding a JSON number, else NULL."""
+    return F.when(is_numeric_kind(F.schema_of_variant(x)), F.try_variant_get(x, "$", "double"))
+
 
-    Inside higher-order functions Spark evaluates expressions without common
-    subexpression elimination, so each intermediate is kept as a struct field
-    of its own stage instead of being recomputed.
+def leaf_text(x: Column) -> Column:
+    """Text of a JSON scalar held in a VARIANT: strings as is, true/false, null '', numbers as floats.
+
+    One expression, for small inputs; row-heavy plans use :func:`with_leaf_text`.
     """
-    pattern = r"^(-?)([0-9])\.?([0-9]*)e([+-][0-9]+)$"
+    return F.coalesce(scalar_text(x), float_text(number_value(x)))
 
-    def keep(e, **extra):
-        names = [n for n in ("name", field) if n not in extra]
-        return F.struct(*[e[n].alias(n) for n in names], *[c.alias(n) for n, c in extra.items()])
-
-    stage = F.transform(items, lambda e: keep(e, s15=F.when(e[field].isNotNull(), _sci(e[field], 15))))
-    stage = F.transform(stage, lambda e: keep(e, sci=F.when(e[field].isNull(), F.lit(None).cast("string")).when(
-        e["s15"].try_cast("double") == e[field], e["s15"]).otherwise(
-        F.when(_sci(e[field], 16).try_cast("double") == e[field], _sci(e[field], 16)).otherwise(_sci(e[field], 17)))))
-    stage = F.transform(stage, lambda e: keep(
-        e,
-        sign=F.regexp_extract(e["sci"], pattern, 1),
-        digits=F.regexp_replace(F.concat(F.regexp_extract(e["sci"], pattern, 2),
-                                         F.regexp_extract(e["sci"], pattern, 3)), r"0+$", ""),
-        exp=F.regexp_extract(e["sci"], pattern, 4).cast("int")))
-    return F.transform(stage, lambda e: keep(e, **{out: F.when(e[field].isNull(), F.lit(None).cast("string"))
-                                                   .otherwise(_assemble(e[field], e["sign"], e["digits"], e["exp"]))}))
+
+def with_float_text(df: DataFrame, d: str, out: str) -> DataFrame:
+    """Fill NULLs of column ``out`` with the float text of double column ``d``.
+
+    Same result as ``coalesce(out, float_text(d))``, computed in three
+    projections (digits, their parts, the text).  Each intermediate is used
+    several times; as columns of their own they are computed once per row and
+    the optimizer keeps the projections apart, so the generated code stays
+    small enough for the JVM to compile it to machine code.  As one
+    expression it would repeat each intermediate inline.
+    """
+    pattern = r"^(-?)([0-9])\.?([0-9]*)e([+-][0-9]+)$"
+    sci, sign, digits, exp = "__sci", "__sign", "__digits", "__exp"
+    dc = F.col(d)
+    staged = df.withColumn(sci, F.when(dc.isNotNull() & F.col(out).isNull(), shortest_scientific(dc)))
+    staged = staged.withColumns({
+        sign: F.regexp_extract(sci, pattern, 1),
+        digits: F.regexp_replace(F.concat(F.regexp_extract(sci, pattern, 2), F.regexp_extract(sci, pattern, 3)),
+                                 r"0+$", ""),
+        exp: F.regexp_extract(sci, pattern, 4).cast("int"),
+    })
+    text = F.when(F.col(sci).isNotNull(), _assemble(dc, F.col(sign), F.col(digits), F.col(exp)))
+    return staged.withColumn(out, F.coalesce(F.col(out), text)).drop(sci, sign, digits, exp)
 
 
 def _assemble(d: Column, sign: Column, digits: Column, exp: Column) -> Column:

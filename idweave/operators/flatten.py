@@ -1,14 +1,14 @@
 """Recursive flatten of JSON values to dotted name/value attributes.
 
 Nested object keys join with '.', list items join by their 0-based index,
-null leaves read as '', other leaves through :func:`numbers.leaf_text`, and
-empty objects or lists yield nothing.
+null leaves read as '', other leaves through :func:`numbers.scalar_text` and
+:func:`numbers.with_float_text`, and empty objects or lists yield nothing.
 
 Each nesting level is one ``LATERAL variant_explode_outer`` over the rows of
 the level above: containers fan out into one row per child, leaves pass
 through unchanged.  All levels run inside the same stage (no shuffle), and
-leaf text is computed once at the end on top-level columns, where Spark's
-code generation shares subexpressions.  Depth is bounded by ``max_depth``; a
+leaf text is computed once at the end on top-level columns, numbers in
+projections of their own (see :func:`numbers.with_float_text`).  Depth is bounded by ``max_depth``; a
 deeper value fails the job loudly rather than being cut.
 
 Two leaves of one value may flatten to the same name (a dotted top-level key
@@ -65,11 +65,14 @@ def _finish(df: DataFrame, keys: list[str], max_depth: int, drop_empty: bool) ->
     x = F.col(_X)
     left_over = x.isNotNull() & F.regexp_like(F.schema_of_variant(x), F.lit("^(OBJECT|ARRAY)"))
     too_deep = F.raise_error(F.lit(f"JSON value nested deeper than {max_depth} levels")).cast("string")
-    value = F.when(left_over, too_deep).otherwise(F.coalesce(F.col(_TEXT), numbers.leaf_text(x)))
-    out = df.select(*keys, F.col(_PATH).alias("name"), value.alias("value"))
+    value = F.when(left_over, too_deep).otherwise(F.coalesce(F.col(_TEXT), numbers.scalar_text(x)))
+    out = df.select(*keys, F.col(_PATH).alias("name"), value.alias("value"),
+                    F.when(F.col(_TEXT).isNull(), numbers.number_value(x)).alias("__d"))
     if drop_empty:
-        out = out.where(F.col("value") != "")
-    return out
+        # Numbers (value still NULL here) never print as ''.  Filtering before
+        # they are printed keeps the printing out of the filter condition.
+        out = out.where(F.col("value").isNull() | (F.col("value") != ""))
+    return numbers.with_float_text(out, "__d", "value").drop("__d")
 
 
 def flatten_rows(df: DataFrame, keys: list[str], start: Column, *, max_depth: int = DEFAULT_MAX_DEPTH,

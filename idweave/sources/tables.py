@@ -33,7 +33,25 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one landed table below ``root`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    return spread(spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Deal a scan's rows round-robin over the cluster's cores when it has fewer tasks than cores.
+
+    Parsing and flattening JSON happen before the first shuffle, so they run
+    with the scan's parallelism.  A landing written as one row group is read
+    by a single task; that small table is dealt out so the parsing uses every
+    core.  A large landing is already read by many tasks and is left as it is,
+    so at scale this adds no shuffle.  Filters and column pruning still reach
+    the scan through the round-robin exchange.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    try:
+        tasks = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(cores) if tasks < cores else df
 
 
 class Feeds:
