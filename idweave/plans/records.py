@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,20 +42,32 @@ def late_arrivals(feeds: Feeds, rows_per_bucket: int = 1_000_000) -> DataFrame:
     """Records that landed more than a day after the earliest landing of any greater sequence number.
 
     The "earliest landing among greater seq" is a suffix minimum.  It is
-    computed in seq buckets of about ``rows_per_bucket`` rows: a window inside
-    each bucket, plus the minimum of all later buckets from a table with one
-    row per bucket.  No step gathers all records into one task.
+    computed in seq buckets of about ``rows_per_bucket`` records: a window
+    inside each bucket, plus the minimum of all later buckets from a table
+    with one row per bucket.  Bucket bounds are approximate quantiles of seq,
+    so buckets hold about equal numbers of records however the sequence
+    numbers cluster, and copies of one seq are collapsed before bucketing.
+    No step gathers all records into one task.
     """
     df = datastore.records(feeds.datastore_records, columns=("seq", "id", "type", "landed_at"))
-    bounds = df.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    if bounds is None or bounds["n"] == 0:
-        return df.select("seq", "id", "type", "landed_at", F.lit(None).cast("bigint").alias("lag_seconds")).limit(0)
-    buckets = max(1, -(-bounds["n"] // rows_per_bucket))
-    width = max(1, -(-(bounds["hi"] - bounds["lo"] + 1) // buckets))
-    df = df.withColumn("bucket", F.floor((F.col("seq") - F.lit(bounds["lo"])) / F.lit(width)).cast("bigint"))
+    # Landed rows bound the distinct seqs from above; the count reads no record.
+    landed = feeds.datastore_records.count()
+    buckets = max(1, -(-landed // rows_per_bucket))
+    cuts = []
+    if buckets > 1:
+        probabilities = [i / buckets for i in range(1, buckets)]
+        cuts = sorted(set(df.approxQuantile("seq", probabilities, 1.0 / (4 * buckets))))
+    if cuts:
+        # Bucket numbers only need to grow with seq; seq as double keeps that order.
+        bucketizer = Bucketizer(splits=[float("-inf"), *[float(c) for c in cuts], float("inf")],
+                                inputCol="__seq", outputCol="__bucket")
+        df = bucketizer.transform(df.withColumn("__seq", F.col("seq").cast("double")))
+        df = df.withColumn("bucket", F.col("__bucket").cast("int")).drop("__seq", "__bucket")
+    else:
+        df = df.withColumn("bucket", F.lit(0))
     per_bucket = df.groupBy("bucket").agg(F.min("landed_at").alias("bucket_min"))
     later = Window.orderBy(F.col("bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    # One row per bucket; its size is set by rows_per_bucket, so broadcasting it is bounded.
+    # One row per bucket; their number is set by rows_per_bucket, so broadcasting them is bounded.
     suffix = per_bucket.select("bucket", F.min("bucket_min").over(later).alias("later_min"))
     inside = Window.partitionBy("bucket").orderBy(F.col("seq").desc()).rowsBetween(Window.unboundedPreceding, -1)
     m = df.withColumn("inside_min", F.min("landed_at").over(inside)).join(F.broadcast(suffix), "bucket", "left")

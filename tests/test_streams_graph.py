@@ -1,7 +1,9 @@
 """Stream restarts, connected components and late arrivals against whole-table versions."""
 
+import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 import bruteforce as bf
@@ -9,6 +11,7 @@ import golike
 from conftest import data_dir
 from idweave import jobs
 from idweave.operators import components
+from idweave.plans import records
 from idweave.session import prepare
 from idweave.streaming import records as streams
 
@@ -102,9 +105,11 @@ def test_components_against_union_find(spark):
     assert got == want
 
 
-def test_late_arrivals(spark):
-    root = data_dir("0.01")
-    got = {r.seq: r.lag_seconds for r in jobs.late_arrivals(spark, root).collect()}
+@pytest.mark.parametrize("sf,rows_per_bucket", [("0.01", 1_000_000), ("0.01", 300), ("odd", 50)])
+def test_late_arrivals(spark, sf, rows_per_bucket):
+    root = data_dir(sf) if sf != "odd" else os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    got = {r.seq: r.lag_seconds
+           for r in records.late_arrivals(jobs.feeds(spark, root), rows_per_bucket=rows_per_bucket).collect()}
     recs = {}
     for r in bf.rows(spark, root, "datastore_records"):
         recs[r["seq"]] = r["landed_at"]
