@@ -76,14 +76,18 @@ def _finish(df: DataFrame, keys: list[str], max_depth: int, drop_empty: bool) ->
 
 
 def flatten_rows(df: DataFrame, keys: list[str], start: Column, *, max_depth: int = DEFAULT_MAX_DEPTH,
-                 skip_top: tuple[str, ...] = (), drop_empty: bool = False) -> DataFrame:
+                 skip_top: tuple[str, ...] = (), drop_empty: bool = False, touch: bool = False) -> DataFrame:
     """Flatten start items into rows ``(*keys, name, value)``.
 
     ``start`` is an ``array<struct<name: string, x: variant, text: string>>``:
     items with ``x`` set are flattened below ``name`` ('' for the root of an
     object), items with ``text`` set are already leaf text.  ``skip_top``
-    drops keys of the first object level (top-level names only).
+    drops keys of the first object level (top-level names only).  ``touch``
+    adds one row with ``name`` and ``value`` NULL per input row, so a caller
+    learns of every input row from the same pass, attributes or not.
     """
+    if touch:
+        start = F.concat(start, F.array(_item(F.lit(None).cast("string"))))
     rows = df.select(*keys, F.explode(start).alias("__it")).select(
         *keys, F.col("__it.name").alias(_PATH), F.col("__it.x").alias(_X), F.col("__it.text").alias(_TEXT))
     rows = _levels(rows, keys, max_depth, skip_top)
@@ -97,13 +101,14 @@ def _item(name: Column, x: Column | None = None, text: Column | None = None) ->
 
 
 def flatten_object(df: DataFrame, keys: list[str], v: Column, *, skip: tuple[str, ...] = (),
-                   drop_empty: bool = False, max_depth: int = DEFAULT_MAX_DEPTH) -> DataFrame:
+                   drop_empty: bool = False, max_depth: int = DEFAULT_MAX_DEPTH, touch: bool = False) -> DataFrame:
     """Flatten a parsed JSON object (minus top-level ``skip`` keys) into ``(*keys, name, value)`` rows."""
     return flatten_rows(df, keys, F.array(_item(F.lit(""), v)), max_depth=max_depth + 1,
-                        skip_top=skip, drop_empty=drop_empty)
+                        skip_top=skip, drop_empty=drop_empty, touch=touch)
 
 
-def flatten_records(records: DataFrame, keys: list[str], *, max_depth: int = DEFAULT_MAX_DEPTH) -> DataFrame:
+def flatten_records(records: DataFrame, keys: list[str], *, max_depth: int = DEFAULT_MAX_DEPTH,
+                    touch: bool = False) -> DataFrame:
     """Flatten whole normalised datastore records into ``(*keys, name, value)`` rows; '' values kept.
 
     Expects the columns of :func:`idweave.sources.datastore.normalised`.  The
@@ -122,7 +127,7 @@ def flatten_records(records: DataFrame, keys: list[str], *, max_depth: int = DEF
         _item(F.lit("entity"), x=entity, text=F.when(entity.isNull(), F.lit(""))),
     )
     items = F.filter(items, lambda it: ~(it["name"].isin("from", "to") & (it["text"] == "")))
-    return flatten_rows(records, keys, items, max_depth=max_depth + 1)
+    return flatten_rows(records, keys, items, max_depth=max_depth + 1, touch=touch)
 
 
 def distinct_names(rows: DataFrame, keys: list[str]) -> DataFrame:

@@ -61,9 +61,13 @@ def grid_elements(feeds: Feeds, kind: EntityKind, *, dedup: bool = False,
     return grid.keyed_elements(feeds.table(kind.table), kind.ref_keys, ref="ref", dedup=dedup, extra=cols)
 
 
-def grid_attribute_rows(elements: DataFrame, kind: EntityKind, keys=("ref", "page_num", "pos")) -> DataFrame:
-    """Leftover columns of grid elements flattened to non-empty ``(keys..., name, value)`` rows."""
-    return flatten.flatten_object(elements, list(keys), F.col("v"), skip=kind.skip, drop_empty=True)
+def grid_attribute_rows(elements: DataFrame, kind: EntityKind, keys=("ref", "page_num", "pos"), *,
+                        touch: bool = False) -> DataFrame:
+    """Leftover columns of grid elements flattened to non-empty ``(keys..., name, value)`` rows.
+
+    ``touch`` adds one row per element with ``name`` and ``value`` NULL.
+    """
+    return flatten.flatten_object(elements, list(keys), F.col("v"), skip=kind.skip, drop_empty=True, touch=touch)
 
 
 def live_records(feeds: Feeds, prefix: str) -> DataFrame:
@@ -72,16 +76,24 @@ def live_records(feeds: Feeds, prefix: str) -> DataFrame:
                              live_only=True).where(F.col("id") != "")
 
 
-def record_attribute_rows(records: DataFrame, keys=("id", "seq")) -> DataFrame:
-    """Whole records flattened to ``(keys..., name, value)`` rows, '' values kept."""
-    return flatten.flatten_records(records, list(keys))
+def record_attribute_rows(records: DataFrame, keys=("id", "seq"), *, touch: bool = False) -> DataFrame:
+    """Whole records flattened to ``(keys..., name, value)`` rows, '' values kept.
+
+    ``touch`` adds one row per record with ``name`` and ``value`` NULL.
+    """
+    return flatten.flatten_records(records, list(keys), touch=touch)
+
 
+def write_rows(feeds: Feeds, kind: EntityKind, *, touch: bool = False) -> DataFrame:
+    """All attribute writes of a kind: ``(ref, o, name, value)`` with the write order ``o``.
 
-def write_rows(feeds: Feeds, kind: EntityKind) -> DataFrame:
-    """All attribute writes of a kind: ``(ref, o, name, value)`` with the write order ``o``."""
-    g = grid_attribute_rows(grid_elements(feeds, kind), kind).select(
+    With ``touch`` every grid element and live record also gives one row with
+    ``name`` and ``value`` NULL, from the same pass over its table, so every
+    ref gets an extension even without attributes.
+    """
+    g = grid_attribute_rows(grid_elements(feeds, kind), kind, touch=touch).select(
         "ref", _grid_order().alias("o"), "name", "value")
-    r = record_attribute_rows(live_records(feeds, kind.record_prefix)).select(
+    r = record_attribute_rows(live_records(feeds, kind.record_prefix), touch=touch).select(
         F.col("id").alias("ref"), _record_order().alias("o"), "name", "value")
     return g.unionByName(r)
 
@@ -106,38 +118,35 @@ def _entries(name: Column, first_at: Column, value: Column) -> Column:
         e["name"].alias("ref"), e["name"].alias("name"), e["value"].alias("value")))
 
 
-def touch_rows(feeds: Feeds, kind: EntityKind, extra: dict[str, Column] | None = None) -> DataFrame:
-    """One row per grid element and live record: every ref gets an extension, even without attributes."""
-    g = grid_elements(feeds, kind, extra=extra)
-    g = g.select("ref", _grid_order().alias("o"), *[F.col(c) for c in (extra or {})])
-    r = live_records(feeds, kind.record_prefix).select(
-        F.col("id").alias("ref"), _record_order().alias("o"),
-        *[F.lit(None).cast(g.schema[c].dataType).alias(c) for c in (extra or {})])
-    return g.unionByName(r)
-
-
 def extensions(feeds: Feeds, kind: EntityKind) -> DataFrame:
     """One extension per ref: its merged attributes in first-write order (ties by name)."""
-    writes = write_rows(feeds, kind)
-    touches = touch_rows(feeds, kind).select("ref", "o", F.lit(None).cast("string").alias("name"),
-                                             F.lit(None).cast("string").alias("value"))
-    per_name = merge_per_name(writes.unionByName(touches))
+    per_name = merge_per_name(write_rows(feeds, kind, touch=True))
     return per_name.groupBy("ref").agg(_entries(F.col("name"), F.col("first_at"), F.col("value")).alias("attributes"))
 
 
 def account_extensions(feeds: Feeds) -> DataFrame:
-    """Account extensions with classifications and risk factors of the last grid element having any."""
+    """Account extensions with classifications and risk factors of the last grid element having any.
+
+    Each element's classification and risk arrays ride along its flatten as
+    key columns and are kept only on its touch row (name NULL), so the grid
+    is read and parsed once.
+    """
     signal_cells = {k: grid.cell(k) for k in ("Classifications",) + vocab.CLASSIFICATION_COLUMNS[1:]
                     + vocab.RISK_COLUMNS}
     cls = signals.classification_entries(F.col("Classifications"), lambda k: F.col(k))
     risk = signals.risk_entries(lambda k: F.col(k))
-    touches = touch_rows(feeds, ACCOUNT, extra=signal_cells).select(
-        "ref", "o", F.lit(None).cast("string").alias("name"), F.lit(None).cast("string").alias("value"),
-        F.when(F.size(cls) > 0, cls).alias("cls"), F.when(F.size(risk) > 0, risk).alias("risk"))
-    writes = write_rows(feeds, ACCOUNT).select(
-        "ref", "o", "name", "value", F.lit(None).cast(touches.schema["cls"].dataType).alias("cls"),
-        F.lit(None).cast(touches.schema["risk"].dataType).alias("risk"))
-    per_name = merge_per_name(writes.unionByName(touches), [
+    elements = grid_elements(feeds, ACCOUNT, extra=signal_cells).select(
+        "ref", "page_num", "pos", "v", F.when(F.size(cls) > 0, cls).alias("cls"),
+        F.when(F.size(risk) > 0, risk).alias("risk"))
+    touched = F.col("name").isNull()
+    g = grid_attribute_rows(elements, ACCOUNT, keys=("ref", "page_num", "pos", "cls", "risk"), touch=True).select(
+        "ref", _grid_order().alias("o"), "name", "value",
+        F.when(touched, F.col("cls")).alias("cls"), F.when(touched, F.col("risk")).alias("risk"))
+    r = record_attribute_rows(live_records(feeds, ACCOUNT.record_prefix), touch=True).select(
+        F.col("id").alias("ref"), _record_order().alias("o"), "name", "value",
+        F.lit(None).cast(g.schema["cls"].dataType).alias("cls"),
+        F.lit(None).cast(g.schema["risk"].dataType).alias("risk"))
+    per_name = merge_per_name(g.unionByName(r), [
         F.max_by("cls", F.when(F.col("cls").isNotNull(), F.col("o"))).alias("cls"),
         F.max_by("risk", F.when(F.col("risk").isNotNull(), F.col("o"))).alias("risk")])
     out = per_name.groupBy("ref").agg(
