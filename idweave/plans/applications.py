@@ -6,9 +6,12 @@ instead of giving its id; the name index resolves a name to the id whose
 first arrival is latest among the ids sharing that name.
 
 The index has one row per distinct datasource name, a number that grows with
-the platforms an inventory covers, not with its accounts.  It is broadcast to
-the group and role joins only when its measured row count is under
-``BROADCAST_ROW_LIMIT``; above that the joins shuffle on the name.
+the platforms an inventory covers, not with its accounts.  The group and role
+joins leave the strategy to adaptive execution: the index is an aggregate,
+so its shuffle output is measured when it has been computed, and the join
+becomes a broadcast only when those measured bytes are under
+``spark.sql.adaptive.autoBroadcastJoinThreshold``; otherwise both sides
+shuffle on the name.  The check costs no extra pass over the account feed.
 """
 
 from __future__ import annotations
@@ -20,9 +23,6 @@ from idweave.functions import vocab
 from idweave.sources import grid
 from idweave.sources.tables import Feeds
 
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
 def datasources(account_grid: DataFrame) -> DataFrame:
     """Distinct datasource ids with first-seen name and platform and the first element's keys.
 
@@ -56,17 +56,11 @@ def datasource_name_index(feeds: Feeds) -> DataFrame:
     return name_index(feeds.account_grid)
 
 
-def sized_for_broadcast(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``small`` for broadcast only after checking its row count against ``limit``."""
-    n = small.count()
-    return F.broadcast(small) if n <= limit else small
-
-
 def link_by_datasource_name(entities: DataFrame, index: DataFrame, ref: str) -> DataFrame:
     """(application_ref, ref) for entities whose ``ds_name`` resolves in the name index."""
     idx = index.select(F.col("name").alias("ds_name"), "application_ref")
     return (entities.where(F.col("ds_name") != "")
-            .join(sized_for_broadcast(idx), "ds_name", "inner")
+            .join(idx, "ds_name", "inner")
             .select("application_ref", ref).distinct())
 
 
