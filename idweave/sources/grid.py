@@ -13,9 +13,16 @@ _OBJECT_START = r"^[ \t\n\r]*\{"
 
 
 def parsed(grid: DataFrame) -> DataFrame:
-    """Add ``v`` (the element as VARIANT, NULL when unparsable) and ``is_object``."""
-    v = F.try_parse_json("row_json")
-    return (grid.withColumn("v", v)
+    """Add ``v`` (the element as VARIANT, NULL when unparsable) and ``is_object``.
+
+    The parse is the output of a one-element generator.  Filters on cells
+    read from ``v`` (a non-empty ref, say) then stay above it: pushed below a
+    plain projection they would carry the parse with them and every element
+    would be parsed again for the filter.  The test on the raw text's first
+    byte still moves below the generator, so non-objects are never parsed.
+    """
+    v = F.explode(F.array(F.try_parse_json("row_json"))).alias("v")
+    return (grid.select("*", v)
             .withColumn("is_object", F.col("v").isNotNull() & F.regexp_like("row_json", F.lit(_OBJECT_START))))
 
 
