@@ -115,8 +115,13 @@ def flatten_records(records: DataFrame, keys: list[str], *, max_depth: int = DEF
     envelope always gives ``id``, ``dataSourceId``, ``type`` and
     ``tombstoned``; ``from`` and ``to`` only when non-empty; the payload goes
     under ``entity.`` and a missing payload gives ``entity`` = ''.
+
+    The payload is parsed in a projection of its own: the item list is the
+    input of a generator, where Spark does not share repeated expressions,
+    so naming the parse twice there would parse every payload twice.
     """
-    entity = F.try_parse_json("entity")
+    records = records.withColumn("__entity", F.try_parse_json("entity"))
+    entity = F.col("__entity")
     items = F.array(
         _item(F.lit("id"), text=F.col("id")),
         _item(F.lit("dataSourceId"), text=F.col("datasource_id")),
