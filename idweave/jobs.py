@@ -51,6 +51,7 @@ def people_extensions(spark, root): return attributes.people_extensions(feeds(sp
 def grid_account_attributes(spark, root): return attributes.grid_account_attributes(feeds(spark, root))
 def datastore_record_attributes(spark, root): return attributes.datastore_record_attributes(feeds(spark, root))
 def account_attributes_long(spark, root): return attributes.account_attributes_long(feeds(spark, root))
+def account_extension_history(spark, root): return attributes.account_extension_history(feeds(spark, root))
 def group_attributes_long(spark, root): return attributes.group_attributes_long(feeds(spark, root))
 def person_attributes_long(spark, root): return attributes.person_attributes_long(feeds(spark, root))
 def attribute_definitions(spark, root): return attributes.attribute_definitions(feeds(spark, root))
@@ -77,6 +78,7 @@ def privileged_accounts_report(spark, root): return accounts.privileged_accounts
 def logon_age_quantiles(spark, root): return accounts.logon_age_quantiles(feeds(spark, root))
 def account_status_changes(spark, root): return accounts.account_status_changes(feeds(spark, root))
 def owner_coverage_by_application(spark, root): return accounts.owner_coverage_by_application(feeds(spark, root))
+def person_account_rollup(spark, root): return accounts.person_account_rollup(feeds(spark, root))
 def account_identity_components(spark, root): return identity.account_identity_components(feeds(spark, root))
 
 

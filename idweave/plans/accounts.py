@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from idweave.functions import cells, vocab
 from idweave.operators import signals
+from idweave.plans import entities
 from idweave.sources import grid
 from idweave.sources.tables import Feeds
 
@@ -229,3 +230,36 @@ def account_status_changes(feeds: Feeds) -> DataFrame:
     prev = df.withColumn("from_status", F.lag("status").over(w))
     return (prev.where(F.col("from_status").isNotNull() & (F.col("from_status") != F.col("status")))
             .select("account_ref", "page_num", "pos", "from_status", F.col("status").alias("to_status")))
+
+
+def person_account_rollup(feeds: Feeds) -> DataFrame:
+    """Per person: linked accounts, how many the account feed knows, enabled ones, applications and risk.
+
+    Persons are the refs of the owner feed and of the owner-account links
+    (``known_person`` tells them apart).  Each linked account is read from its
+    last-arriving element: ``enabled``, its application and the summed weight
+    of its risk cells.  Links join the accounts on the account ref; a person
+    linked to a third of all accounts is reduced map-side by the per-person
+    aggregation, and one account linked to very many persons is split by
+    adaptive skew-join handling.
+    """
+    links = entities.owner_account_links(feeds).select("person_ref", "account_ref")
+    latest = latest_accounts(feeds.account_grid, ("Status", "Data Source Id") + vocab.RISK_COLUMNS)
+    score, _ = signals.risk_score(_risk_cell)
+    accts = latest.select("account_ref", F.lit(True).alias("known"),
+                          cells.account_enabled(F.col("Status")).alias("enabled"),
+                          cells.empty_to_null(F.col("Data Source Id")).alias("application_ref"),
+                          score.alias("risk_weight"))
+    per_person = links.join(accts, "account_ref", "left").groupBy("person_ref").agg(
+        F.count(F.lit(1)).alias("linked_accounts"),
+        F.count_if(F.coalesce(F.col("known"), F.lit(False))).alias("known_accounts"),
+        F.count_if(F.coalesce(F.col("enabled"), F.lit(False))).alias("enabled_accounts"),
+        F.count_distinct("application_ref").alias("applications"),
+        F.coalesce(F.sum("risk_weight"), F.lit(0.0)).alias("risk_weight"))
+    persons = entities.persons(feeds).select("person_ref", F.lit(True).alias("known_person"))
+    out = persons.join(per_person, "person_ref", "full")
+    return out.select(
+        "person_ref", F.coalesce(F.col("known_person"), F.lit(False)).alias("known_person"),
+        *[F.coalesce(F.col(c), F.lit(0).cast("bigint")).alias(c)
+          for c in ("linked_accounts", "known_accounts", "enabled_accounts", "applications")],
+        F.coalesce(F.col("risk_weight"), F.lit(0.0)).alias("risk_weight"))

@@ -196,6 +196,34 @@ def datastore_record_attributes(feeds: Feeds) -> DataFrame:
     return flatten.distinct_names(rows, ["seq", "id"]).select("seq", "id", "name", "value")
 
 
+def attribute_history(feeds: Feeds, kind: EntityKind) -> DataFrame:
+    """Every attribute value a kind's feeds wrote, one row per (write, name), with where it came from.
+
+    A write is a grid element (``source`` 'grid', its ``page_num`` and
+    ``pos``) or a live record (``source`` 'record', its ``seq``).  Reading the
+    rows of one (ref, name) in the order grid (page_num, pos), then records
+    (seq), replays the last-write-wins merge of the extensions: the last row
+    holds the merged value.  Copies of an arrival key are collapsed before
+    flattening; both collapses then share one shuffle per source, and no
+    step orders or gathers the writes of one ref.
+    """
+    elements = grid_elements(feeds, kind, dedup=True)
+    g = flatten.distinct_names(grid_attribute_rows(elements, kind, keys=("page_num", "pos", "ref")),
+                               ["page_num", "pos", "ref"])
+    recs = datastore.records(feeds.datastore_records, type_prefix=kind.record_prefix,
+                             live_only=True).where(F.col("id") != "")
+    r = flatten.distinct_names(record_attribute_rows(recs, keys=("seq", "id")), ["seq", "id"])
+    return g.select("ref", F.col("name").alias("attribute_ref"), "value", F.lit("grid").alias("source"),
+                    "page_num", "pos", F.lit(None).cast("bigint").alias("seq")).unionByName(
+        r.select(F.col("id").alias("ref"), F.col("name").alias("attribute_ref"), "value",
+                 F.lit("record").alias("source"), F.lit(None).cast("bigint").alias("page_num"),
+                 F.lit(None).cast("bigint").alias("pos"), "seq"))
+
+
+def account_extension_history(feeds: Feeds) -> DataFrame:
+    return attribute_history(feeds, ACCOUNT).withColumnRenamed("ref", "account_ref")
+
+
 def attribute_names(feeds: Feeds) -> DataFrame:
     """(name, writer) for every attribute name the three extension pipelines produce."""
     frames = []
