@@ -79,6 +79,7 @@ def logon_age_quantiles(spark, root): return accounts.logon_age_quantiles(feeds(
 def account_status_changes(spark, root): return accounts.account_status_changes(feeds(spark, root))
 def owner_coverage_by_application(spark, root): return accounts.owner_coverage_by_application(feeds(spark, root))
 def person_account_rollup(spark, root): return accounts.person_account_rollup(feeds(spark, root))
+def group_membership_changes(spark, root): return edges.membership_changes(feeds(spark, root))
 def account_identity_components(spark, root): return identity.account_identity_components(feeds(spark, root))
 
 

@@ -10,6 +10,8 @@ map-side before its single shuffle partition.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -132,3 +134,37 @@ def group_risk_exposure(feeds: Feeds) -> DataFrame:
         F.count_if(F.col("risk") > 0).alias("risky_members"),
         F.sum("risk").alias("total_risk"),
         F.max("risk").alias("max_risk"))
+
+
+def membership_changes(feeds: Feeds, since: datetime | None = None) -> DataFrame:
+    """Memberships added or removed between the state landed by ``since`` and the state over all records.
+
+    A (group, account) pair's state is given by its record with the greatest
+    seq among those considered: present unless that record is tombstoned.
+    Both states come from one aggregation per pair, so a pair with very many
+    records is reduced map-side.  ``since`` defaults to the median landing
+    time of the membership records.  Rows: the pair, ``change`` ('added' or
+    'removed'), and the seq and landing time of the record that decides the
+    final state.
+    """
+    e = datastore.edges(feeds.datastore_records, vocab.MEMBERSHIP_EDGE_PREFIX, live_only=False, extra=("landed_at",))
+    if since is None:
+        mid = e.agg(F.percentile_approx(F.unix_micros("landed_at"), 0.5, 10_000).alias("m")).first()["m"]
+        if mid is None:
+            return e.select(F.col("from_ref").alias("group_ref"), F.col("to_ref").alias("account_ref"),
+                            F.lit("").alias("change"), "seq", "landed_at").limit(0)
+        cut = F.timestamp_micros(F.lit(mid))
+    else:
+        cut = F.timestamp_micros(F.lit(int(since.timestamp() * 1_000_000)))
+    before = F.when(F.col("landed_at") <= cut, F.col("seq"))
+    pairs = e.groupBy(F.col("from_ref").alias("group_ref"), F.col("to_ref").alias("account_ref")).agg(
+        F.max("seq").alias("seq"),
+        F.max_by("tombstoned", "seq").alias("gone"),
+        F.max_by("landed_at", "seq").alias("landed_at"),
+        F.max(before).alias("seq_before"),
+        F.max_by("tombstoned", before).alias("gone_before"))
+    present = ~F.col("gone")
+    present_before = F.col("seq_before").isNotNull() & ~F.col("gone_before")
+    return (pairs.where(present != present_before)
+            .select("group_ref", "account_ref", F.when(present, F.lit("added")).otherwise(F.lit("removed"))
+                    .alias("change"), "seq", "landed_at"))

@@ -49,13 +49,13 @@ def records(raw: DataFrame, *, dedup: bool = True, type_prefix: str | tuple[str,
     return df
 
 
-def edges(raw: DataFrame, prefix: str, *, live_only: bool = True) -> DataFrame:
-    """Edge records with both ends non-empty: (seq, from_ref, to_ref, tombstoned)."""
+def edges(raw: DataFrame, prefix: str, *, live_only: bool = True, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Edge records with both ends non-empty: (seq, from_ref, to_ref, tombstoned, *extra)."""
     df = raw.where(F.col("type").startswith(prefix))
     if live_only:
         df = df.where(~F.coalesce(F.col("tombstoned"), F.lit(False)))
     df = df.where((F.col("from") != "") & (F.col("to") != ""))
-    return normalised(df).select("seq", "from_ref", "to_ref", "tombstoned")
+    return normalised(df).select("seq", "from_ref", "to_ref", "tombstoned", *extra)
 
 
 def type_root(t: Column) -> Column:

@@ -1,5 +1,6 @@
-"""Attribute write history and the per-person account rollup against plain-Python versions."""
+"""Attribute write history, the per-person account rollup and membership changes against plain-Python versions."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -9,6 +10,7 @@ import golike
 from conftest import data_dir
 from idweave import jobs
 from idweave.functions import vocab
+from idweave.plans import edges
 
 
 def roots():
@@ -81,3 +83,38 @@ def test_person_account_rollup(spark, root):
                           round(r.risk_weight, 9))
            for r in jobs.person_account_rollup(spark, root).collect()}
     assert got == _rollup(spark, root)
+
+
+def _membership_state(recs, until):
+    deciding = {}
+    for r in recs:
+        if until is None or r["landed_at"] <= until:
+            key = (r["from"], r["to"])
+            if key not in deciding or r["seq"] > deciding[key]["seq"]:
+                deciding[key] = r
+    return deciding
+
+
+def _changes(spark, root, since):
+    recs = {}
+    for r in bf.rows(spark, root, "datastore_records"):
+        if (r["type"] or "").startswith(vocab.MEMBERSHIP_EDGE_PREFIX) and r["from"] and r["to"]:
+            recs[r["seq"]] = r
+    recs = list(recs.values())
+    end, before = _membership_state(recs, None), _membership_state(recs, since)
+    out = set()
+    for key, r in end.items():
+        now = not r["tombstoned"]
+        then = key in before and not before[key]["tombstoned"]
+        if now != then:
+            out.add((*key, "added" if now else "removed", r["seq"], r["landed_at"]))
+    return out, sorted(r["landed_at"] for r in recs)
+
+
+def test_membership_changes(spark, root):
+    _, times = _changes(spark, root, None)
+    for since in (times[0] - dt.timedelta(seconds=1), times[len(times) // 2], times[-1]):
+        want, _ = _changes(spark, root, since)
+        got = {tuple(r) for r in edges.membership_changes(jobs.feeds(spark, root), since).collect()}
+        assert got == want
+    assert not _changes(spark, root, times[-1])[0]
