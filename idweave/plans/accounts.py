@@ -221,8 +221,11 @@ def logon_age_quantiles(feeds: Feeds, accuracy: int = 10_000) -> DataFrame:
 def account_status_changes(feeds: Feeds) -> DataFrame:
     """Consecutive listings of one account whose mapped status differs.
 
-    The window partitions by account ref; an account is listed a handful of
-    times, so no partition of the window holds more than its own listings.
+    The window partitions by account ref, so each window partition holds one
+    account's listings (copies of a page collapsed first).  An account listed
+    in a very large share of all elements is ordered in one task; the window
+    buffer spills to disk, so such an account slows the job but does not
+    fail it.
     """
     df = account_elements(feeds.account_grid, ("Status",))
     df = df.select("account_ref", "page_num", "pos", cells.account_status(F.col("Status")).alias("status"))
