@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from idweave.plans import accounts, applications, attributes, edges, entities
+from idweave.sources import grid
 from idweave.sources.tables import Feeds
 
 # Pipeline -> owned tables and their builders, in declaration order.
@@ -112,15 +113,42 @@ def run_pipeline(feeds: Feeds, pipeline: str, catalog: str) -> DataFrame:
         F.lit(pipeline).alias("pipeline"), "table_name", "rows")
 
 
+# Grid feeds the pipelines read; a refresh parses each of them once.
+PIPELINE_GRIDS = ("account_grid", "group_grid", "owner_grid", "role_grid", "membership_grid")
+
+
 def full_catalog_refresh(feeds: Feeds, catalog: str) -> DataFrame:
-    """Run all five pipelines once and replace every owned table; returns rows written per table."""
-    results = [run_pipeline(feeds, p, catalog) for p in PIPELINES]
+    """Run all five pipelines once and replace every owned table; returns rows written per table.
+
+    The account feed alone is read by six of the owned tables.  Each grid
+    feed is therefore parsed once and written in parsed form below the
+    catalog's own ``_refresh`` folder; the pipelines read those copies, and
+    the run removes them when every table has been replaced.
+    """
+    spark = feeds.spark
+    scratch = f"{catalog.rstrip('/')}/_refresh/{uuid.uuid4().hex}"
+    landed = {}
+    for name in PIPELINE_GRIDS:
+        path = f"{scratch}/{name}"
+        grid.parsed_landing(feeds.table(name)).write.parquet(path)
+        landed[name] = spark.read.parquet(path)
+    shared = feeds.with_tables(**landed)
+    try:
+        results = [run_pipeline(shared, p, catalog) for p in PIPELINES]
+    finally:
+        _remove(spark, scratch)
     out = results[0]
     for df in results[1:]:
         out = out.unionByName(df)
     return out
 
 
+def _remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder this module wrote during the current run."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jpath, True)
+
+
 def catalog_contract_check(feeds: Feeds, catalog: str) -> DataFrame:
     """Per declared table: whether the pipeline wrote it with exactly the declared columns."""
     spark = feeds.spark

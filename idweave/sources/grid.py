@@ -15,17 +15,31 @@ _OBJECT_START = r"^[ \t\n\r]*\{"
 def parsed(grid: DataFrame) -> DataFrame:
     """Add ``v`` (the element as VARIANT, NULL when unparsable) and ``is_object``.
 
+    A frame that already carries both (a parsed landing) is returned as it is.
+
     The parse is the output of a one-element generator.  Filters on cells
     read from ``v`` (a non-empty ref, say) then stay above it: pushed below a
     plain projection they would carry the parse with them and every element
     would be parsed again for the filter.  The test on the raw text's first
     byte still moves below the generator, so non-objects are never parsed.
     """
+    if "v" in grid.columns and "is_object" in grid.columns:
+        return grid
     v = F.explode(F.array(F.try_parse_json("row_json"))).alias("v")
     return (grid.select("*", v)
             .withColumn("is_object", F.col("v").isNotNull() & F.regexp_like("row_json", F.lit(_OBJECT_START))))
 
 
+def parsed_landing(grid: DataFrame) -> DataFrame:
+    """A grid feed with its elements parsed once: arrival keys, ``v`` and ``is_object``, no JSON text.
+
+    VARIANT values keep their binary form in Parquet, so jobs reading a
+    written copy of this frame find ``v`` ready and skip parsing (see
+    :func:`parsed`).
+    """
+    return parsed(grid).select("page_num", "pos", "total_count", "landed_at", "v", "is_object")
+
+
 def elements(grid: DataFrame, columns: dict[str, Column] | None = None, *,
              dedup: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """Object elements of a grid feed with the requested cells extracted.

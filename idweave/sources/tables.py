@@ -72,6 +72,10 @@ class Feeds:
             self._frames[name] = read_table(self.spark, self.root, name)
         return self._frames[name]
 
+    def with_tables(self, **frames: DataFrame) -> "Feeds":
+        """The same feeds with some tables replaced by the given frames."""
+        return Feeds(self.spark, self.root, **{**self._frames, **frames})
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
