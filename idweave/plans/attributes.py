@@ -225,13 +225,25 @@ def account_extension_history(feeds: Feeds) -> DataFrame:
 
 
 def attribute_names(feeds: Feeds) -> DataFrame:
-    """(name, writer) for every attribute name the three extension pipelines produce."""
-    frames = []
-    for kind in (ACCOUNT, GROUP, PERSON):
-        g = grid_attribute_rows(grid_elements(feeds, kind), kind, keys=("ref",)).select("name")
-        r = record_attribute_rows(live_records(feeds, kind.record_prefix), keys=("id",)).select("name")
-        frames.append(g.unionByName(r).select("name", F.lit(kind.writer).alias("writer")))
-    names = frames[0].unionByName(frames[1]).unionByName(frames[2])
+    """(name, writer) for every attribute name the three extension pipelines produce.
+
+    Each grid is flattened once; the datastore is read and flattened once for
+    all three kinds, each record tagged with the pipeline its type prefix
+    belongs to (the prefixes do not overlap).
+    """
+    kinds = (ACCOUNT, GROUP, PERSON)
+    frames = [grid_attribute_rows(grid_elements(feeds, kind), kind, keys=("ref",))
+              .select("name", F.lit(kind.writer).alias("writer")) for kind in kinds]
+    writer = F.lit(None).cast("string")
+    for kind in reversed(kinds):
+        writer = F.when(F.col("type").startswith(kind.record_prefix), F.lit(kind.writer)).otherwise(writer)
+    recs = (datastore.records(feeds.datastore_records, dedup=False,
+                              type_prefix=tuple(k.record_prefix for k in kinds), live_only=True)
+            .where(F.col("id") != "").withColumn("writer", writer))
+    frames.append(record_attribute_rows(recs, keys=("writer",)).select("name", "writer"))
+    names = frames[0]
+    for df in frames[1:]:
+        names = names.unionByName(df)
     return names.where(F.col("name") != "").distinct()
 
 
