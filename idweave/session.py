@@ -19,6 +19,10 @@ SPEED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Column functions otherwise record the Python call site of every
+    # expression for error messages, which makes building the larger job
+    # plans about a quarter slower on the driver.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
