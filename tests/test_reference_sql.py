@@ -9,6 +9,8 @@ import pytest
 
 from conftest import data_dir
 from idweave import jobs
+from idweave.plans import accounts
+from idweave.sources.tables import Feeds
 from idweave.plans.reference import REFERENCE_FILES, reference_sql
 
 TABLES = ["account_grid", "group_grid", "owner_grid", "role_grid", "membership_grid", "owner_account_grid",
@@ -47,3 +49,15 @@ def test_job_matches_reference_sql(spark, name, sf):
     assert df.columns == cols
     got = sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=repr)
     assert got == want
+
+
+@pytest.mark.parametrize("rows_per_bucket", [100, 1000])
+@pytest.mark.parametrize("sf", ["0.01", "odd"])
+def test_status_changes_in_small_buckets(spark, sf, rows_per_bucket):
+    root = data_dir(sf) if sf != "odd" else os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    if not os.path.isdir(root):
+        pytest.skip("no odd tables")
+    cols, want = _duck(root, reference_sql("account_status_changes"))
+    df = accounts.account_status_changes(Feeds(spark, root), rows_per_bucket=rows_per_bucket)
+    assert df.columns == cols
+    assert sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=repr) == want
