@@ -52,18 +52,31 @@ def feed_completeness(feeds: Feeds) -> DataFrame:
     return out.withColumn("incomplete", F.col("valid_rows") < F.col("reported_total"))
 
 
-def grid_read_stop(feeds: Feeds, page_size: int = vocab.PAGE_SIZE) -> DataFrame:
+def grid_read_stop(feeds: Feeds, page_size: int = vocab.PAGE_SIZE, pages_per_bucket: int = 100_000) -> DataFrame:
     """Where a sequential page reader stops on each feed, and how many landed pages lie beyond.
 
     The reader stops after the first page shorter than ``page_size``, or after
     the first page at which the running count of object elements reaches that
-    page's reported total (when above 0).  The window runs over one row per
-    page, a thousandth of the feed's rows.
+    page's reported total (when above 0).  Running counts are taken over one
+    row per page, in buckets of ``pages_per_bucket`` page numbers: a window
+    inside each (feed, bucket) plus the totals of the feed's earlier buckets,
+    from a table with one row per bucket.  No task orders more than one
+    bucket's pages, however many pages a feed has.
     """
-    pages = page_stats(feeds)
-    w = Window.partitionBy("feed").orderBy("page_num").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    pages = (pages.withColumn("objects_so_far", F.sum("objects").over(w))
-             .withColumn("rows_so_far", F.sum("elements").over(w)))
+    pages = page_stats(feeds).withColumn("bucket", F.floor(F.col("page_num") / F.lit(pages_per_bucket)))
+    earlier = Window.partitionBy("feed").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (pages.groupBy("feed", "bucket")
+               .agg(F.sum("objects").alias("bucket_objects"), F.sum("elements").alias("bucket_elements"))
+               .select("feed", "bucket",
+                       F.coalesce(F.sum("bucket_objects").over(earlier), F.lit(0)).alias("objects_before"),
+                       F.coalesce(F.sum("bucket_elements").over(earlier), F.lit(0)).alias("elements_before")))
+    w = Window.partitionBy("feed", "bucket").orderBy("page_num").rowsBetween(Window.unboundedPreceding,
+                                                                              Window.currentRow)
+    pages = (pages.withColumn("objects_in", F.sum("objects").over(w))
+             .withColumn("rows_in", F.sum("elements").over(w))
+             .join(offsets, ["feed", "bucket"])
+             .withColumn("objects_so_far", F.col("objects_before") + F.col("objects_in"))
+             .withColumn("rows_so_far", F.col("elements_before") + F.col("rows_in")))
     stops = (F.col("elements") < page_size) | ((F.col("page_total") > 0)
                                                 & (F.col("objects_so_far") >= F.col("page_total")))
     marked = pages.withColumn("stops", stops)

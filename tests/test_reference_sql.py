@@ -9,7 +9,7 @@ import pytest
 
 from conftest import data_dir
 from idweave import jobs
-from idweave.plans import accounts
+from idweave.plans import accounts, landing
 from idweave.sources.tables import Feeds
 from idweave.plans.reference import REFERENCE_FILES, reference_sql
 
@@ -61,3 +61,15 @@ def test_status_changes_in_small_buckets(spark, sf, rows_per_bucket):
     df = accounts.account_status_changes(Feeds(spark, root), rows_per_bucket=rows_per_bucket)
     assert df.columns == cols
     assert sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=repr) == want
+
+
+@pytest.mark.parametrize("pages_per_bucket", [1, 3])
+@pytest.mark.parametrize("sf", ["0.01", "odd"])
+def test_read_stop_in_small_buckets(spark, sf, pages_per_bucket):
+    root = data_dir(sf) if sf != "odd" else os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    if not os.path.isdir(root):
+        pytest.skip("no odd tables")
+    cols, want = _duck(root, reference_sql("grid_read_stop"))
+    df = landing.grid_read_stop(Feeds(spark, root), pages_per_bucket=pages_per_bucket)
+    assert df.columns == cols
+    assert sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=repr) == want
