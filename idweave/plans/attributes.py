@@ -16,6 +16,9 @@ and task before it is shuffled; the second sees one row per attribute.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +26,7 @@ from idweave.functions import vocab
 from idweave.operators import flatten, signals
 from idweave.plans import accounts as acct
 from idweave.sources import datastore, grid
-from idweave.sources.tables import Feeds
+from idweave.sources.tables import DICTIONARY_SCHEMA, Feeds
 
 ATTRIBUTE_ENTRY = "struct<ref:string,name:string,value:string>"
 
@@ -263,12 +266,25 @@ def attribute_dictionary_merge(feeds: Feeds) -> DataFrame:
 
 
 def append_to_dictionary(feeds: Feeds, path: str, writer: str = "idweave") -> DataFrame:
-    """Append the names the dictionary at ``path`` lacks; existing entries are never rewritten."""
-    merged = attribute_dictionary_merge(feeds).where("is_new")
-    rows = merged.select("attribute_ref", "name", F.lit(writer).alias("first_written_by"),
-                         F.current_timestamp().alias("first_seen_at"))
+    """Append the names the dictionary at ``path`` lacks; existing entries are never rewritten.
+
+    The names are compared with the dictionary as it stands at ``path``, so
+    a repeated run appends nothing.  The appended rows share one
+    ``first_seen_at``; the returned frame reads back exactly those rows.
+    """
+    spark = feeds.spark
+    try:
+        existing = spark.read.schema(DICTIONARY_SCHEMA).parquet(path).select("attribute_ref")
+    except AnalysisException:
+        existing = spark.createDataFrame([], "attribute_ref string")
+    seen = attribute_names(feeds).select(F.col("name").alias("attribute_ref")).distinct()
+    stamp = datetime.now(timezone.utc)
+    rows = seen.join(existing, "attribute_ref", "left_anti").select(
+        "attribute_ref", F.col("attribute_ref").alias("name"), F.lit(writer).alias("first_written_by"),
+        F.lit(stamp).alias("first_seen_at"))
     rows.write.mode("append").parquet(path)
-    return rows
+    return spark.read.schema(DICTIONARY_SCHEMA).parquet(path).where(
+        (F.col("first_seen_at") == F.lit(stamp)) & (F.col("first_written_by") == writer))
 
 
 def latest_account_attributes(feeds: Feeds) -> DataFrame:
