@@ -10,6 +10,7 @@ by a run in progress, and a failed run leaves the previous version current.
 from __future__ import annotations
 
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,12 +69,13 @@ POINTER = "_current"
 
 
 def current_version(spark: SparkSession, table_path: str) -> str | None:
-    """The version folder a table's pointer names, or None for a table never written."""
+    """The version folder named by the table's newest pointer entry, or None for a table never written."""
     try:
-        row = spark.read.text(f"{table_path}/{POINTER}").first()
+        entries = spark.read.parquet(f"{table_path}/{POINTER}")
     except AnalysisException:
         return None
-    return row[0] if row else None
+    row = entries.orderBy(F.col("written_at").desc(), F.col("version").desc()).first()
+    return row["version"] if row else None
 
 
 def read_owned(spark: SparkSession, table_path: str) -> DataFrame | None:
@@ -82,11 +84,17 @@ def read_owned(spark: SparkSession, table_path: str) -> DataFrame | None:
 
 
 def replace_owned(df: DataFrame, table_path: str) -> str:
-    """Write ``df`` as a new version of the table and make it current; returns the version."""
+    """Write ``df`` as a new version of the table and make it current; returns the version.
+
+    The pointer is append-only: each replacement adds one (version,
+    written_at) entry and the newest entry names the current version, so no
+    earlier version or pointer entry is ever removed.
+    """
     version = f"v-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(f"{table_path}/{version}")
-    df.sparkSession.createDataFrame([(version,)], "value string").coalesce(1).write.mode("overwrite").text(
-        f"{table_path}/{POINTER}")
+    entry = df.sparkSession.createDataFrame([(version, datetime.now(timezone.utc))],
+                                            "version string, written_at timestamp")
+    entry.coalesce(1).write.mode("append").parquet(f"{table_path}/{POINTER}")
     return version
 
 

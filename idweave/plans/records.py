@@ -22,9 +22,9 @@ def landed_records(feeds: Feeds) -> DataFrame:
 
 
 def write_landed_records(feeds: Feeds, path: str) -> DataFrame:
-    """Land the records below ``path``, partitioned by type root, replacing what was there."""
+    """Land the records below ``path``, partitioned by type root; ``path`` must not exist yet."""
     df = landed_records(feeds)
-    df.write.mode("overwrite").partitionBy("type_root").parquet(path)
+    df.write.mode("errorifexists").partitionBy("type_root").parquet(path)
     return df
 
 
