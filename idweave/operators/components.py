@@ -1,18 +1,16 @@
-"""Connected components of a bipartite graph between items and link keys.
-
-Items (accounts) are linked through keys (an owner, an email).  Every item
-starts labelled with its own id; each round a key takes the smallest label
-of its items, each item the smallest label of its keys, and then every item
-jumps to the label of its label (pointer jumping), which halves the distance
-to the component's smallest id on chain-shaped components.  Rounds stop when
-no label changes.  Each round's labels are checkpointed to the shared
-checkpoint folder, so lineage stays one round deep and a lost executor only
-recomputes the current round.
-
-A key shared by a very large number of items (one owner of a third of all
-accounts) is reduced by the map-side partial step of the per-key ``min``;
-the join back to its items is split by adaptive skew-join handling.  No step
-builds pairs of items.
+"""Connected components by repeated contraction.
+
+In each round every node joins the neighbour (or itself) that comes first in a
+pseudo-random order, and the edges are rewritten to the nodes joined.  Half of
+a chain's nodes disappear per round on average, whatever the order of their
+ids, so the rounds grow with the logarithm of the longest chain and the edges
+shrink as they go.  There is no limit on rounds: contraction ends when no edge
+is left.
+
+A node with very many edges is reduced by the map-side step of the per-node
+minimum; the joins back to its edges are split by adaptive skew-join handling.
+Each round is checkpointed to the shared checkpoint folder, so a lost executor
+costs at most the current round.
 """
 
 from __future__ import annotations
@@ -23,29 +21,44 @@ from pyspark.sql import functions as F
 from idweave.session import checkpoint_root
 
 
-def components(items: DataFrame, links: DataFrame, max_rounds: int = 64) -> DataFrame:
+def components(items: DataFrame, links: DataFrame) -> DataFrame:
     """Label each item with the smallest item id of its component.
 
-    ``items``: one column ``item``.  ``links``: ``(item, key)`` pairs.
-    Returns ``(item, component)``.
+    ``items``: one column ``item``.  ``links``: ``(item, key)`` pairs; items
+    that share a key belong together.  Returns ``(item, component)``.
+    """
+    first = links.groupBy("key").agg(F.min("item").alias("b"))
+    star = links.join(first, "key").select(F.col("item").alias("a"), "b")
+    labels = edge_components(star).withColumnRenamed("node", "item")
+    return (items.select("item").distinct().join(labels, "item", "left")
+            .select("item", F.coalesce("component", "item").alias("component")))
+
+
+def edge_components(edges: DataFrame) -> DataFrame:
+    """Label each node that has an edge to another node with the smallest node of its component.
+
+    ``edges``: ``(a, b)`` in either direction.  Returns ``(node, component)``.
     """
-    spark = items.sparkSession
-    checkpoint_root(spark)
-    links = links.select("item", "key").distinct()
-    labels = items.select("item").distinct().withColumn("label", F.col("item"))
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        key_label = links.join(labels, "item").groupBy("key").agg(F.min("label").alias("key_label"))
-        via_keys = links.join(key_label, "key").groupBy("item").agg(F.min("key_label").alias("via"))
-        stepped = (labels.join(via_keys, "item", "left")
-                   .select("item", F.least("label", F.coalesce("via", "label")).alias("label")))
-        parent = stepped.select(F.col("item").alias("label"), F.col("label").alias("grand"))
-        jumped = (stepped.join(parent, "label", "left")
-                  .select("item", F.least("label", F.coalesce("grand", "label")).alias("label")))
-        jumped = jumped.checkpoint(eager=True)
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "item")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    checkpoint_root(edges.sparkSession)
+    edges = edges.select("a", "b").where(F.col("a") != F.col("b")).distinct().checkpoint()
+    joined: list[DataFrame] = []
+    while not edges.isEmpty():
+        def place(name: str):
+            return F.struct(F.xxhash64(F.col(name), F.lit(len(joined))).alias("place"), F.col(name).alias("node"))
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        ahead = (both.groupBy("a").agg(F.min(place("b")).alias("b"))
+                 .select(F.col("a").alias("node"), F.least(place("a"), "b")["node"].alias("into")).checkpoint())
+        joined.append(ahead)
+        edges = (edges.join(ahead.select(F.col("node").alias("a"), F.col("into").alias("to_a")), "a")
+                 .join(ahead.select(F.col("node").alias("b"), F.col("into").alias("to_b")), "b")
+                 .select(F.col("to_a").alias("a"), F.col("to_b").alias("b"))
+                 .where(F.col("a") != F.col("b")).distinct().checkpoint())
+    if not joined:
+        return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    # Nodes of the later, smaller rounds know their end; pass it back to the earlier ones.
+    ends = joined.pop()
+    while joined:
+        after = ends.select(F.col("node").alias("into"), F.col("into").alias("end"))
+        ends = joined.pop().join(after, "into", "left").select("node", F.coalesce("end", "into").alias("into"))
+    smallest = ends.groupBy("into").agg(F.min("node").alias("component"))
+    return ends.join(smallest, "into").select("node", "component")
