@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from idweave.llm.texts import GroupWork, add_text_columns, column, grouped
@@ -72,10 +73,11 @@ def fit_languages(docs: DataFrame, lang: str = "lang", text: str = "text") -> La
 
     rows = (docs.where(column(lang).isNotNull() & column(text).isNotNull())
             .select(column(lang).cast("string").alias("lang"), column(text).alias("text")))
-    counts = rows.mapInArrow(count, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
-    languages = sorted(counts["lang"].unique())
+    counts = rows.mapInArrow(count, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()
+    languages = sorted(counts["lang"].unique().to_pylist())
     table = np.full((BUCKETS, len(languages)), 0.5)
-    table[counts["bucket"], np.searchsorted(np.array(languages, object), counts["lang"])] += counts["n"]
+    column_of = pc.index_in(counts["lang"], pa.array(languages, pa.string())).to_numpy()
+    table[counts["bucket"].to_numpy(), column_of] += counts["n"].to_numpy()
     return LanguageModel(languages, np.log(table / table.sum(axis=0)).astype(np.float32))
 
 

@@ -50,7 +50,7 @@ def _frequencies(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", doc_id: str = "doc_id",
-                text: str = "text", most_rows: int = 3000) -> QualityModel:
+                text: str = "text", most_rows: int = 1000) -> QualityModel:
     """Train on at most ``most_rows`` labelled documents of either class, those of smallest hashed id.
 
     Rows with a null label or text are left out.  With one class only, every
