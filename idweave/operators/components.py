@@ -15,7 +15,7 @@ costs at most the current round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from idweave.session import checkpoint_root
@@ -41,20 +41,16 @@ def edge_components(edges: DataFrame) -> DataFrame:
     """
     checkpoint_root(edges.sparkSession)
     edges = edges.select("a", "b").where(F.col("a") != F.col("b")).distinct().checkpoint()
+    if edges.isEmpty():
+        return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
     joined: list[DataFrame] = []
     while not edges.isEmpty():
-        def place(name: str):
-            return F.struct(F.xxhash64(F.col(name), F.lit(len(joined))).alias("place"), F.col(name).alias("node"))
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        ahead = (both.groupBy("a").agg(F.min(place("b")).alias("b"))
-                 .select(F.col("a").alias("node"), F.least(place("a"), "b")["node"].alias("into")).checkpoint())
+        ahead = first_neighbours(edges, len(joined))
         joined.append(ahead)
         edges = (edges.join(ahead.select(F.col("node").alias("a"), F.col("into").alias("to_a")), "a")
                  .join(ahead.select(F.col("node").alias("b"), F.col("into").alias("to_b")), "b")
                  .select(F.col("to_a").alias("a"), F.col("to_b").alias("b"))
                  .where(F.col("a") != F.col("b")).distinct().checkpoint())
-    if not joined:
-        return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
     # Nodes of the later, smaller rounds know their end; pass it back to the earlier ones.
     ends = joined.pop()
     while joined:
@@ -62,3 +58,12 @@ def edge_components(edges: DataFrame) -> DataFrame:
         ends = joined.pop().join(after, "into", "left").select("node", F.coalesce("end", "into").alias("into"))
     smallest = ends.groupBy("into").agg(F.min("node").alias("component"))
     return ends.join(smallest, "into").select("node", "component")
+
+
+def first_neighbours(edges: DataFrame, turn: int) -> DataFrame:
+    """Each node and what it joins in this round: of itself and its neighbours, the first in the round's order."""
+    def place(name: str) -> Column:
+        return F.struct(F.xxhash64(F.col(name), F.lit(turn)).alias("place"), F.col(name).alias("node"))
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    return (both.groupBy("a").agg(F.min(place("b")).alias("b"))
+            .select(F.col("a").alias("node"), F.least(place("a"), "b")["node"].alias("into")))
