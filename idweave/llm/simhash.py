@@ -1,12 +1,12 @@
 """SimHash near-duplicates: texts whose 64-bit fingerprints differ in few bits.
 
 Two fingerprints within 4 bits of each other have, in at least one of their
-four 16-bit blocks, a distance of at most 1.  So each block has a vantage-point
-tree over the block values that occur: a node splits them by their Hamming
-distance from a vantage point, a leaf is one shard.  A fingerprint lives in one
-shard per tree and also visits the shards that a search of radius 1 cannot rule
-out by the triangle inequality.  Each shard compares whole fingerprints and
-reports a spanning forest of its links, never all pairs of a group.
+four 16-bit blocks, a distance of at most 1.  So a vantage-point tree holds the
+values of a block: a node splits them by their Hamming distance from a vantage
+point, a leaf is one shard.  For each of its blocks a fingerprint lives in one
+shard and also visits those that a search of radius 1 cannot rule out by the
+triangle inequality.  Each shard compares whole fingerprints and
+reports links that connect its groups, never all pairs of a large one.
 """
 
 from __future__ import annotations
@@ -94,10 +94,11 @@ def vantage_tree(values: np.ndarray) -> VantageTree:
 
 
 def spanning_links(prints: np.ndarray, reach: int) -> Iterator[tuple[int, int]]:
-    """Links that connect the same fingerprints as all pairs within ``reach`` do, one fewer than each group has members."""
+    """Links that connect the same fingerprints as all pairs within ``reach`` do: from the first of a group to each other member."""
     left = prints
     while len(left) > 1:
-        todo, left = [left[0]], left[1:]
+        first, left = int(left[0]), left[1:]
+        todo = [np.uint64(first)]
         while todo and len(left):
             own = todo.pop()
             near = np.bitwise_count(left ^ own) <= reach
@@ -105,7 +106,7 @@ def spanning_links(prints: np.ndarray, reach: int) -> Iterator[tuple[int, int]]:
                 found = left[near]
                 left = left[~near]
                 todo += list(found)
-                yield from ((int(own), int(other)) for other in found)
+                yield from ((first, int(other)) for other in found)
 
 
 def link_shards(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBatch]:
@@ -149,21 +150,14 @@ def linked_prints(prints: DataFrame, reach: int = 4) -> DataFrame:
     blocks = 64 // BLOCK_BITS
     near = reach // blocks
 
-    def block(k: int):
-        return F.shiftrightunsigned("print", k * BLOCK_BITS).bitwiseAND((1 << BLOCK_BITS) - 1)
-
-    # At most 65,536 values per block, whatever the size of the corpus.
-    present = (prints.select(F.explode(F.array(*[(block(k) + (k << BLOCK_BITS)).cast("int") for k in range(blocks)])).alias("value"))
-               .distinct().toPandas()["value"].to_numpy(np.int64))
-    if not len(present):
-        return prints.select(F.col("print").alias("a"), F.col("print").alias("b"))
-    trees = [vantage_tree((present[present >> BLOCK_BITS == k] & 0xFFFF).astype(np.uint16)) for k in range(blocks)]
-    shared = prints.sparkSession.sparkContext.broadcast(trees)
+    # The tree holds every value that a block can have, so its size doesn't depend on the corpus.
+    shared = prints.sparkSession.sparkContext.broadcast(vantage_tree(np.arange(1 << BLOCK_BITS, dtype=np.uint16)))
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree = shared.value
         for batch in batches:
             own = batch.column(0).to_numpy()
-            for k, tree in enumerate(shared.value):
+            for k in range(blocks):
                 values = ((own >> (k * BLOCK_BITS)) & 0xFFFF).astype(np.uint16)
                 who, shard = tree.shards_within(values, near)
                 # Of two values near each other, one visits the other's shard and not the reverse.
@@ -171,7 +165,9 @@ def linked_prints(prints: DataFrame, reach: int = 4) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array((shard[once] + (k << BLOCK_BITS)).astype(np.int32)),
                                                   pa.array(own[who[once]])], names=["shard", "print"])
 
-    return (prints.select("print").mapInArrow(visit, "shard int, print long")
+    # Fingerprints are few bytes but much work, so they are dealt out over all partitions.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (prints.select("print").repartition(tasks, "print").mapInArrow(visit, "shard int, print long")
             .repartition("shard").sortWithinPartitions("shard")
             .mapInArrow(lambda batches: link_shards(batches, reach), "a long, b long"))
 
