@@ -31,6 +31,13 @@ def cut_lines(text: bytes) -> list[bytes]:
     return _CUTS.split(text)
 
 
+def powers_of(base: int, most: int) -> np.ndarray:
+    """The powers 0 to ``most`` of a number, modulo 2**64."""
+    factors = np.full(most + 1, base, np.uint64)
+    factors[0] = 1
+    return np.cumprod(factors)
+
+
 def run_fingerprints(texts: list[bytes | None]) -> tuple[np.ndarray, ...]:
     """Fingerprints of some texts: text number, hash, first and last line, short hashes of two lines before and two after.
 
@@ -51,8 +58,7 @@ def run_fingerprints(texts: list[bytes | None]) -> tuple[np.ndarray, ...]:
     h, place, doc = np.array(hashes, np.uint64), np.array(place), np.array(doc)
     total = np.concatenate([[0], np.cumsum(words)])
     # Polynomial sums give the hash of any run as a difference.
-    powers = np.cumprod(np.concatenate([[1], np.full(len(h), _STEP, np.uint64)]).astype(np.uint64))
-    inverse = np.cumprod(np.concatenate([[1], np.full(len(h), pow(_STEP, -1, 1 << 64), np.uint64)]).astype(np.uint64))
+    powers, inverse = powers_of(_STEP, len(h)), powers_of(pow(_STEP, -1, 1 << 64), len(h))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(h * powers[:-1])])
     start = np.arange(len(h))
     end = np.searchsorted(total, total[:-1] + RUN_WORDS)

@@ -57,7 +57,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", doc_
     text gets that class's share as its probability.
     """
     known = labels.where(column(label).isin(0, 1)).select(column(doc_id).alias("id"), column(label).cast("int").alias("label"))
-    picked = even_sample(known, "label", "id", most_rows)
+    picked = even_sample(known, "label", (0, 1), "id", most_rows)
     rows = (docs.select(column(doc_id).alias("id"), column(text).alias("text")).where(F.col("text").isNotNull())
             .join(F.broadcast(picked), "id").withColumn("fold", fold_of(F.col("id"), 5)))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -79,12 +80,10 @@ def fold_of(doc_id: Column, folds: int = 4) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % folds, F.lit(0))
 
 
-def even_sample(rows: DataFrame, by: str, key: str, most: int) -> DataFrame:
-    """At most ``most`` rows of each value of ``by``: those whose hashed key is smallest, so reruns agree.
+def even_sample(rows: DataFrame, by: str, values: Sequence, key: str, most: int) -> DataFrame:
+    """At most ``most`` rows for each given value of ``by``: those whose hashed key is smallest, so reruns agree.
 
-    Spark keeps only the first ``most`` rows per task and value before it shuffles.
+    Each task passes on no more than ``most`` rows per value.
     """
-    from pyspark.sql import Window
-    order = Window.partitionBy(column(by)).orderBy(F.xxhash64(column(key)), column(key))
-    place = free_name(rows.columns, "place")
-    return rows.withColumn(place, F.row_number().over(order)).where(F.col(place) <= most).drop(place)
+    parts = [rows.where(column(by) == value).orderBy(F.xxhash64(column(key)), column(key)).limit(most) for value in values]
+    return reduce(DataFrame.unionByName, parts)
