@@ -94,7 +94,7 @@ MAX_EPOCH_MILLIS = 9223372036854775
 
 def epoch_millis_value(s: Column) -> Column:
     """Epoch-millisecond text as a bigint when it is sign plus digits within range, else NULL."""
-    n = F.when(F.regexp_like(s, F.lit(r"^[+-]?[0-9]+$")), s.try_cast("bigint"))
+    n = F.when(F.regexp_like(s, F.lit(r"^[+-]?[0-9]+\z")), s.try_cast("bigint"))
     return F.when((n >= 1) & (n <= MAX_EPOCH_MILLIS), n)
 
 

@@ -122,12 +122,20 @@ def datastore_entity_lookup(spark: SparkSession, root: str, datasource_id: str |
 
 
 # Streams.
-def incremental_datastore_ingest(spark, root): return streams.incremental_datastore_ingest(spark, root)
+def incremental_datastore_ingest(spark: SparkSession, root: str, target: str | None = None):
+    return streams.incremental_datastore_ingest(spark, root, target)
+
+
 def streamed_account_state(spark, root): return streams.streamed_account_state(spark, root)
 def streamed_group_membership(spark, root): return streams.streamed_group_membership(spark, root)
 
 
 # Catalog writes.
+def run_pipeline(spark: SparkSession, root: str, pipeline: str, catalog_path: str):
+    """Run one pipeline (``applications``, ``accounts``, ``groups``, ``roles``, ``owners``) and replace its tables."""
+    return catalog.run_pipeline(feeds(spark, root), pipeline, catalog_path)
+
+
 def full_catalog_refresh(spark: SparkSession, root: str, catalog_path: str | None = None):
     return catalog.full_catalog_refresh(feeds(spark, root), _catalog_folder(spark, catalog_path, "catalog"))
 

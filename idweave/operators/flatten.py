@@ -8,8 +8,9 @@ Each nesting level is one ``LATERAL variant_explode_outer`` over the rows of
 the level above: containers fan out into one row per child, leaves pass
 through unchanged.  All levels run inside the same stage (no shuffle), and
 leaf text is computed once at the end on top-level columns, numbers in
-projections of their own (see :func:`numbers.with_float_text`).  Depth is bounded by ``max_depth``; a
-deeper value fails the job loudly rather than being cut.
+projections of their own (see :func:`numbers.with_float_text`).  What is still
+nested below ``SQL_DEPTH`` levels is taken apart by a small Arrow function, so
+values of any depth get their full names.
 
 Two leaves of one value may flatten to the same name (a dotted top-level key
 next to the same nested path).  This module keeps both rows; callers that need
@@ -18,12 +19,17 @@ one value per name keep the greatest (see :func:`distinct_names`).
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from idweave.functions import numbers
 
-DEFAULT_MAX_DEPTH = 8
+SQL_DEPTH = 8
 
 _PATH, _X, _TEXT = "__path", "__x", "__text"
 
@@ -61,11 +67,44 @@ def _levels(df: DataFrame, keys: list[str], depth: int, skip_top: tuple[str, ...
     return df.sparkSession.sql(f"SELECT * FROM {source} AS flat", df=df)
 
 
-def _finish(df: DataFrame, keys: list[str], max_depth: int, drop_empty: bool) -> DataFrame:
+class _Number(str):
+    """A number as it is written."""
+
+
+def nested_leaves(text: str) -> Iterator[dict[str, str]]:
+    """Dotted name and JSON text of every leaf of a JSON object or list, whatever its depth."""
+    todo = [("", json.loads(text, parse_float=_Number, parse_int=_Number))]
+    while todo:
+        name, value = todo.pop()
+        if isinstance(value, (dict, list)):
+            items = value.items() if isinstance(value, dict) else enumerate(value)
+            todo += [(f"{name}.{key}", item) for key, item in items]
+        else:
+            yield {"name": name, "leaf": value if isinstance(value, _Number) else json.dumps(value)}
+
+
+@F.arrow_udf(returnType=ArrayType(StructType([StructField("name", StringType()), StructField("leaf", StringType())])))
+def _nested_leaves(values: pa.Array) -> pa.Array:
+    kind = pa.list_(pa.struct([("name", pa.string()), ("leaf", pa.string())]))
+    if values.null_count == len(values):
+        return pa.nulls(len(values), kind)
+    return pa.array([None if v is None else list(nested_leaves(v)) for v in values.to_pylist()], kind)
+
+
+def _below(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Replace each value that is still an object or list by its leaves."""
+    x = F.col(_X)
+    nested = F.when(x.isNotNull() & F.regexp_like(F.schema_of_variant(x), F.lit("^(OBJECT|ARRAY)")), F.to_json(x))
+    found = (df.withColumn("__nested", nested).withColumn("__leaves", _nested_leaves("__nested"))
+             .select("*", F.explode_outer("__leaves").alias("__leaf"))
+             .where(F.col("__nested").isNull() | F.col("__leaf").isNotNull()))
+    return found.select(*keys, F.concat(F.col(_PATH), F.coalesce("__leaf.name", F.lit(""))).alias(_PATH),
+                        F.when(F.col("__nested").isNull(), x).otherwise(F.try_parse_json("__leaf.leaf")).alias(_X), _TEXT)
+
+
+def _finish(df: DataFrame, keys: list[str], drop_empty: bool) -> DataFrame:
     x = F.col(_X)
-    left_over = x.isNotNull() & F.regexp_like(F.schema_of_variant(x), F.lit("^(OBJECT|ARRAY)"))
-    too_deep = F.raise_error(F.lit(f"JSON value nested deeper than {max_depth} levels")).cast("string")
-    value = F.when(left_over, too_deep).otherwise(F.coalesce(F.col(_TEXT), numbers.scalar_text(x)))
+    value = F.coalesce(F.col(_TEXT), numbers.scalar_text(x))
     out = df.select(*keys, F.col(_PATH).alias("name"), value.alias("value"),
                     F.when(F.col(_TEXT).isNull(), numbers.number_value(x)).alias("__d"))
     if drop_empty:
@@ -75,8 +114,7 @@ def _finish(df: DataFrame, keys: list[str], max_depth: int, drop_empty: bool) ->
     return numbers.with_float_text(out, "__d", "value").drop("__d")
 
 
-def flatten_rows(df: DataFrame, keys: list[str], start: Column, *, max_depth: int = DEFAULT_MAX_DEPTH,
-                 skip_top: tuple[str, ...] = (), drop_empty: bool = False, touch: bool = False) -> DataFrame:
+def flatten_rows(df: DataFrame, keys: list[str], start: Column, *, skip_top: tuple[str, ...] = (), drop_empty: bool = False, touch: bool = False) -> DataFrame:
     """Flatten start items into rows ``(*keys, name, value)``.
 
     ``start`` is an ``array<struct<name: string, x: variant, text: string>>``:
@@ -90,8 +128,7 @@ def flatten_rows(df: DataFrame, keys: list[str], start: Column, *, max_depth: in
         start = F.concat(start, F.array(_item(F.lit(None).cast("string"))))
     rows = df.select(*keys, F.explode(start).alias("__it")).select(
         *keys, F.col("__it.name").alias(_PATH), F.col("__it.x").alias(_X), F.col("__it.text").alias(_TEXT))
-    rows = _levels(rows, keys, max_depth, skip_top)
-    return _finish(rows, keys, max_depth, drop_empty)
+    return _finish(_below(_levels(rows, keys, SQL_DEPTH + 1, skip_top), keys), keys, drop_empty)
 
 
 def _item(name: Column, x: Column | None = None, text: Column | None = None) -> Column:
@@ -101,14 +138,12 @@ def _item(name: Column, x: Column | None = None, text: Column | None = None) ->
 
 
 def flatten_object(df: DataFrame, keys: list[str], v: Column, *, skip: tuple[str, ...] = (),
-                   drop_empty: bool = False, max_depth: int = DEFAULT_MAX_DEPTH, touch: bool = False) -> DataFrame:
+                   drop_empty: bool = False, touch: bool = False) -> DataFrame:
     """Flatten a parsed JSON object (minus top-level ``skip`` keys) into ``(*keys, name, value)`` rows."""
-    return flatten_rows(df, keys, F.array(_item(F.lit(""), v)), max_depth=max_depth + 1,
-                        skip_top=skip, drop_empty=drop_empty, touch=touch)
+    return flatten_rows(df, keys, F.array(_item(F.lit(""), v)), skip_top=skip, drop_empty=drop_empty, touch=touch)
 
 
-def flatten_records(records: DataFrame, keys: list[str], *, max_depth: int = DEFAULT_MAX_DEPTH,
-                    touch: bool = False) -> DataFrame:
+def flatten_records(records: DataFrame, keys: list[str], *, touch: bool = False) -> DataFrame:
     """Flatten whole normalised datastore records into ``(*keys, name, value)`` rows; '' values kept.
 
     Expects the columns of :func:`idweave.sources.datastore.normalised`.  The
@@ -132,7 +167,7 @@ def flatten_records(records: DataFrame, keys: list[str], *, max_depth: int = DEF
         _item(F.lit("entity"), x=entity, text=F.when(entity.isNull(), F.lit(""))),
     )
     items = F.filter(items, lambda it: ~(it["name"].isin("from", "to") & (it["text"] == "")))
-    return flatten_rows(records, keys, items, max_depth=max_depth + 1, touch=touch)
+    return flatten_rows(records, keys, items, touch=touch)
 
 
 def distinct_names(rows: DataFrame, keys: list[str]) -> DataFrame:

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -219,35 +218,20 @@ def logon_age_quantiles(feeds: Feeds, accuracy: int = 10_000) -> DataFrame:
                       *[F.timestamp_millis(F.col("q")[i]).alias(n) for i, n in enumerate(("p50", "p90", "p99"))])
 
 
-def account_status_changes(feeds: Feeds, rows_per_bucket: int = 1_000_000) -> DataFrame:
+def account_status_changes(feeds: Feeds, pages: int = 1000) -> DataFrame:
     """Consecutive listings of one account whose mapped status differs.
 
-    Arrival order is cut into page buckets of about ``rows_per_bucket``
-    listings at approximate quantiles of ``page_num`` (a pass over that one
-    column, no JSON).  Within each (account, bucket) segment a window compares
-    each listing with the one before it; the first listing of a segment is
-    compared with the last status of the account's previous segment, taken
-    from a table with one row per segment.  An account listed in a third of
-    all elements is thus spread over many window partitions.  Both the window
-    and the segment table read one repartitioning on (account, bucket), which
-    Spark computes once.
+    A page holds at most a thousand elements, so a bucket of ``pages`` pages is
+    bounded.  Within each (account, bucket) segment a window compares each
+    listing with the one before it; the first listing of a segment is compared
+    with the last status of the account's previous segment, taken from a table
+    with one row per segment.  An account listed in a third of all elements is
+    thus spread over many window partitions.  Both the window and the segment
+    table read one repartitioning on (account, bucket), which Spark computes once.
     """
     df = account_elements(feeds.account_grid, ("Status",))
-    df = df.select("account_ref", "page_num", "pos", cells.account_status(F.col("Status")).alias("status"))
-    # Landed rows bound the listings from above; the count reads no element.
-    buckets = max(1, -(-feeds.account_grid.count() // rows_per_bucket))
-    cuts = []
-    if buckets > 1:
-        probabilities = [i / buckets for i in range(1, buckets)]
-        cuts = sorted(set(feeds.account_grid.approxQuantile("page_num", probabilities, 1.0 / (4 * buckets))))
-    if cuts:
-        # Bucket numbers only need to grow with page_num; as double it keeps that order.
-        bucketizer = Bucketizer(splits=[float("-inf"), *[float(c) for c in cuts], float("inf")],
-                                inputCol="__page", outputCol="__bucket")
-        df = bucketizer.transform(df.withColumn("__page", F.col("page_num").cast("double")))
-        df = df.withColumn("bucket", F.col("__bucket").cast("int")).drop("__page", "__bucket")
-    else:
-        df = df.withColumn("bucket", F.lit(0))
+    df = df.select("account_ref", "page_num", "pos", cells.account_status(F.col("Status")).alias("status"),
+                   F.floor(F.col("page_num") / pages).alias("bucket"))
     df = df.repartition("account_ref", "bucket")
     order = F.struct("page_num", "pos")
     w = Window.partitionBy("account_ref", "bucket").orderBy("page_num", "pos")

@@ -12,7 +12,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -90,27 +90,31 @@ def replace_owned(df: DataFrame, table_path: str) -> str:
     written_at) entry and the newest entry names the current version, so no
     earlier version or pointer entry is ever removed.
     """
+    version = write_version(df, table_path)
+    make_current(df.sparkSession, table_path, version)
+    return version
+
+
+def write_version(df: DataFrame, table_path: str) -> str:
+    """Write ``df`` as a version of the table that no reader sees yet."""
     version = f"v-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(f"{table_path}/{version}")
-    entry = df.sparkSession.createDataFrame([(version, datetime.now(timezone.utc))],
-                                            "version string, written_at timestamp")
-    entry.coalesce(1).write.mode("append").parquet(f"{table_path}/{POINTER}")
     return version
 
 
+def make_current(spark: SparkSession, table_path: str, version: str) -> None:
+    entry = spark.createDataFrame([(version, datetime.now(timezone.utc))], "version string, written_at timestamp")
+    entry.coalesce(1).write.mode("append").parquet(f"{table_path}/{POINTER}")
+
+
 def table_rows(spark: SparkSession, catalog: str, tables: list[str]) -> DataFrame:
     """Rows of the current version of each written table: (table_name, rows)."""
-    frames = []
+    out = spark.createDataFrame([], "table_name string, rows bigint")
     for table in tables:
         df = read_owned(spark, f"{catalog}/{table}")
         if df is not None:
-            frames.append(df.select(F.lit(table).alias("table_name")))
-    if not frames:
-        return spark.createDataFrame([], "table_name string, rows bigint")
-    out = frames[0]
-    for df in frames[1:]:
-        out = out.unionByName(df)
-    return out.groupBy("table_name").agg(F.count(F.lit(1)).alias("rows"))
+            out = out.unionByName(df.agg(F.lit(table).alias("table_name"), F.count(F.lit(1)).alias("rows")))
+    return out
 
 
 def run_pipeline(feeds: Feeds, pipeline: str, catalog: str) -> DataFrame:
@@ -122,7 +126,7 @@ def run_pipeline(feeds: Feeds, pipeline: str, catalog: str) -> DataFrame:
 
 
 # Grid feeds the pipelines read; a refresh parses each of them once.
-PIPELINE_GRIDS = ("account_grid", "group_grid", "owner_grid", "role_grid", "membership_grid")
+PIPELINE_GRIDS = ("account_grid", "group_grid", "owner_grid", "role_grid")
 
 
 def full_catalog_refresh(feeds: Feeds, catalog: str) -> DataFrame:
@@ -136,12 +140,12 @@ def full_catalog_refresh(feeds: Feeds, catalog: str) -> DataFrame:
     spark = feeds.spark
     scratch = f"{catalog.rstrip('/')}/_refresh/{uuid.uuid4().hex}"
     landed = {}
-    for name in PIPELINE_GRIDS:
-        path = f"{scratch}/{name}"
-        grid.parsed_landing(feeds.table(name)).write.parquet(path)
-        landed[name] = spark.read.parquet(path)
-    shared = feeds.with_tables(**landed)
     try:
+        for name in PIPELINE_GRIDS:
+            path = f"{scratch}/{name}"
+            grid.parsed_landing(feeds.table(name)).write.parquet(path)
+            landed[name] = spark.read.parquet(path)
+        shared = feeds.with_tables(**landed)
         results = [run_pipeline(shared, p, catalog) for p in PIPELINES]
     finally:
         _remove(spark, scratch)
@@ -157,51 +161,64 @@ def _remove(spark: SparkSession, path: str) -> None:
     jpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jpath, True)
 
 
+def table_folders(spark: SparkSession, catalog: str) -> list[str]:
+    """Names of the tables that have a folder in the catalog; names with a leading underscore are not tables."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(catalog)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        return []
+    return sorted(f.getPath().getName() for f in files.listStatus(path)
+                  if f.isDirectory() and not f.getPath().getName().startswith(("_", ".")))
+
+
 def catalog_contract_check(feeds: Feeds, catalog: str) -> DataFrame:
-    """Per declared table: whether the pipeline wrote it with exactly the declared columns."""
+    """Per declared or found table: whether a pipeline declares it and wrote it with exactly the declared columns.
+
+    An empty table is as good as any other; a table that no pipeline declares is not ok.
+    """
     spark = feeds.spark
+    owner = {table: pipeline for pipeline, tables in PIPELINES.items() for table in tables}
     rows = []
-    for pipeline, tables in PIPELINES.items():
-        for table in tables:
-            df = read_owned(spark, f"{catalog}/{table}")
-            cols = df.columns if df is not None else []
-            rows.append((pipeline, table, DECLARED_COLUMNS[table], cols, cols == DECLARED_COLUMNS[table]))
-    declared = spark.createDataFrame(
+    for table in [*owner, *(t for t in table_folders(spark, catalog) if t not in owner)]:
+        df = read_owned(spark, f"{catalog}/{table}")
+        written = df.columns if df is not None else []
+        declared = DECLARED_COLUMNS.get(table, [])
+        rows.append((owner.get(table), table, declared, written, table in owner and written == declared))
+    checked = spark.createDataFrame(
         rows, "pipeline string, table_name string, declared_columns array<string>, "
               "written_columns array<string>, columns_match boolean")
-    counts = table_rows(spark, catalog, list(DECLARED_COLUMNS))
-    return declared.join(counts, "table_name", "left").select(
+    counts = table_rows(spark, catalog, [row[1] for row in rows])
+    return checked.join(counts, "table_name", "left").select(
         "pipeline", "table_name", "declared_columns", "written_columns", "columns_match",
-        F.coalesce("rows", F.lit(0)).alias("rows"),
-        (F.col("columns_match") & F.col("rows").isNotNull()).alias("ok"))
+        F.coalesce("rows", F.lit(0)).alias("rows"), F.col("columns_match").alias("ok"))
 
 
 def reconcile_owned(new: DataFrame, table_path: str, key: str) -> DataFrame:
     """Replace an owned table with ``new`` and report, per key, whether it was added, removed, updated or kept.
 
-    The change report is computed by a full outer join on the key with a hash
-    of each row's values and written next to the table before the table's
-    pointer moves, so the report always describes a completed replacement.
+    The new version is written first and compared with the current one by a
+    full outer join on the key; the pointer moves when the report is complete.
     """
     spark = new.sparkSession
     old = read_owned(spark, table_path)
+    version = write_version(new, table_path)
+    written = spark.read.parquet(f"{table_path}/{version}")
     values = [c for c in new.columns if c != key]
 
-    def hashed(df: DataFrame, side: str) -> DataFrame:
-        return df.select(F.col(key), F.xxhash64(*[F.col(c).cast("string") for c in values]).alias(side))
+    def packed(df: DataFrame, side: str) -> DataFrame:
+        return df.select(F.col(key), F.struct(*values).alias(side))
 
-    new_h = hashed(new, "new_hash")
     if old is None:
-        changes = new_h.select(key, F.lit("added").alias("change"))
+        changes = written.select(key, F.lit("added").alias("change"))
     else:
-        both = hashed(old, "old_hash").join(new_h, key, "full_outer")
-        changes = both.select(key, F.when(F.col("old_hash").isNull(), F.lit("added"))
-                              .when(F.col("new_hash").isNull(), F.lit("removed"))
-                              .when(F.col("old_hash") != F.col("new_hash"), F.lit("updated"))
-                              .otherwise(F.lit("kept")).alias("change"))
+        both = packed(old, "old").join(packed(written, "new"), key, "full_outer")
+        changes = both.select(key, F.when(F.col("old").isNull(), F.lit("added"))
+                              .when(F.col("new").isNull(), F.lit("removed"))
+                              .when(F.col("old").eqNullSafe(F.col("new")), F.lit("kept"))
+                              .otherwise(F.lit("updated")).alias("change"))
     report_path = f"{table_path}/_changes/{uuid.uuid4().hex}"
     changes.write.parquet(report_path)
-    replace_owned(new, table_path)
+    make_current(spark, table_path, version)
     return spark.read.parquet(report_path)
 
 
@@ -210,38 +227,40 @@ def owned_table_reconcile(feeds: Feeds, catalog: str) -> DataFrame:
     return reconcile_owned(accounts.accounts(feeds), f"{catalog}/accounts", "account_ref")
 
 
+def entry_bytes(entry: Column) -> Column:
+    """UTF-8 bytes of one attribute entry."""
+    return sum((F.coalesce(F.octet_length(entry[name]), F.lit(0)) for name in ("ref", "name", "value")), F.lit(0)).cast("bigint")
+
+
 def shard_extensions(ext: DataFrame, key: str, max_bytes: int = 256 * 1024) -> DataFrame:
-    """Split each extension's attributes into shards of at most ``max_bytes`` (an entry larger than
-    that gets a shard of its own).  Entries keep their order; classifications and risk factors
-    (when present) ride on shard 0.  Packing is greedy over the entries of one row, so it needs
-    no shuffle.
+    """Split each extension's attributes into shards of at most ``max_bytes``; entries keep their order.
+
+    Entries of up to half a shard are dealt out by their running byte sum, half
+    a shard at a time, so the last one still fits; a larger entry gets a shard
+    of its own.  The work is linear in the entries.  Classifications and risk
+    factors (when present) ride on shard 0.
     """
-    size = lambda e: (F.length(e["ref"]) + F.length(e["name"]) + F.length(e["value"])).cast("bigint")
-    init = F.struct(F.array().cast("array<int>").alias("ids"), F.lit(0).alias("shard"),
-                    F.lit(0).cast("bigint").alias("used"))
-
-    def step(acc, e):
-        s = size(e)
-        fits = (acc["used"] == 0) | (acc["used"] + s <= max_bytes)
-        shard = F.when(fits, acc["shard"]).otherwise(acc["shard"] + 1)
-        return F.struct(F.array_append(acc["ids"], shard).alias("ids"), shard.alias("shard"),
-                        F.when(fits, acc["used"] + s).otherwise(s).alias("used"))
-
-    ids = F.aggregate(F.coalesce("attributes", F.array().cast(ext.schema["attributes"].dataType)), init, step)
-    tagged = ext.withColumn("__ids", ids["ids"]).withColumn("__count", F.greatest(ids["shard"] + 1, F.lit(1)))
-    shards = tagged.select("*", F.explode(F.sequence(F.lit(0), F.col("__count") - 1)).alias("shard"))
+    half = max_bytes // 2
+    order = Window.partitionBy(key).orderBy("at")
+    entries = ext.select(key, F.posexplode_outer("attributes").alias("at", "entry"))
+    size = entry_bytes(F.col("entry"))
+    small = F.when(size <= half, size).otherwise(0)
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    dealt = (entries.withColumn("part", F.floor((F.sum(small).over(so_far) - small) / half))
+             .withColumn("alone", size > half).withColumn("after", F.count_if(size > half).over(so_far)))
+    packed = dealt.groupBy(key, "part", "alone", "after").agg(
+        F.min("at").alias("at"), F.array_sort(F.collect_list(F.when(F.col("at").isNotNull(), F.struct("at", "entry")))).alias("own"))
+    shards = packed.select(
+        key, (F.row_number().over(order) - 1).cast("int").alias("shard"),
+        F.count(F.lit(1)).over(Window.partitionBy(key)).cast("int").alias("shards"),
+        F.transform("own", lambda e: e["entry"]).alias("attributes"))
     extra = [c for c in ext.columns if c not in (key, "attributes")]
-    picked = F.transform(F.filter(F.arrays_zip(F.col("attributes").alias("e"), F.col("__ids").alias("s")),
-                                  lambda z: z["s"] == F.col("shard")), lambda z: z["e"])
-    return shards.select(
-        key, F.col("shard").cast("int").alias("shard"), F.col("__count").cast("int").alias("shards"),
-        F.coalesce(picked, F.array().cast(ext.schema["attributes"].dataType)).alias("attributes"),
-        *[F.when(F.col("shard") == 0, F.col(c)).alias(c) for c in extra])
+    first = ext.select(key, F.lit(0).alias("shard"), *extra)
+    return shards.join(first, [key, "shard"], "left")
 
 
 def extension_payload_sharding(feeds: Feeds, max_bytes: int = 4096) -> DataFrame:
     """Account extensions split into shards whose attribute payload stays under ``max_bytes``."""
     out = shard_extensions(attributes.account_extensions(feeds), "account_ref", max_bytes)
     return out.withColumn("payload_bytes", F.aggregate(
-        out["attributes"], F.lit(0).cast("bigint"),
-        lambda acc, e: acc + (F.length(e["ref"]) + F.length(e["name"]) + F.length(e["value"])).cast("bigint")))
+        out["attributes"], F.lit(0).cast("bigint"), lambda total, entry: total + entry_bytes(entry)))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,40 +37,27 @@ def tombstone_summary(feeds: Feeds) -> DataFrame:
         F.count_if(F.col("id") == "").alias("empty_ids"))
 
 
-def late_arrivals(feeds: Feeds, rows_per_bucket: int = 1_000_000) -> DataFrame:
+def late_arrivals(feeds: Feeds, width: int = 1_000_000) -> DataFrame:
     """Records that landed more than a day after the earliest landing of any greater sequence number.
 
-    The "earliest landing among greater seq" is a suffix minimum.  It is
-    computed in seq buckets of about ``rows_per_bucket`` records: a window
-    inside each bucket, plus the minimum of all later buckets from a table
-    with one row per bucket.  Bucket bounds are approximate quantiles of seq,
-    so buckets hold about equal numbers of records however the sequence
-    numbers cluster, and copies of one seq are collapsed before bucketing.
-    No step gathers all records into one task.
+    The "earliest landing among greater seq" is a suffix minimum.  Sequence
+    numbers are distinct, so a bucket of ``width`` of them holds at most that
+    many records: a window works inside each bucket, another over the buckets
+    of each thousand, and the last over one row per thousand buckets.
     """
     df = datastore.records(feeds.datastore_records, columns=("seq", "id", "type", "landed_at"))
-    # Landed rows bound the distinct seqs from above; the count reads no record.
-    landed = feeds.datastore_records.count()
-    buckets = max(1, -(-landed // rows_per_bucket))
-    cuts = []
-    if buckets > 1:
-        probabilities = [i / buckets for i in range(1, buckets)]
-        cuts = sorted(set(df.approxQuantile("seq", probabilities, 1.0 / (4 * buckets))))
-    if cuts:
-        # Bucket numbers only need to grow with seq; seq as double keeps that order.
-        bucketizer = Bucketizer(splits=[float("-inf"), *[float(c) for c in cuts], float("inf")],
-                                inputCol="__seq", outputCol="__bucket")
-        df = bucketizer.transform(df.withColumn("__seq", F.col("seq").cast("double")))
-        df = df.withColumn("bucket", F.col("__bucket").cast("int")).drop("__seq", "__bucket")
-    else:
-        df = df.withColumn("bucket", F.lit(0))
-    per_bucket = df.groupBy("bucket").agg(F.min("landed_at").alias("bucket_min"))
-    later = Window.orderBy(F.col("bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    # One row per bucket; their number is set by rows_per_bucket, so broadcasting them is bounded.
-    suffix = per_bucket.select("bucket", F.min("bucket_min").over(later).alias("later_min"))
-    inside = Window.partitionBy("bucket").orderBy(F.col("seq").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    m = df.withColumn("inside_min", F.min("landed_at").over(inside)).join(F.broadcast(suffix), "bucket", "left")
-    m = m.withColumn("m", F.least("inside_min", "later_min"))
+    df = df.withColumn("bucket", F.floor(F.col("seq") / width)).withColumn("shelf", F.floor(F.col("bucket") / 1000))
+    buckets = df.groupBy("shelf", "bucket").agg(F.min("landed_at").alias("bucket_min"))
+    shelves = buckets.groupBy("shelf").agg(F.min("bucket_min").alias("shelf_min"))
+
+    def greater(window: Window, place: str) -> Window:
+        return window.orderBy(F.col(place).desc()).rowsBetween(Window.unboundedPreceding, -1)
+
+    shelves = shelves.select("shelf", F.min("shelf_min").over(greater(Window, "shelf")).alias("later_shelves"))
+    later = (buckets.withColumn("later_buckets", F.min("bucket_min").over(greater(Window.partitionBy("shelf"), "bucket")))
+             .join(shelves, "shelf").select("bucket", F.least("later_buckets", "later_shelves").alias("later_min")))
+    inside = F.min("landed_at").over(greater(Window.partitionBy("bucket"), "seq"))
+    m = df.withColumn("inside_min", inside).join(later, "bucket").withColumn("m", F.least("inside_min", "later_min"))
     lag = F.floor((F.unix_micros("landed_at") - F.unix_micros("m")) / F.lit(1_000_000)).cast("bigint")
     return (m.where(F.col("m").isNotNull() & (F.col("landed_at") > F.col("m") + F.expr("INTERVAL 24 HOURS")))
             .select("seq", "id", "type", "landed_at", lag.alias("lag_seconds")))
@@ -108,9 +94,11 @@ def datastore_entity_lookup(feeds: Feeds, datasource_id: str | None = None,
                             external_id: str | None = None) -> DataFrame:
     """The current (greatest seq) record of one entity, tombstoned or not; none when nothing matches.
 
-    Without ids the busiest entity of the table is looked up.
+    Both ids are given or neither; without them the busiest entity of the table is looked up.
     """
-    if datasource_id is None or external_id is None:
+    if (datasource_id is None) != (external_id is None):
+        raise ValueError("give both the datasource id and the external id, or neither")
+    if datasource_id is None:
         datasource_id, external_id = busiest_entity(feeds)
     raw = feeds.datastore_records.where((F.col("dataSourceId") == datasource_id) & (F.col("id") == external_id))
     df = datastore.normalised(raw)

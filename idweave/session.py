@@ -17,6 +17,9 @@ SPEED_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Stream state grows with the keys seen; RocksDB keeps it on disk, not in executor memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Column functions otherwise record the Python call site of every
@@ -33,13 +36,18 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None,
                   app_name: str = "idweave", extra: dict | None = None) -> SparkSession:
-    """A session with the job settings; on a cluster pass the cluster master."""
+    """A session with the job settings; on a cluster pass the cluster master.
+
+    Adaptive execution merges small shuffle partitions but never adds any, so
+    their number is left to Spark or the cluster unless given here.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     for key, value in {**SPEED_SETTINGS, **RESULT_SETTINGS}.items():
         builder = builder.config(key, value)
-    builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

@@ -36,30 +36,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spread(spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name)))
 
 
-# Largest landing that is dealt out over the cores when its scan has fewer
-# tasks than cores; a shuffle of this much is cheap on any cluster.
-SPREAD_MAX_BYTES = 1 << 30
-
-
-def spread(df: DataFrame, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
-    """Deal a small scan's rows round-robin over the cluster's cores when it has fewer tasks than cores.
+def spread(df: DataFrame) -> DataFrame:
+    """Deal a scan's rows round-robin over the cluster's cores when it has fewer tasks than cores.
 
     Parsing and flattening JSON happen before the first shuffle, so they run
-    with the scan's parallelism.  A landing written as one row group is read
-    by a single task; such a table, when its files total at most
-    ``max_bytes``, is dealt out so the parsing uses every core.  A large
-    landing is read by many tasks already and is left as it is, as is any
-    landing above ``max_bytes``, so at scale this adds no shuffle of the
-    feeds.  Filters and column pruning still reach the scan through the
-    round-robin exchange.
+    with the scan's parallelism, and a landing written as one row group is read
+    by a single task.  Landings of many files or row groups are left as they are.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    try:
-        tasks = df.rdd.getNumPartitions()
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return df
-    return df.repartition(cores) if tasks < cores and size <= max_bytes else df
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
 class Feeds:

@@ -153,9 +153,18 @@ def _run(spark: SparkSession, root: str, job: str, start) -> str:
     return f"{folder}/table"
 
 
-def incremental_datastore_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Run the restartable ingest over the landed records below ``root`` and return its table."""
-    return ingested(spark, _run(spark, root, "ingest", start_ingest))
+def incremental_datastore_ingest(spark: SparkSession, root: str, target: str | None = None,
+                                 file_glob: str = "datastore_records.parquet") -> DataFrame:
+    """Ingest the landed records below ``root`` that ``target`` lacks and return the whole table.
+
+    ``target`` holds the table and the stream's progress, so a later call with
+    the same folder reads only new files.  Without it the run starts afresh
+    below the shared checkpoint folder.
+    """
+    prepare(spark)
+    target = target or run_folder(spark, "ingest")
+    start_ingest(record_stream(spark, root, file_glob=file_glob), f"{target}/table", f"{target}/checkpoint").awaitTermination()
+    return ingested(spark, f"{target}/table")
 
 
 def streamed_account_state(spark: SparkSession, root: str) -> DataFrame:

@@ -69,13 +69,13 @@ def live_records(spark, root, prefix):
 
 
 def extensions(spark, root, table, ref_keys, skip, prefix, signals=False):
-    acc = golike.Accumulator()
-    cls, risk = {}, {}
+    # A dict keeps a name's first place when its value is overwritten.
+    merged, cls, risk = {}, {}, {}
     for _, _, o in golike.grid_elements(rows(spark, root, table)):
         ref = golike.first(o, *ref_keys)
         if not ref:
             continue
-        acc.add(ref, golike.flatten_except(o, skip, True))
+        merged.setdefault(ref, {}).update(sorted(golike.flatten_except(o, skip, True).items()))
         if signals:
             c = golike.classifications(o)
             rk = golike.risks(o)
@@ -84,8 +84,8 @@ def extensions(spark, root, table, ref_keys, skip, prefix, signals=False):
             if rk:
                 risk[ref] = rk
     for r in live_records(spark, root, prefix):
-        acc.add(r["id"], golike.record_attrs(r))
-    return {ref: ([tuple(e) for e in acc.attrs[ref]], cls.get(ref), risk.get(ref)) for ref in acc.order}
+        merged.setdefault(r["id"], {}).update(sorted(golike.record_attrs(r).items()))
+    return {ref: (list(named.items()), cls.get(ref), risk.get(ref)) for ref, named in merged.items()}
 
 
 def pairs(spark, root, prefix):

@@ -51,16 +51,21 @@ def test_skip_and_drop_empty(spark):
     assert got == {"Notes": "n", "Custom 1": " "}
 
 
-def test_too_deep_fails(spark):
-    deep = '{"a": ' * 20 + '1' + '}' * 20
-    prepare(spark)
-    df = spark.createDataFrame([(0, deep)], "k int, j string").select("k", F.try_parse_json("j").alias("v"))
-    try:
-        flatten.flatten_object(df, ["k"], F.col("v"), max_depth=5).collect()
-    except Exception as e:
-        assert "nested deeper" in str(e)
-    else:
-        raise AssertionError("a value deeper than max_depth must fail")
+def test_any_depth_gets_full_names(spark):
+    text = '{"a": ' * 30 + '[1e6, {"b": "x", "c": null, "d": [], "e": true}]' + "}" * 30
+    want = {}
+    golike.flatten(json.loads(text), "", want)
+    assert _spark_flat(spark, [text])[0] == want and ".".join("a" * 30) + ".1.b" in want
+
+
+def test_deep_record_names_reach_the_definitions(spark):
+    from idweave.plans import attributes
+    from idweave.sources.tables import DATASTORE_SCHEMA, GRID_SCHEMA, Feeds
+    entity = '{"a": ' * 14 + "1" + "}" * 14
+    records = spark.createDataFrame([(1, "x", None, None, "ds", "principal.account.user", entity, False, None)], DATASTORE_SCHEMA)
+    grids = {name: spark.createDataFrame([], GRID_SCHEMA) for name in ("account_grid", "group_grid", "owner_grid")}
+    names = {r.attribute_ref for r in attributes.attribute_definitions(Feeds(spark, datastore_records=records, **grids)).collect()}
+    assert "entity" + ".a" * 14 in names
 
 
 def test_records_match_bruteforce(spark):

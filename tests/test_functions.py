@@ -41,7 +41,7 @@ def test_epoch_millis(spark):
         assert r.v == golike.epoch_ms(r.e), r.e
 
 
-TAGS = ["Admin, Sensitive; Tier 1", " ; ,", "Ünïcode Tag;Tier 0; Break Glass", "a,,b", "ADMIN;admin", "--x--",
+TAGS = ["Payroll; Night Shift, Lab 7", " ; ,", "Ünïcode Tag;Tier 0; Break Glass", "a,,b", "ADMIN;admin", "--x--",
         " spaced　", "!!!"]
 
 

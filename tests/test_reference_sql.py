@@ -51,14 +51,14 @@ def test_job_matches_reference_sql(spark, name, sf):
     assert got == want
 
 
-@pytest.mark.parametrize("rows_per_bucket", [100, 1000])
+@pytest.mark.parametrize("pages", [1, 3])
 @pytest.mark.parametrize("sf", ["0.01", "odd"])
-def test_status_changes_in_small_buckets(spark, sf, rows_per_bucket):
+def test_status_changes_in_small_buckets(spark, sf, pages):
     root = data_dir(sf) if sf != "odd" else os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     if not os.path.isdir(root):
         pytest.skip("no odd tables")
     cols, want = _duck(root, reference_sql("account_status_changes"))
-    df = accounts.account_status_changes(Feeds(spark, root), rows_per_bucket=rows_per_bucket)
+    df = accounts.account_status_changes(Feeds(spark, root), pages=pages)
     assert df.columns == cols
     assert sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=repr) == want
 

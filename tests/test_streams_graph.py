@@ -105,11 +105,11 @@ def test_components_against_union_find(spark):
     assert got == want
 
 
-@pytest.mark.parametrize("sf,rows_per_bucket", [("0.01", 1_000_000), ("0.01", 300), ("odd", 50)])
-def test_late_arrivals(spark, sf, rows_per_bucket):
+@pytest.mark.parametrize("sf,width", [("0.01", 1_000_000), ("0.01", 300), ("odd", 50)])
+def test_late_arrivals(spark, sf, width):
     root = data_dir(sf) if sf != "odd" else os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     got = {r.seq: r.lag_seconds
-           for r in records.late_arrivals(jobs.feeds(spark, root), rows_per_bucket=rows_per_bucket).collect()}
+           for r in records.late_arrivals(jobs.feeds(spark, root), width=width).collect()}
     recs = {}
     for r in bf.rows(spark, root, "datastore_records"):
         recs[r["seq"]] = r["landed_at"]
