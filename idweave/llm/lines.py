@@ -19,6 +19,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, functions as F
 
 from idweave.llm.texts import column, free_name, grouped
+from idweave.session import checkpoint_root
 
 RUN_WORDS = 16  # words that a run of lines needs to be compared
 WINDOW = 2  # neighbouring runs of which one is kept
@@ -111,10 +112,12 @@ def repeated_runs(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
 
     Earlier means a smaller id (null last), then a smaller place in the text.
     """
+    checkpoint_root(docs.sparkSession)
     found = fingerprints(docs, doc_id, text)
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key", "first", "before", "after")
+    # Kept apart from the join, so that Spark can split the occurrences of a very frequent run.
     origin = (found.groupBy("run").agg(F.min(place).alias("origin"), F.count(F.lit(1)).alias("n")).where("n > 1")
-              .select("run", "origin"))
+              .select("run", "origin").checkpoint())
     later = found.join(origin, "run").where(~(F.col("doc_id").eqNullSafe(F.col("origin.doc_id"))
                                               & (F.col("text_key") == F.col("origin.text_key"))
                                               & (F.col("first") == F.col("origin.first"))))

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from idweave.llm.texts import column, free_name
+from idweave.session import checkpoint_root
 
 WORD = r"[^\x20\x09-\x0D]+"
 FINE = 1 << 20  # ranking bins, in two levels
@@ -65,6 +66,7 @@ def mix_sources(docs: DataFrame, weight: Column, doc_id: str = "doc_id", text: s
     reruns agree; equal rows are drawn together and told apart only by their
     count.  Documents without words are never taken.
     """
+    checkpoint_root(docs.sparkSession)
     rows = docs.select(column(doc_id).alias("doc_id"), column(source).alias("source"),
                        F.xxhash64(column(text)).alias("text_key"), word_count(column(text)).alias("size")).checkpoint()
     sources = numbered_sources(rows).withColumn("weight", weight.cast("double")).checkpoint()

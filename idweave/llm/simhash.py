@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from idweave.llm.texts import add_text_columns, column, free_name
 from idweave.operators.components import edge_components
+from idweave.session import checkpoint_root
 
 BLOCK_BITS = 16
 
@@ -181,6 +182,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     all null has a null component; ``group_key`` tells such groups apart, and
     ``text_key`` the texts under one id.
     """
+    checkpoint_root(docs.sparkSession)
     slim = docs.select(column(doc_id).alias("doc_id"), F.xxhash64(column(text)).alias("text_key"), column(text).alias("text"))
     hashed = add_text_columns(slim, "print long", lambda: lambda texts: [
         np.array([simhash(t, size) for t in texts], np.uint64).view(np.int64)]).drop("text").checkpoint()
