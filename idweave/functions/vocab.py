@@ -7,6 +7,9 @@ STATUS_DISABLED_WORDS = ("disabled", "inactive", "deactivated", "suspended", "de
 # disabled but still leaves the account enabled, as the feed's consumers expect.
 NOT_ENABLED_WORDS = ("disabled", "inactive", "deactivated", "suspended", "deleted")
 
+# Status words of persons who have left.
+LEAVER_WORDS = ("inactive", "terminated")
+
 # Mapped status and account-type values.
 STATUS_ENABLED = "enabled"
 STATUS_DISABLED = "disabled"
@@ -53,6 +56,7 @@ RISK_INDICATORS = (
 )
 RISK_COLUMNS = tuple(column for column, _, _, _ in RISK_INDICATORS)
 NO_OWNER_COLUMN = "Accounts with No Owner"
+BREACH_COLUMN = "Breached Account(s)"
 
 # Privilege flags: (cells tried in order, classification ref, classification name).
 PRIVILEGE_FLAGS = (

@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from idweave.plans import (accounts, applications, attributes, catalog, classifications, edges, entities,
-                           identity, landing, records)
+from idweave.plans import (access, accounts, applications, attributes, catalog, classifications, edges, entities,
+                           identity, landing, ownership, records)
 from idweave.session import prepare
 from idweave.sources.tables import Feeds
 from idweave.streaming import records as streams
@@ -56,6 +56,7 @@ def group_attributes_long(spark, root): return attributes.group_attributes_long(
 def person_attributes_long(spark, root): return attributes.person_attributes_long(feeds(spark, root))
 def attribute_definitions(spark, root): return attributes.attribute_definitions(feeds(spark, root))
 def attribute_dictionary_merge(spark, root): return attributes.attribute_dictionary_merge(feeds(spark, root))
+def extension_order(spark, root): return attributes.extension_order(feeds(spark, root))
 def top_attribute_values(spark, root): return attributes.top_attribute_values(feeds(spark, root))
 def attribute_fill_rates(spark, root): return attributes.attribute_fill_rates(feeds(spark, root))
 
@@ -90,6 +91,16 @@ def role_assignment_summary(spark, root): return edges.role_assignment_summary(f
 def group_risk_exposure(spark, root): return edges.group_risk_exposure(feeds(spark, root))
 
 
+# Access and ownership.
+def access_review(spark, root): return access.access_review(feeds(spark, root))
+def leaver_access(spark, root): return access.leaver_access(feeds(spark, root))
+def role_source_parity(spark, root): return access.role_source_parity(feeds(spark, root))
+def account_group_deviation(spark, root): return access.account_group_deviation(feeds(spark, root))
+def redundant_groups(spark, root): return access.redundant_groups(feeds(spark, root))
+def owner_suggestions(spark, root): return ownership.owner_suggestions(feeds(spark, root))
+def breach_exposure(spark, root): return ownership.breach_exposure(feeds(spark, root))
+
+
 # Datasources.
 def datasource_conflicts(spark, root): return applications.datasource_conflicts(feeds(spark, root))
 def unresolved_group_datasources(spark, root): return applications.unresolved_group_datasources(feeds(spark, root))
@@ -121,6 +132,11 @@ def datastore_entity_lookup(spark: SparkSession, root: str, datasource_id: str |
     return records.datastore_entity_lookup(feeds(spark, root), datasource_id, external_id)
 
 
+def datasource_entities(spark: SparkSession, root: str, type_prefix: str = "principal.account",
+                        datasource_id: str | None = None):
+    return records.datasource_entities(feeds(spark, root), type_prefix, datasource_id)
+
+
 # Streams.
 def incremental_datastore_ingest(spark: SparkSession, root: str, target: str | None = None):
     return streams.incremental_datastore_ingest(spark, root, target)
@@ -152,5 +168,10 @@ def owned_table_reconcile(spark: SparkSession, root: str, catalog_path: str | No
     return catalog.owned_table_reconcile(feeds(spark, root), _catalog_folder(spark, catalog_path, "catalog"))
 
 
+def catalog_version_retention(spark: SparkSession, root: str, catalog_path: str | None = None, keep: int = 2):
+    folder = _catalog_folder(spark, catalog_path, "versions")
+    return catalog.monthly_account_versions(feeds(spark, root), f"{folder}/accounts", keep)
+
+
 def extension_payload_sharding(spark: SparkSession, root: str, max_bytes: int = 4096):
     return catalog.extension_payload_sharding(feeds(spark, root), max_bytes)

@@ -275,7 +275,9 @@ def append_to_dictionary(feeds: Feeds, path: str, writer: str = "idweave") -> Da
     spark = feeds.spark
     try:
         existing = spark.read.schema(DICTIONARY_SCHEMA).parquet(path).select("attribute_ref")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         existing = spark.createDataFrame([], "attribute_ref string")
     seen = attribute_names(feeds).select(F.col("name").alias("attribute_ref")).distinct()
     stamp = datetime.now(timezone.utc)
@@ -318,3 +320,30 @@ def attribute_fill_rates(feeds: Feeds) -> DataFrame:
     return (filled.join(per_app, "application_ref")
             .select("application_ref", "name", "filled", "accounts",
                     (F.col("filled") / F.col("accounts")).alias("rate")))
+
+
+def extension_order(feeds: Feeds, pages: int = 1000, records: int = 1_000_000) -> DataFrame:
+    """The place of every account, group and person extension in the order of first appearance.
+
+    Grid elements come first, then refs that only records have.  Refs are
+    numbered within buckets of ``pages`` pages or ``records`` sequence numbers,
+    which bounds every window, and the counts of earlier buckets are added.
+    """
+    firsts = []
+    for kind in (ACCOUNT, GROUP, PERSON):
+        listed = grid.keyed_elements(feeds.table(kind.table), kind.ref_keys, ref="ref", dedup=False).select(
+            "ref", F.struct(F.lit(1).alias("p"), F.floor(F.col("page_num") / pages).alias("bucket"),
+                            F.col("page_num").alias("a"), F.col("pos").alias("b")).alias("first_at"))
+        stored = live_records(feeds, kind.record_prefix).select(
+            F.col("id").alias("ref"), F.struct(F.lit(2).alias("p"), F.floor(F.col("seq") / records).alias("bucket"),
+                                               F.col("seq").alias("a"), F.lit(0).cast("bigint").alias("b")).alias("first_at"))
+        firsts.append(listed.unionByName(stored).groupBy("ref").agg(F.min("first_at").alias("first_at"))
+                      .select(F.lit(kind.name).alias("kind"), "ref", "first_at.*"))
+    refs = firsts[0].unionByName(firsts[1]).unionByName(firsts[2])
+    earlier = Window.partitionBy("kind").orderBy("p", "bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = refs.groupBy("kind", "p", "bucket").agg(F.count(F.lit(1)).alias("n")).select(
+        "kind", "p", "bucket", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    inside = F.row_number().over(Window.partitionBy("kind", "p", "bucket").orderBy("a", "b"))
+    return refs.withColumn("inside", inside).join(before, ["kind", "p", "bucket"]).select(
+        "kind", "ref", (F.col("before") + F.col("inside")).alias("position"),
+        F.when(F.col("p") == 1, F.lit("grid")).otherwise(F.lit("datastore")).alias("source"))

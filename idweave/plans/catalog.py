@@ -16,7 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from idweave.functions import vocab
 from idweave.plans import accounts, applications, attributes, edges, entities
+from idweave.session import checkpoint_root
 from idweave.sources import grid
 from idweave.sources.tables import Feeds
 
@@ -72,7 +74,9 @@ def current_version(spark: SparkSession, table_path: str) -> str | None:
     """The version folder named by the table's newest pointer entry, or None for a table never written."""
     try:
         entries = spark.read.parquet(f"{table_path}/{POINTER}")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     row = entries.orderBy(F.col("written_at").desc(), F.col("version").desc()).first()
     return row["version"] if row else None
@@ -264,3 +268,34 @@ def extension_payload_sharding(feeds: Feeds, max_bytes: int = 4096) -> DataFrame
     out = shard_extensions(attributes.account_extensions(feeds), "account_ref", max_bytes)
     return out.withColumn("payload_bytes", F.aggregate(
         out["attributes"], F.lit(0).cast("bigint"), lambda total, entry: total + entry_bytes(entry)))
+
+
+def monthly_account_versions(feeds: Feeds, table_path: str, keep: int = 2) -> DataFrame:
+    """Write the accounts table as it stood at the end of each UTC month with landed elements; keep the newest versions.
+
+    The feed is parsed once into a checkpoint, from which every version is
+    built.  After each write, versions of this run beyond the newest ``keep``
+    are deleted, never the current one.  Returns the remaining ones: the first
+    day of the month, stored rows and whether it is current.
+    """
+    if keep < 1:
+        raise ValueError("keep at least the current version")
+    spark = feeds.spark
+    checkpoint_root(spark)
+    day = F.date_from_unix_date(F.floor(F.unix_micros("landed_at") / 86_400_000_000).cast("int"))
+    columns = {"account_ref": grid.first_cell(vocab.ACCOUNT_REF_KEYS), "month": F.trunc(day, "month")}
+    columns |= {key: grid.cell(key) for key in accounts.TYPED_KEYS}
+    listed = grid.elements(feeds.account_grid, columns, dedup=False).checkpoint()
+    months = [row["month"] for row in listed.select("month").distinct().orderBy("month").collect()]
+    kept: list[tuple] = []
+    for month in months:
+        known = listed.where((F.col("account_ref") != "") & (F.col("month") <= F.lit(month))).drop("month")
+        kept.append((month, replace_owned(accounts.typed_accounts(grid.latest(known, "account_ref")), table_path)))
+        while len(kept) > keep:
+            _remove(spark, f"{table_path}/{kept.pop(0)[1]}")
+    out = spark.createDataFrame([], "version date, accounts bigint, is_current boolean")
+    current = current_version(spark, table_path)
+    for month, version in kept:
+        out = out.unionByName(spark.read.parquet(f"{table_path}/{version}").agg(
+            F.lit(month).alias("version"), F.count(F.lit(1)).alias("accounts"), F.lit(version == current).alias("is_current")))
+    return out

@@ -105,3 +105,25 @@ def datastore_entity_lookup(feeds: Feeds, datasource_id: str | None = None,
     best = df.groupBy("id", "datasource_id").agg(
         F.max_by(F.struct("seq", "type", "entity", "tombstoned"), "seq").alias("r"))
     return best.select("r.seq", "id", "datasource_id", "r.type", "r.entity", "r.tombstoned")
+
+
+def busiest_datasource(feeds: Feeds) -> str:
+    """The non-empty datasource id with the most records; ties go to the smaller id."""
+    row = (feeds.datastore_records.where(F.col("dataSourceId") != "")
+           .groupBy("dataSourceId").agg(F.count_distinct("seq").alias("n")).orderBy(F.desc("n"), "dataSourceId").first())
+    return row["dataSourceId"] if row else ""
+
+
+def datasource_entities(feeds: Feeds, type_prefix: str = vocab.ACCOUNT_RECORD_PREFIX,
+                        datasource_id: str | None = None) -> DataFrame:
+    """Live records of one entity type from one datasource, one row per seq.
+
+    An empty ``datasource_id`` means all datasources; None means the busiest one.
+    """
+    if datasource_id is None:
+        datasource_id = busiest_datasource(feeds)
+    raw = feeds.datastore_records
+    if datasource_id:
+        raw = raw.where(F.col("dataSourceId") == datasource_id)
+    return datastore.records(raw, type_prefix=type_prefix, live_only=True,
+                             columns=("seq", "id", "datasource_id", "type", "entity"))

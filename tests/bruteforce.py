@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-import golike
+import feedrules
 
 
 def rows(spark, root, table):
@@ -12,7 +12,7 @@ def rows(spark, root, table):
 
 
 def account_ref(obj):
-    return golike.first(obj, "Id", "Email")
+    return feedrules.first(obj, "Id", "Email")
 
 
 def latest(elements, ref_of):
@@ -32,22 +32,22 @@ def ts(ms):
 
 def accounts(spark, root):
     out = {}
-    for ref, (_, _, o) in latest(golike.grid_elements(rows(spark, root, "account_grid")), account_ref).items():
-        c = lambda k: golike.cell(o, k)
-        out[ref] = dict(account_ref=ref, account_type=golike.account_type(c("Account Type")),
-                        name=golike.first(o, "Account Name", "Display Name") or ref, display_name=c("Display Name"),
-                        upn=c("UPN"), enabled=golike.enabled(c("Status")), status=golike.status(c("Status")),
-                        created_at=ts(golike.epoch_ms(c("Created"))), last_login_at=ts(golike.epoch_ms(c("Last Logon"))),
-                        disabled_at=ts(golike.epoch_ms(c("Disabled Time"))), primary_email=c("Email") or None)
+    for ref, (_, _, o) in latest(feedrules.grid_elements(rows(spark, root, "account_grid")), account_ref).items():
+        c = lambda k: feedrules.cell(o, k)
+        out[ref] = dict(account_ref=ref, account_type=feedrules.account_type(c("Account Type")),
+                        name=feedrules.first(o, "Account Name", "Display Name") or ref, display_name=c("Display Name"),
+                        upn=c("UPN"), enabled=feedrules.enabled(c("Status")), status=feedrules.status(c("Status")),
+                        created_at=ts(feedrules.epoch_ms(c("Created"))), last_login_at=ts(feedrules.epoch_ms(c("Last Logon"))),
+                        disabled_at=ts(feedrules.epoch_ms(c("Disabled Time"))), primary_email=c("Email") or None)
     return out
 
 
 def datasources(spark, root):
     first = {}
-    for p, q, o in golike.grid_elements(rows(spark, root, "account_grid")):
-        i = golike.cell(o, "Data Source Id")
+    for p, q, o in feedrules.grid_elements(rows(spark, root, "account_grid")):
+        i = feedrules.cell(o, "Data Source Id")
         if i and i not in first:
-            first[i] = (golike.cell(o, "Data Source Name"), golike.cell(o, "Data Source Platform"), p, q)
+            first[i] = (feedrules.cell(o, "Data Source Name"), feedrules.cell(o, "Data Source Platform"), p, q)
     return first
 
 
@@ -71,20 +71,20 @@ def live_records(spark, root, prefix):
 def extensions(spark, root, table, ref_keys, skip, prefix, signals=False):
     # A dict keeps a name's first place when its value is overwritten.
     merged, cls, risk = {}, {}, {}
-    for _, _, o in golike.grid_elements(rows(spark, root, table)):
-        ref = golike.first(o, *ref_keys)
+    for _, _, o in feedrules.grid_elements(rows(spark, root, table)):
+        ref = feedrules.first(o, *ref_keys)
         if not ref:
             continue
-        merged.setdefault(ref, {}).update(sorted(golike.flatten_except(o, skip, True).items()))
+        merged.setdefault(ref, {}).update(sorted(feedrules.flatten_except(o, skip, True).items()))
         if signals:
-            c = golike.classifications(o)
-            rk = golike.risks(o)
+            c = feedrules.classifications(o)
+            rk = feedrules.risks(o)
             if c:
                 cls[ref] = c
             if rk:
                 risk[ref] = rk
     for r in live_records(spark, root, prefix):
-        merged.setdefault(r["id"], {}).update(sorted(golike.record_attrs(r).items()))
+        merged.setdefault(r["id"], {}).update(sorted(feedrules.record_attrs(r).items()))
     return {ref: (list(named.items()), cls.get(ref), risk.get(ref)) for ref, named in merged.items()}
 
 

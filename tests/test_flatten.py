@@ -4,7 +4,7 @@ import json
 
 from pyspark.sql import functions as F
 
-import golike
+import feedrules
 from conftest import data_dir
 from idweave.functions import vocab
 from idweave.operators import flatten
@@ -41,7 +41,7 @@ def test_odd_objects(spark):
     got = _spark_flat(spark, ODD_OBJECTS)
     for i, text in enumerate(ODD_OBJECTS):
         want = {}
-        golike.flatten(json.loads(text), "", want)
+        feedrules.flatten(json.loads(text), "", want)
         assert got[i] == want, text
 
 
@@ -54,7 +54,7 @@ def test_skip_and_drop_empty(spark):
 def test_any_depth_gets_full_names(spark):
     text = '{"a": ' * 30 + '[1e6, {"b": "x", "c": null, "d": [], "e": true}]' + "}" * 30
     want = {}
-    golike.flatten(json.loads(text), "", want)
+    feedrules.flatten(json.loads(text), "", want)
     assert _spark_flat(spark, [text])[0] == want and ".".join("a" * 30) + ".1.b" in want
 
 
@@ -74,7 +74,7 @@ def test_records_match_bruteforce(spark):
     got = {}
     for r in flatten.flatten_records(datastore.normalised(raw), ["seq"]).collect():
         got.setdefault(r.seq, {})[r.name] = r.value
-    want = {r.seq: golike.record_attrs(r) for r in raw.collect()}
+    want = {r.seq: feedrules.record_attrs(r) for r in raw.collect()}
     assert got == want
 
 
@@ -90,8 +90,8 @@ def test_grid_elements_match_bruteforce(spark):
     for r in rows:
         got.setdefault((r.page_num, r.pos), {})[r.name] = r.value
     want = {}
-    for p, q, obj in golike.grid_elements([r.asDict() for r in raw.collect()]):
-        flat = golike.flatten_except(obj, golike.ACCOUNT_SKIP, True)
+    for p, q, obj in feedrules.grid_elements([r.asDict() for r in raw.collect()]):
+        flat = feedrules.flatten_except(obj, feedrules.ACCOUNT_SKIP, True)
         if flat:
             want[(p, q)] = flat
     assert got == want

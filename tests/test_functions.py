@@ -6,7 +6,7 @@ import struct
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
-import golike
+import feedrules
 from idweave.functions import cells, numbers
 
 STATUS_WORDS = ["", "Enabled", "active", " ENABLED ", "enable", "ok", "Disabled", "deactivated", "inactive",
@@ -20,9 +20,9 @@ def test_status_type_enabled_tables(spark):
     rows = df.select("w", cells.account_status(F.col("w")).alias("s"), cells.account_enabled(F.col("w")).alias("e"),
                      cells.account_type(F.col("w")).alias("t")).collect()
     for r in rows:
-        assert r.s == golike.status(r.w), r.w
-        assert r.e == golike.enabled(r.w), r.w
-        assert r.t == golike.account_type(r.w), r.w
+        assert r.s == feedrules.status(r.w), r.w
+        assert r.e == feedrules.enabled(r.w), r.w
+        assert r.t == feedrules.account_type(r.w), r.w
 
 
 def test_disable_is_disabled_but_enabled(spark):
@@ -38,7 +38,7 @@ EPOCHS = ["", "0", "-5", "1700000000000", "+1700000000000", " 1700000000000", "1
 def test_epoch_millis(spark):
     df = spark.createDataFrame([(e,) for e in EPOCHS], "e string")
     for r in df.select("e", cells.epoch_millis_value(F.col("e")).alias("v")).collect():
-        assert r.v == golike.epoch_ms(r.e), r.e
+        assert r.v == feedrules.epoch_ms(r.e), r.e
 
 
 TAGS = ["Payroll; Night Shift, Lab 7", " ; ,", "Ünïcode Tag;Tier 0; Break Glass", "a,,b", "ADMIN;admin", "--x--",
@@ -51,12 +51,12 @@ def test_tags_slugs_truthy(spark):
                      F.transform(cells.split_tags(F.col("t")), cells.slug).alias("slugs"),
                      cells.truthy(F.col("t")).alias("tr")).collect()
     for r in rows:
-        assert r.parts == golike.split_tags(r.t)
-        assert r.slugs == [golike.slug(p) for p in golike.split_tags(r.t)]
-        assert r.tr == golike.truthy(r.t)
+        assert r.parts == feedrules.split_tags(r.t)
+        assert r.slugs == [feedrules.slug(p) for p in feedrules.split_tags(r.t)]
+        assert r.tr == feedrules.truthy(r.t)
     falsey = spark.createDataFrame([(w,) for w in ["", "false", "0", "no", "N", " No ", "yes", "1"]], "w string")
     for r in falsey.select("w", cells.truthy(F.col("w")).alias("tr")).collect():
-        assert r.tr == golike.truthy(r.w)
+        assert r.tr == feedrules.truthy(r.w)
 
 
 WEIGHTS = ["5", " 2.5 ", "abc", "1d", "1f", "1e400", "-3", ".5", "5.", "1e3", "inf", "NaN", "0x10", ""]
@@ -65,7 +65,7 @@ WEIGHTS = ["5", " 2.5 ", "abc", "1d", "1f", "1e400", "-3", ".5", "5.", "1e3", "i
 def test_weights(spark):
     df = spark.createDataFrame([(w,) for w in WEIGHTS], "w string")
     for r in df.select("w", cells.weight(F.col("w")).alias("x")).collect():
-        assert r.x == golike.weight(r.w), r.w
+        assert r.x == feedrules.weight(r.w), r.w
 
 
 def test_cell_reads_only_strings(spark):
@@ -85,7 +85,7 @@ FIXED = [0.0, 1.0, 100.0, 2928.0, 123456.0, 1e6, 1234567.0, 1e-4, 1e-5, 0.0009,
 def test_float_text_fixed(spark):
     df = spark.createDataFrame([(x,) for x in FIXED], "d double")
     for r in df.select("d", numbers.float_text(F.col("d")).alias("t")).collect():
-        assert r.t == golike.go_float(r.d), r.d
+        assert r.t == feedrules.short_float(r.d), r.d
 
 
 @settings(max_examples=25, deadline=None)
@@ -97,13 +97,13 @@ def test_float_text_random(spark, xs):
     df = spark.createDataFrame([(x,) for x in xs], "d double")
     for r in df.select("d", numbers.float_text(F.col("d")).alias("t")).collect():
         assert float(r.t) == r.d
-        assert r.t == golike.go_float(r.d), r.d
+        assert r.t == feedrules.short_float(r.d), r.d
 
 
 def test_go_float_reference_examples():
-    assert golike.go_float(1e6) == "1e+06"
-    assert golike.go_float(1234567.0) == "1.234567e+06"
-    assert golike.go_float(100.0) == "100"
-    assert golike.go_float(0.0001) == "0.0001"
-    assert golike.go_float(0.00001) == "1e-05"
-    assert math.isclose(float(golike.go_float(struct.unpack("d", struct.pack("d", 0.1))[0])), 0.1)
+    assert feedrules.short_float(1e6) == "1e+06"
+    assert feedrules.short_float(1234567.0) == "1.234567e+06"
+    assert feedrules.short_float(100.0) == "100"
+    assert feedrules.short_float(0.0001) == "0.0001"
+    assert feedrules.short_float(0.00001) == "1e-05"
+    assert math.isclose(float(feedrules.short_float(struct.unpack("d", struct.pack("d", 0.1))[0])), 0.1)

@@ -6,7 +6,7 @@ import os
 import pytest
 
 import bruteforce as bf
-import golike
+import feedrules
 from conftest import data_dir
 from idweave import jobs
 from idweave.functions import vocab
@@ -28,13 +28,13 @@ def root(request):
 
 def _history(spark, root):
     rows = set()
-    for p, q, o in golike.grid_elements(bf.rows(spark, root, "account_grid")):
+    for p, q, o in feedrules.grid_elements(bf.rows(spark, root, "account_grid")):
         ref = bf.account_ref(o)
         if ref:
-            for name, value in golike.flatten_except(o, golike.ACCOUNT_SKIP, True).items():
+            for name, value in feedrules.flatten_except(o, feedrules.ACCOUNT_SKIP, True).items():
                 rows.add((ref, name, value, "grid", p, q, None))
     for r in bf.live_records(spark, root, vocab.ACCOUNT_RECORD_PREFIX):
-        for name, value in golike.record_attrs(r).items():
+        for name, value in feedrules.record_attrs(r).items():
             rows.add((r["id"], name, value, "record", None, None, r["seq"]))
     return rows
 
@@ -58,17 +58,17 @@ def test_history_replays_to_merged_attributes(spark, root):
 
 def _rollup(spark, root):
     links = set()
-    for _, _, o in golike.grid_elements(bf.rows(spark, root, "owner_account_grid")):
-        person, account = golike.cell(o, "Identity Id"), golike.cell(o, "Account Id")
+    for _, _, o in feedrules.grid_elements(bf.rows(spark, root, "owner_account_grid")):
+        person, account = feedrules.cell(o, "Identity Id"), feedrules.cell(o, "Account Id")
         if person and account:
             links.add((person, account))
     accounts = {}
-    for ref, (_, _, o) in bf.latest(golike.grid_elements(bf.rows(spark, root, "account_grid")),
+    for ref, (_, _, o) in bf.latest(feedrules.grid_elements(bf.rows(spark, root, "account_grid")),
                                     bf.account_ref).items():
-        accounts[ref] = (golike.enabled(golike.cell(o, "Status")), golike.cell(o, "Data Source Id"),
-                         sum(w for _, _, w in golike.risks(o)))
-    persons = set(bf.latest(golike.grid_elements(bf.rows(spark, root, "owner_grid")),
-                            lambda o: golike.first(o, *vocab.PERSON_REF_KEYS)))
+        accounts[ref] = (feedrules.enabled(feedrules.cell(o, "Status")), feedrules.cell(o, "Data Source Id"),
+                         sum(w for _, _, w in feedrules.risks(o)))
+    persons = set(bf.latest(feedrules.grid_elements(bf.rows(spark, root, "owner_grid")),
+                            lambda o: feedrules.first(o, *vocab.PERSON_REF_KEYS)))
     out = {}
     for person in persons | {p for p, _ in links}:
         mine = [accounts.get(a) for p, a in links if p == person]

@@ -5,7 +5,7 @@ import os
 import pytest
 
 import bruteforce as bf
-import golike
+import feedrules
 from conftest import data_dir
 from idweave import jobs
 from idweave.functions import vocab
@@ -40,9 +40,9 @@ def test_applications_and_name_index(spark, root):
 def test_application_groups(spark, root):
     idx = bf.name_index(spark, root)
     want = set()
-    for _, _, o in golike.grid_elements(bf.rows(spark, root, "group_grid")):
-        ref = golike.first(o, *vocab.GROUP_REF_KEYS)
-        name = golike.cell(o, "Data Source Name")
+    for _, _, o in feedrules.grid_elements(bf.rows(spark, root, "group_grid")):
+        ref = feedrules.first(o, *vocab.GROUP_REF_KEYS)
+        name = feedrules.cell(o, "Data Source Name")
         if ref and name in idx:
             want.add((idx[name][0], ref))
     got = {(r.application_ref, r.group_ref) for r in jobs.application_groups(spark, root).collect()}
@@ -72,7 +72,7 @@ def _ext(rows, with_signals):
 
 def test_account_extensions(spark, root):
     got = _ext(jobs.account_extensions(spark, root).collect(), True)
-    want = bf.extensions(spark, root, "account_grid", vocab.ACCOUNT_REF_KEYS, golike.ACCOUNT_SKIP,
+    want = bf.extensions(spark, root, "account_grid", vocab.ACCOUNT_REF_KEYS, feedrules.ACCOUNT_SKIP,
                          vocab.ACCOUNT_RECORD_PREFIX, signals=True)
     want = {k: (a, c, [(ref, w) for _, ref, w in r] if r else None) for k, (a, c, r) in want.items()}
     assert got == want
@@ -103,9 +103,9 @@ def test_classifications_and_risk(spark, root):
     for r in jobs.account_classifications(spark, root).collect():
         got.setdefault((r.page_num, r.pos), []).append((r.item, r.classification_ref, r.name))
     want = {}
-    for p, q, o in golike.grid_elements(bf.rows(spark, root, "account_grid")):
+    for p, q, o in feedrules.grid_elements(bf.rows(spark, root, "account_grid")):
         if bf.account_ref(o):
-            c = golike.classifications(o)
+            c = feedrules.classifications(o)
             if c:
                 want[(p, q)] = [(i, ref, name) for i, (ref, name) in enumerate(c)]
     assert {k: sorted(v) for k, v in got.items()} == want
@@ -113,7 +113,7 @@ def test_classifications_and_risk(spark, root):
     for r in jobs.account_risk_factors(spark, root).collect():
         got.setdefault((r.page_num, r.pos), []).append((r.item, r.risk_ref, r.weight))
     want = {}
-    for p, q, o in golike.grid_elements(bf.rows(spark, root, "account_grid")):
-        if bf.account_ref(o) and golike.risks(o):
-            want[(p, q)] = golike.risks(o)
+    for p, q, o in feedrules.grid_elements(bf.rows(spark, root, "account_grid")):
+        if bf.account_ref(o) and feedrules.risks(o):
+            want[(p, q)] = feedrules.risks(o)
     assert {k: sorted(v) for k, v in got.items()} == want

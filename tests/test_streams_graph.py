@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import bruteforce as bf
-import golike
+import feedrules
 from conftest import data_dir
 from idweave import jobs
 from idweave.operators import components
@@ -125,7 +125,7 @@ def test_late_arrivals(spark, sf, width):
 def test_identity_components_small(spark):
     root = data_dir("0.001")
     got = {r.account_ref: (r.component, r.size) for r in jobs.account_identity_components(spark, root).collect()}
-    elements = golike.grid_elements(bf.rows(spark, root, "account_grid"))
+    elements = feedrules.grid_elements(bf.rows(spark, root, "account_grid"))
     accounts = sorted({bf.account_ref(o) for _, _, o in elements if bf.account_ref(o)})
     parent = {a: a for a in accounts}
 
@@ -139,11 +139,11 @@ def test_identity_components_small(spark):
         parent[max(a, b)] = min(a, b)
     keys = {}
     for _, _, o in elements:
-        ref, email = bf.account_ref(o), golike.utrim(golike.cell(o, "Email")).lower()
+        ref, email = bf.account_ref(o), feedrules.utrim(feedrules.cell(o, "Email")).lower()
         if ref and email:
             keys.setdefault("e:" + email, []).append(ref)
-    for _, _, o in golike.grid_elements(bf.rows(spark, root, "owner_account_grid")):
-        owner, acc = golike.cell(o, "Identity Id"), golike.cell(o, "Account Id")
+    for _, _, o in feedrules.grid_elements(bf.rows(spark, root, "owner_account_grid")):
+        owner, acc = feedrules.cell(o, "Identity Id"), feedrules.cell(o, "Account Id")
         if owner and acc in parent:
             keys.setdefault("o:" + owner, []).append(acc)
     for members in keys.values():
