@@ -2,9 +2,10 @@
 
 Every function applies the session settings the jobs need, reads the landed
 tables below ``root`` with their declared schemas and returns the job's
-result as a DataFrame (nothing is collected to the driver).  Jobs that write
-catalog tables or keep stream progress put them below the shared folder named
-by ``spark.checkpoint.dir`` unless a folder is passed in.
+result as a DataFrame (nothing is collected to the driver).  Jobs whose result
+is a catalog table write it and return it as stored.  They put it, as streams
+their progress, below the shared folder named by ``spark.checkpoint.dir``
+unless a folder is passed in.
 """
 
 from __future__ import annotations
@@ -27,27 +28,39 @@ def _catalog_folder(spark: SparkSession, catalog_path: str | None, job: str) ->
     return catalog_path or streams.run_folder(spark, job)
 
 
+def _table(spark: SparkSession, root: str, table: str, catalog_path: str | None) -> DataFrame:
+    """Write one catalog table and return it as stored."""
+    return catalog.write_table(feeds(spark, root), table, _catalog_folder(spark, catalog_path, "catalog"))
+
+
+def _pipeline(spark: SparkSession, root: str, pipeline: str, table: str, catalog_path: str | None) -> DataFrame:
+    """Run a pipeline with all its tables and return the main one as stored."""
+    folder = _catalog_folder(spark, catalog_path, "catalog")
+    run_pipeline(spark, root, pipeline, folder)
+    return catalog.read_owned(spark, f"{folder}/{table}")
+
+
 # Pipelines and their tables.
-def applications_job(spark, root): return applications.applications(feeds(spark, root))
-def accounts_job(spark, root): return accounts.accounts(feeds(spark, root))
-def groups_job(spark, root): return entities.groups(feeds(spark, root))
-def roles_job(spark, root): return entities.roles(feeds(spark, root))
-def owners_job(spark, root): return entities.persons(feeds(spark, root))
+def applications_job(spark, root, catalog_path=None): return _pipeline(spark, root, "applications", "applications", catalog_path)
+def accounts_job(spark, root, catalog_path=None): return _pipeline(spark, root, "accounts", "accounts", catalog_path)
+def groups_job(spark, root, catalog_path=None): return _pipeline(spark, root, "groups", "groups", catalog_path)
+def roles_job(spark, root, catalog_path=None): return _pipeline(spark, root, "roles", "roles", catalog_path)
+def owners_job(spark, root, catalog_path=None): return _pipeline(spark, root, "owners", "persons", catalog_path)
 def account_emissions(spark, root): return accounts.account_emissions(feeds(spark, root))
-def application_accounts(spark, root): return accounts.application_accounts(feeds(spark, root))
+def application_accounts(spark, root, catalog_path=None): return _table(spark, root, "application_accounts", catalog_path)
 def datasource_name_index(spark, root): return applications.datasource_name_index(feeds(spark, root))
-def application_groups(spark, root): return applications.application_groups(feeds(spark, root))
-def application_roles(spark, root): return applications.application_roles(feeds(spark, root))
-def account_roles(spark, root): return edges.account_roles(feeds(spark, root))
-def group_members(spark, root): return edges.group_members(feeds(spark, root))
+def application_groups(spark, root, catalog_path=None): return _table(spark, root, "application_groups", catalog_path)
+def application_roles(spark, root, catalog_path=None): return _table(spark, root, "application_roles", catalog_path)
+def account_roles(spark, root, catalog_path=None): return _table(spark, root, "account_roles", catalog_path)
+def group_members(spark, root, catalog_path=None): return _table(spark, root, "group_members", catalog_path)
 def group_members_from_grid(spark, root): return edges.group_members_from_grid(feeds(spark, root))
 def owner_account_links(spark, root): return entities.owner_account_links(feeds(spark, root))
 
 
 # Extensions and attributes.
-def account_extensions(spark, root): return attributes.account_extensions(feeds(spark, root))
-def group_extensions(spark, root): return attributes.group_extensions(feeds(spark, root))
-def people_extensions(spark, root): return attributes.people_extensions(feeds(spark, root))
+def account_extensions(spark, root, catalog_path=None): return _table(spark, root, "account_extensions", catalog_path)
+def group_extensions(spark, root, catalog_path=None): return _table(spark, root, "group_extensions", catalog_path)
+def people_extensions(spark, root, catalog_path=None): return _table(spark, root, "people_extensions", catalog_path)
 def grid_account_attributes(spark, root): return attributes.grid_account_attributes(feeds(spark, root))
 def datastore_record_attributes(spark, root): return attributes.datastore_record_attributes(feeds(spark, root))
 def account_attributes_long(spark, root): return attributes.account_attributes_long(feeds(spark, root))
@@ -55,17 +68,25 @@ def account_extension_history(spark, root): return attributes.account_extension_
 def group_attributes_long(spark, root): return attributes.group_attributes_long(feeds(spark, root))
 def person_attributes_long(spark, root): return attributes.person_attributes_long(feeds(spark, root))
 def attribute_definitions(spark, root): return attributes.attribute_definitions(feeds(spark, root))
-def attribute_dictionary_merge(spark, root): return attributes.attribute_dictionary_merge(feeds(spark, root))
 def extension_order(spark, root): return attributes.extension_order(feeds(spark, root))
 def top_attribute_values(spark, root): return attributes.top_attribute_values(feeds(spark, root))
 def attribute_fill_rates(spark, root): return attributes.attribute_fill_rates(feeds(spark, root))
 
 
+def attribute_dictionary_merge(spark: SparkSession, root: str, dictionary_path: str | None = None):
+    """Append new names to the dictionary at ``dictionary_path``; by default to a copy of the landed one."""
+    f = feeds(spark, root)
+    if dictionary_path is None:
+        dictionary_path = streams.run_folder(spark, "dictionary")
+        f.attribute_dictionary.write.parquet(dictionary_path)
+    return attributes.attribute_dictionary_merge(f, dictionary_path)
+
+
 # Classifications and risk.
 def account_classifications(spark, root): return classifications.account_classifications(feeds(spark, root))
 def account_risk_factors(spark, root): return classifications.account_risk_factors(feeds(spark, root))
-def classification_catalog(spark, root): return classifications.classification_catalog(feeds(spark, root))
-def risk_factor_catalog(spark, root): return classifications.risk_factor_catalog(feeds(spark, root))
+def classification_catalog(spark, root, catalog_path=None): return _table(spark, root, "classifications", catalog_path)
+def risk_factor_catalog(spark, root, catalog_path=None): return _table(spark, root, "risk_factors", catalog_path)
 
 
 # Account reports.
@@ -107,8 +128,15 @@ def unresolved_group_datasources(spark, root): return applications.unresolved_gr
 
 
 # Landing and feed health.
-def grid_landing(spark, root): return landing.landed_elements(feeds(spark, root))
-def datastore_landing(spark, root): return records.landed_records(feeds(spark, root))
+def grid_landing(spark: SparkSession, root: str, target: str | None = None):
+    target = target or streams.run_folder(spark, "landing")
+    return landing.write_landed_elements(feeds(spark, root), f"{target}/elements", f"{target}/quarantine")
+
+
+def datastore_landing(spark: SparkSession, root: str, target: str | None = None):
+    return records.write_landed_records(feeds(spark, root), target or streams.run_folder(spark, "landing"))
+
+
 def feed_completeness(spark, root): return landing.feed_completeness(feeds(spark, root))
 def grid_read_stop(spark, root): return landing.grid_read_stop(feeds(spark, root))
 def duplicate_landings(spark, root): return landing.duplicate_landings(feeds(spark, root))
@@ -149,11 +177,18 @@ def streamed_group_membership(spark, root): return streams.streamed_group_member
 # Catalog writes.
 def run_pipeline(spark: SparkSession, root: str, pipeline: str, catalog_path: str):
     """Run one pipeline (``applications``, ``accounts``, ``groups``, ``roles``, ``owners``) and replace its tables."""
-    return catalog.run_pipeline(feeds(spark, root), pipeline, catalog_path)
+    f = feeds(spark, root)
+    catalog.quarantine(f, catalog.PIPELINE_FEEDS[pipeline], catalog_path)
+    return catalog.run_pipeline(f, pipeline, catalog_path)
 
 
-def full_catalog_refresh(spark: SparkSession, root: str, catalog_path: str | None = None):
-    return catalog.full_catalog_refresh(feeds(spark, root), _catalog_folder(spark, catalog_path, "catalog"))
+def full_catalog_refresh(spark: SparkSession, root: str, catalog_path: str | None = None,
+                         dictionary_path: str | None = None):
+    """Run all pipelines; new attribute names are appended to the dictionary where its folder is given."""
+    f = feeds(spark, root)
+    if dictionary_path is not None:
+        attributes.append_to_dictionary(f, dictionary_path)
+    return catalog.full_catalog_refresh(f, _catalog_folder(spark, catalog_path, "catalog"))
 
 
 def catalog_contract_check(spark: SparkSession, root: str, catalog_path: str | None = None):

@@ -256,15 +256,6 @@ def attribute_definitions(feeds: Feeds) -> DataFrame:
         F.array_sort(F.collect_set("writer")).alias("writers"))
 
 
-def attribute_dictionary_merge(feeds: Feeds) -> DataFrame:
-    """The shared dictionary unchanged plus one new row per attribute name it lacks."""
-    existing = feeds.attribute_dictionary.select("attribute_ref", "name", F.lit(False).alias("is_new"))
-    seen = attribute_names(feeds).select(F.col("name").alias("attribute_ref")).distinct()
-    new = seen.join(existing.select("attribute_ref"), "attribute_ref", "left_anti").select(
-        "attribute_ref", F.col("attribute_ref").alias("name"), F.lit(True).alias("is_new"))
-    return existing.unionByName(new)
-
-
 def append_to_dictionary(feeds: Feeds, path: str, writer: str = "idweave") -> DataFrame:
     """Append the names the dictionary at ``path`` lacks; existing entries are never rewritten.
 
@@ -289,6 +280,13 @@ def append_to_dictionary(feeds: Feeds, path: str, writer: str = "idweave") -> Da
         (F.col("first_seen_at") == F.lit(stamp)) & (F.col("first_written_by") == writer))
 
 
+def attribute_dictionary_merge(feeds: Feeds, path: str) -> DataFrame:
+    """Append new attribute names to the dictionary at ``path`` and return all of it, new entries marked."""
+    new = append_to_dictionary(feeds, path).select("attribute_ref", F.lit(True).alias("is_new"))
+    return (feeds.spark.read.schema(DICTIONARY_SCHEMA).parquet(path).join(new, "attribute_ref", "left")
+            .select("attribute_ref", "name", F.coalesce("is_new", F.lit(False)).alias("is_new")))
+
+
 def latest_account_attributes(feeds: Feeds) -> DataFrame:
     """Grid attributes of each account's last-arriving element: ``(account_ref, application_ref, name, value)``."""
     elements = grid_elements(feeds, ACCOUNT, extra={"application_ref": grid.cell("Data Source Id")})

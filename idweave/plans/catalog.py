@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from idweave.functions import vocab
-from idweave.plans import accounts, applications, attributes, edges, entities
+from idweave.plans import accounts, applications, attributes, classifications, edges, entities
 from idweave.session import checkpoint_root
 from idweave.sources import grid
 from idweave.sources.tables import Feeds
@@ -49,6 +49,24 @@ PIPELINES = {
     },
 }
 
+# Tables of definitions found in the account feed; no pipeline owns them.
+DEFINITIONS = {
+    "classifications": classifications.classification_catalog,
+    "risk_factors": classifications.risk_factor_catalog,
+}
+
+# Every catalog table and its builder.
+TABLES = {table: build for tables in (*PIPELINES.values(), DEFINITIONS) for table, build in tables.items()}
+
+# The grid feed whose elements each pipeline maps.
+PIPELINE_FEEDS = {"applications": "account_grid", "accounts": "account_grid", "groups": "group_grid",
+                  "roles": "role_grid", "owners": "owner_grid"}
+
+DEFINITION_COLUMNS = {
+    "classifications": ["classification_ref", "name", "accounts"],
+    "risk_factors": ["risk_ref", "category", "weight", "accounts"],
+}
+
 # Declared columns of every owned table.
 DECLARED_COLUMNS = {
     "applications": ["application_ref", "name", "description", "first_page", "first_pos"],
@@ -121,6 +139,18 @@ def table_rows(spark: SparkSession, catalog: str, tables: list[str]) -> DataFram
     return out
 
 
+def write_table(feeds: Feeds, table: str, catalog: str) -> DataFrame:
+    """Build one catalog table, replace it and return it as stored."""
+    replace_owned(TABLES[table](feeds), f"{catalog}/{table}")
+    return read_owned(feeds.spark, f"{catalog}/{table}")
+
+
+def quarantine(feeds: Feeds, name: str, catalog: str) -> None:
+    """Keep the elements of a grid feed that are no JSON objects in ``_quarantine``; no pipeline maps them."""
+    odd = grid.parsed(feeds.table(name)).where("NOT is_object").dropDuplicates(["page_num", "pos"])
+    replace_owned(odd.select("page_num", "pos", "landed_at", "row_json"), f"{catalog}/_quarantine/{name}")
+
+
 def run_pipeline(feeds: Feeds, pipeline: str, catalog: str) -> DataFrame:
     """Run one pipeline and replace each table it owns; returns (pipeline, table_name, rows)."""
     for table, build in PIPELINES[pipeline].items():
@@ -129,23 +159,21 @@ def run_pipeline(feeds: Feeds, pipeline: str, catalog: str) -> DataFrame:
         F.lit(pipeline).alias("pipeline"), "table_name", "rows")
 
 
-# Grid feeds the pipelines read; a refresh parses each of them once.
-PIPELINE_GRIDS = ("account_grid", "group_grid", "owner_grid", "role_grid")
-
-
 def full_catalog_refresh(feeds: Feeds, catalog: str) -> DataFrame:
     """Run all five pipelines once and replace every owned table; returns rows written per table.
 
     The account feed alone is read by six of the owned tables.  Each grid
     feed is therefore parsed once and written in parsed form below the
     catalog's own ``_refresh`` folder; the pipelines read those copies, and
-    the run removes them when every table has been replaced.
+    the run removes them when every table has been replaced.  Elements that
+    are no JSON objects are quarantined.
     """
     spark = feeds.spark
     scratch = f"{catalog.rstrip('/')}/_refresh/{uuid.uuid4().hex}"
     landed = {}
     try:
-        for name in PIPELINE_GRIDS:
+        for name in sorted(set(PIPELINE_FEEDS.values())):
+            quarantine(feeds, name, catalog)
             path = f"{scratch}/{name}"
             grid.parsed_landing(feeds.table(name)).write.parquet(path)
             landed[name] = spark.read.parquet(path)
@@ -182,11 +210,12 @@ def catalog_contract_check(feeds: Feeds, catalog: str) -> DataFrame:
     """
     spark = feeds.spark
     owner = {table: pipeline for pipeline, tables in PIPELINES.items() for table in tables}
+    owner |= {table: "definitions" for table in table_folders(spark, catalog) if table in DEFINITIONS}
     rows = []
     for table in [*owner, *(t for t in table_folders(spark, catalog) if t not in owner)]:
         df = read_owned(spark, f"{catalog}/{table}")
         written = df.columns if df is not None else []
-        declared = DECLARED_COLUMNS.get(table, [])
+        declared = (DECLARED_COLUMNS | DEFINITION_COLUMNS).get(table, [])
         rows.append((owner.get(table), table, declared, written, table in owner and written == declared))
     checked = spark.createDataFrame(
         rows, "pipeline string, table_name string, declared_columns array<string>, "

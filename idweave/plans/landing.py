@@ -25,14 +25,15 @@ def landed_elements(feeds: Feeds) -> DataFrame:
 
 
 def write_landed_elements(feeds: Feeds, elements_path: str, quarantine_path: str) -> DataFrame:
-    """Write object elements partitioned by feed and the rest to a quarantine table.
+    """Write object elements partitioned by feed and the rest to a quarantine table; returns both as stored.
 
     Both paths must not exist yet: a landing never replaces earlier data.
     """
     df = landed_elements(feeds)
     df.where("is_object").write.mode("errorifexists").partitionBy("feed").parquet(elements_path)
     df.where("NOT is_object").write.mode("errorifexists").parquet(quarantine_path)
-    return df
+    read = feeds.spark.read.schema(df.schema)
+    return read.parquet(elements_path).unionByName(read.parquet(quarantine_path)).select(*df.columns)
 
 
 def page_stats(feeds: Feeds) -> DataFrame:

@@ -21,10 +21,12 @@ def landed_records(feeds: Feeds) -> DataFrame:
 
 
 def write_landed_records(feeds: Feeds, path: str) -> DataFrame:
-    """Land the records below ``path``, partitioned by type root; ``path`` must not exist yet."""
+    """Land the records below ``path``, partitioned by type root, and return them as stored; ``path`` must not exist yet."""
     df = landed_records(feeds)
     df.write.mode("errorifexists").partitionBy("type_root").parquet(path)
-    return df
+    # An empty partition value is stored as null.
+    stored = feeds.spark.read.schema(df.schema).parquet(path)
+    return stored.withColumn("type_root", F.coalesce("type_root", F.lit(""))).select(*df.columns)
 
 
 def tombstone_summary(feeds: Feeds) -> DataFrame:

@@ -76,3 +76,27 @@ def test_ingest_resumes_where_it_stopped(spark, tmp_path):
 def test_lookup_needs_both_ids_or_none(spark, small_root):
     with pytest.raises(ValueError):
         jobs.datastore_entity_lookup(spark, small_root, datasource_id="ds2")
+
+
+def test_jobs_leave_their_tables_behind(spark, small_root, tmp_path):
+    folder = str(tmp_path)
+    for job, tables in (("accounts_job", ["accounts", "application_accounts", "account_extensions"]), ("roles_job", ["roles", "account_roles", "application_roles"]),
+                        ("classification_catalog", ["classifications"]), ("risk_factor_catalog", ["risk_factors"])):
+        shown = getattr(jobs, job)(spark, small_root, folder)
+        stored = {table: catalog.read_owned(spark, f"{folder}/{table}") for table in tables}
+        declared = catalog.DECLARED_COLUMNS | catalog.DEFINITION_COLUMNS
+        assert all(df.columns == declared[table] and df.count() > 0 for table, df in stored.items())
+        assert sorted(map(repr, shown.collect())) == sorted(map(repr, stored[tables[0]].collect()))
+    odd = catalog.read_owned(spark, f"{folder}/_quarantine/account_grid").collect()
+    landed = jobs.grid_landing(spark, small_root, f"{folder}/landing").where("NOT is_object")
+    assert {r.row_json for r in odd} == {r.row_json for r in landed.where("feed = 'account'").collect()} and odd
+    assert spark.read.parquet(f"{folder}/landing/quarantine").count() == landed.count()
+
+
+def test_dictionary_grows_once(spark, small_root, tmp_path):
+    path = f"{tmp_path}/dictionary"
+    first = jobs.attribute_dictionary_merge(spark, small_root, path)
+    names = first.count()
+    assert names > 0 and first.where("NOT is_new").count() == 0
+    assert jobs.attribute_dictionary_merge(spark, small_root, path).where("is_new").count() == 0
+    assert spark.read.parquet(path).count() == names
