@@ -41,7 +41,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every text in the mix, with count and digests of ids and decoded text."""
     vocabulary = tokens.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    return tokens.encode_texts(tokens.token_digests(docs.select("doc_id", "source", "text"), vocabulary), vocabulary).drop("text")
+    return tokens.token_digests(docs.select("doc_id", "source", "text"), vocabulary, with_ids=True).drop("text")
 
 
 STAGES = [

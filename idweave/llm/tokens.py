@@ -184,22 +184,25 @@ def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFr
     return add_text_columns(docs, "token_ids array<int>", start, text)
 
 
-def token_digests(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
+def token_digests(docs: DataFrame, vocabulary: str, text: str = "text", with_ids: bool = False) -> DataFrame:
     """``docs`` plus the token count and digests of the ids and of the text decoded from them.
 
     The ids are hashed as little-endian unsigned 32-bit numbers, the text as
-    UTF-8.  A null text counts as empty.
+    UTF-8.  A null text counts as empty.  ``with_ids`` adds ``token_ids`` from
+    the same pass.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def start() -> GroupWork:
         own = encoder(shared.value)
 
-        def work(texts: list[bytes | None]) -> tuple[list, list, list]:
+        def work(texts: list[bytes | None]) -> list[list]:
             ids = [own.encode((text or b"").decode()) for text in texts]
-            return ([len(i) // 4 for i in ids], [hashlib.sha256(i).hexdigest() for i in ids],
-                    [hashlib.sha256(own.decode(i).encode()).hexdigest() for i in ids])
+            columns = [[len(i) // 4 for i in ids], [hashlib.sha256(i).hexdigest() for i in ids],
+                       [hashlib.sha256(own.decode(i).encode()).hexdigest() for i in ids]]
+            return [*columns, [memoryview(i).cast("I").tolist() for i in ids]] if with_ids else columns
 
         return work
 
-    return add_text_columns(docs, "n_tokens long, ids_sha256 string, decoded_sha256 string", start, text)
+    ddl = "n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return add_text_columns(docs, ddl + ", token_ids array<int>" * with_ids, start, text)
