@@ -1,10 +1,10 @@
-"""Line deduplication by winnowing.
+"""Line deduplication by fingerprints of line runs.
 
-Texts are cut into lines, and long lines at sentence ends.  Each run of lines
-that reaches a certain number of words has a hash; of every few neighbouring
-runs the smallest hash is kept as a fingerprint, so two texts that share a
-longer run share a fingerprint.  Where a fingerprint occurs again, the match is
-extended line by line both ways, and the later occurrence is deleted.
+Texts are cut into lines, and long lines at sentence ends.  From each line on,
+the shortest run of lines that reaches a certain number of words has a hash as
+its fingerprint, so a repeated line that is long enough is found whatever
+stands around it.  Where a fingerprint occurs again, the match is extended line
+by line both ways, and the later occurrence is deleted.
 """
 
 from __future__ import annotations
@@ -15,14 +15,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, functions as F
 
 from idweave.llm.texts import column, free_name, grouped
 from idweave.session import checkpoint_root
 
 RUN_WORDS = 16  # words that a run of lines needs to be compared
-WINDOW = 2  # neighbouring runs of which one is kept
 _CUTS = re.compile(rb"(?<=\n)|(?<=[.!?] )")
 _STEP = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 
@@ -70,14 +68,6 @@ def run_fingerprints(texts: list[bytes | None]) -> tuple[np.ndarray, ...]:
         return (none,) * 6
     run = (sums[end] - sums[start]) * inverse[start]
     run ^= run >> np.uint64(32)
-    own = doc[start]
-    # Keep the smallest run of every window within a text, and all runs of a text too short for a window.
-    few = np.searchsorted(own, own, side="right") - np.searchsorted(own, own) < WINDOW
-    kept = np.flatnonzero(few)
-    if len(run) >= WINDOW:
-        smallest = np.arange(len(run) - WINDOW + 1) + sliding_window_view(run, WINDOW).argmin(axis=1)
-        kept = np.union1d(kept, smallest[own[:len(smallest)] == own[WINDOW - 1:]])
-    start, end, run = start[kept], end[kept], run[kept]
     short = ((h & np.uint64(0x7FFFFFFF)) | np.uint64(1)).astype(np.int64)
 
     def near(at: np.ndarray) -> np.ndarray:

@@ -94,6 +94,14 @@ def test_repeated_passages_go_and_the_rest_stays(docs_of):
         assert kept[i] == "\n".join(own[i][:3]) + "\n" + "\n".join(own[i][3:])
 
 
+def test_single_repeated_sentence_goes_whatever_stands_around_it(docs_of):
+    shared = " ".join(f"s{k}" for k in range(60)) + "."
+    around = [[" ".join(f"d{i}x{side}y{k}" for k in range(20)) + "." for side in range(2)] for i in range(12)]
+    docs = docs_of([(f"{before}\n{shared}\n{after}", "en", "s") for before, after in around])
+    kept = [r.text for r in lines.drop_repeated_lines(docs).orderBy("doc_id").collect()]
+    assert kept == [f"{around[0][0]}\n{shared}\n{around[0][1]}", *(f"{before}\n{after}" for before, after in around[1:])]
+
+
 def test_run_hashes_tell_runs_apart():
     words = [" ".join(f"u{i * 20 + k}" for k in range(20)) for i in range(3000)]
     _, run, *_ = lines.run_fingerprints(["\n".join(words).encode()])
