@@ -1,33 +1,34 @@
-"""Line deduplication by fingerprints of line runs.
-
-Texts are cut into lines, and long lines at sentence ends.  From each line on,
-the shortest run of lines that reaches a certain number of words has a hash as
-its fingerprint, so a repeated line that is long enough is found whatever
-stands around it.  Where a fingerprint occurs again, the match is extended line
-by line both ways, and the later occurrence is deleted.
+"""Deduplication of repeated lines and passages, wherever they start and end.
+
+A passage of PASSAGE_WORDS words that also stands in an earlier place is
+deleted there, word by word, so a longer repetition goes exactly as far as both
+texts agree.  Hashing every such passage of a corpus would take more room than
+the corpus, so it is done in two steps.  Winnowing comes first: of the short
+word runs in each passage the one with the smallest hash is its probe, which
+neighbouring passages mostly share.  Equal passages have equal probes, so only
+passages whose probe occurs again are then compared in full.
 """
 
 from __future__ import annotations
 
-import re
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from idweave.llm.texts import column, free_name, grouped
 from idweave.session import checkpoint_root
 
-RUN_WORDS = 16  # words that a run of lines needs to be compared
-_CUTS = re.compile(rb"(?<=\n)|(?<=[.!?] )")
+PASSAGE_WORDS = 16  # words that a repetition needs to be deleted
+PROBE_WORDS = 8  # words of the runs that probes are chosen from
+WINDOW = PASSAGE_WORDS - PROBE_WORDS + 1  # such runs in a passage, at least
+_BLANK = np.isin(np.arange(256), list(b" \t\n\r\v\f"))
+_CODES = np.array([xxhash.xxh64_intdigest(bytes([b])) for b in range(256)], np.uint64)
 _STEP = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
-
-
-def cut_lines(text: bytes) -> list[bytes]:
-    """Lines and sentences of a text; joined, they give the text again."""
-    return _CUTS.split(text)
+_BORDER = np.uint64(0xD6E8FEB86659FD93)  # added where a word starts, so "a bc" and "ab c" differ
 
 
 def powers_of(base: int, most: int) -> np.ndarray:
@@ -37,120 +38,155 @@ def powers_of(base: int, most: int) -> np.ndarray:
     return np.cumprod(factors)
 
 
-def run_fingerprints(texts: list[bytes | None]) -> tuple[np.ndarray, ...]:
-    """Fingerprints of some texts: text number, hash, first and last line, short hashes of two lines before and two after.
+class Words:
+    """The words of some texts, numbered through, with the hash of any run of them."""
+
+    def __init__(self, texts: list[bytes | None]) -> None:
+        text = np.frombuffer(b"\n".join(t or b"" for t in texts), np.uint8)
+        filled = ~_BLANK[text]
+        edges = np.flatnonzero(np.diff(filled, prepend=False, append=False))
+        self.start, self.end = edges[::2], edges[1::2]
+        self.total = np.arange(len(self.start) + 1)
+        text_ends = np.cumsum([len(t or b"") + 1 for t in texts])
+        self.doc = np.searchsorted(text_ends, self.start, side="right")
+        self.doc_start = np.searchsorted(self.doc, np.arange(len(texts)))
+        self.doc_end = np.searchsorted(self.doc, self.doc, side="right")
+        # Polynomial sums give the hash of any run as a difference.
+        place = np.concatenate([[0], np.cumsum(self.end - self.start)])
+        codes = _CODES[text[filled]]
+        codes[place[:-1]] += _BORDER
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes * powers_of(_STEP, len(codes))[:-1])])
+        self.sums, self.inverse = sums[place], powers_of(pow(_STEP, -1, 1 << 64), len(codes))[place]
+
+    def runs(self, words: int) -> tuple[np.ndarray, np.ndarray]:
+        """First word and end of the shortest run from each word on that has so many words and stays in its text."""
+        end = np.searchsorted(self.total, self.total[:-1] + words)
+        first = np.flatnonzero(end <= self.doc_end)
+        return first, end[first]
+
+    def hashes(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        run = (self.sums[end] - self.sums[first]) * self.inverse[first]
+        run = (run ^ (run >> np.uint64(32))) * np.uint64(_STEP)
+        return run ^ (run >> np.uint64(29))
+
+    def probes(self, passages: np.ndarray) -> np.ndarray:
+        """The smallest hash among the first WINDOW short runs of each passage, given by its first word."""
+        first, end = self.runs(PROBE_WORDS)
+        short = np.full(len(self.start), np.iinfo(np.uint64).max)
+        short[first] = self.hashes(first, end)
+        smallest = short[passages]
+        for more in range(1, WINDOW):
+            np.minimum(smallest, short[passages + more], out=smallest)
+        return smallest
+
+
+def run_fingerprints(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Text number and hash of the probes of some texts, one for each place that a probe stands at."""
+    words = Words(texts)
+    first, _ = words.runs(PASSAGE_WORDS)
+    probe, doc, at = words.probes(first), words.doc[first], np.arange(len(first))
+    new = np.ones(len(first), bool)
+    new[1:] = (probe[1:] != probe[:-1]) | (doc[1:] != doc[:-1])
+    # One place serves at most WINDOW passages in a row; more of them mean that the run itself occurs again.
+    new |= (at - np.maximum.accumulate(np.where(new, at, 0))) % WINDOW == 0
+    return doc[new], probe[new].view(np.int64)
+
+
+def repeated_candidates(texts: list[bytes | None], probes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Text number, hash, first word and end of all passages with one of the probes; words count from 0 in each text."""
+    words = Words(texts)
+    first, end = words.runs(PASSAGE_WORDS)
+    found = np.isin(words.probes(first).view(np.int64), probes)
+    first, end = first[found], end[found]
+    doc = words.doc[first]
+    return (doc, words.hashes(first, end).view(np.int64),
+            (first - words.doc_start[doc]).astype(np.int32), (end - words.doc_start[doc]).astype(np.int32))
+
+
+def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Per document (``doc_id``, ``text_key``) the ``firsts``: first words of all passages that repeat an earlier one.
 
-    Lines are numbered within their text; those without words are counted but never compared.
+    Earlier means a smaller id (null last), then a smaller place in the text.
+    A passage that overlaps its own first occurrence is no repetition.
     """
-    hashes, words, place, doc = [], [], [], []
-    digest = xxhash.xxh64_intdigest
-    for number, text in enumerate(texts):
-        for at, line in enumerate(cut_lines(text or b"")):
-            if line := line.strip():
-                hashes.append(digest(line))
-                words.append(line.count(b" ") + 1)
-                place.append(at)
-                doc.append(number)
-    none = np.zeros(0, np.int64)
-    if not hashes:
-        return (none,) * 6
-    h, place, doc = np.array(hashes, np.uint64), np.array(place), np.array(doc)
-    total = np.concatenate([[0], np.cumsum(words)])
-    # Polynomial sums give the hash of any run as a difference.
-    powers, inverse = powers_of(_STEP, len(h)), powers_of(pow(_STEP, -1, 1 << 64), len(h))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(h * powers[:-1])])
-    start = np.arange(len(h))
-    end = np.searchsorted(total, total[:-1] + RUN_WORDS)
-    doc_end = np.searchsorted(doc, doc, side="right")
-    whole = end <= doc_end
-    start, end = start[whole], end[whole]
-    if not len(start):
-        return (none,) * 6
-    run = (sums[end] - sums[start]) * inverse[start]
-    run ^= run >> np.uint64(32)
-    short = ((h & np.uint64(0x7FFFFFFF)) | np.uint64(1)).astype(np.int64)
-
-    def near(at: np.ndarray) -> np.ndarray:
-        """Short hash of a line of the same text, 0 beyond its ends."""
-        inside = np.clip(at, 0, len(h) - 1)
-        return np.where((inside == at) & (doc[inside] == doc[start]), short[inside], 0)
-
-    return (doc[start], run.view(np.int64), place[start], place[end - 1],
-            near(start - 1) | near(start - 2) << 32, near(end) | near(end + 1) << 32)
-
-
-def fingerprints(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """Fingerprints of all texts with the place of their lines."""
+    spark = docs.sparkSession
+    folder = f"{checkpoint_root(spark)}/passages-{uuid.uuid4().hex}"
     rows = docs.select(column(doc_id).alias("doc_id"), F.xxhash64(column(text)).alias("text_key"), column(text).alias("text"))
+    keyed = rows.select(F.xxhash64("doc_id", "text_key").alias("doc"), "text")
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = 0
+            for group in grouped(batch.column(1).cast(pa.binary()).to_pylist()):
+                number, probe = run_fingerprints(group)
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(number + done)), pa.array(probe)], names=["doc", "probe"])
+                done += len(group)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
             for group in grouped(batch.column(2).cast(pa.binary()).to_pylist()):
-                number, *values = run_fingerprints(group)
+                probes = batch.column(3).slice(done, len(group)).flatten().to_numpy(zero_copy_only=False)
+                number, *values = repeated_candidates(group, probes)
                 taken = batch.select([0, 1]).take(pa.array(number + done))
                 yield pa.RecordBatch.from_arrays([*taken.columns, *map(pa.array, values)],
-                                                 names=["doc_id", "text_key", "run", "first", "last", "before", "after"])
+                                                 names=["doc_id", "text_key", "passage", "first", "end"])
                 done += len(group)
 
-    kind = docs.select(column(doc_id)).schema[0].dataType.simpleString()
-    return rows.mapInArrow(find, f"doc_id {kind}, text_key long, run long, first long, last long, before long, after long")
-
-
-def repeated_runs(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per document (``doc_id``, ``text_key``) the ``ranges`` of line numbers that repeat an earlier run.
-
-    Earlier means a smaller id (null last), then a smaller place in the text.
-    """
-    checkpoint_root(docs.sparkSession)
-    found = fingerprints(docs, doc_id, text)
-    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key", "first", "before", "after")
-    # Kept apart from the join, so that Spark can split the occurrences of a very frequent run.
-    origin = (found.groupBy("run").agg(F.min(place).alias("origin"), F.count(F.lit(1)).alias("n")).where("n > 1")
-              .select("run", "origin").checkpoint())
-    later = found.join(origin, "run").where(~(F.col("doc_id").eqNullSafe(F.col("origin.doc_id"))
-                                              & (F.col("text_key") == F.col("origin.text_key"))
-                                              & (F.col("first") == F.col("origin.first"))))
-
-    def common(name: str) -> Column:
-        """Lines next to the run, up to two, that are equal at both places."""
-        own, other = F.col(name), F.col(f"origin.{name}")
-        near = own.bitwiseAND(0x7FFFFFFF)
-        one = (near != 0) & (near == other.bitwiseAND(0x7FFFFFFF))
-        return F.when(one & (own == other) & (F.shiftright(own, 32) != 0), 2).when(one, 1).otherwise(0)
-
-    ranges = F.struct("first", "last", common("before").alias("more_before"), common("after").alias("more_after"))
-    return later.groupBy("doc_id", "text_key").agg(F.collect_set(ranges).alias("ranges"))
-
-
-def without_ranges(text: bytes, ranges: list[dict]) -> bytes:
-    """The text without the lines in the ranges; a range also takes the given numbers of lines with words next to it."""
-    lines = cut_lines(text)
-    filled = [at for at, line in enumerate(lines) if line.strip()]
-    place = {at: k for k, at in enumerate(filled)}
-    gone = set()
-    for r in ranges:
-        low, high = place[r["first"]] - r["more_before"], place[r["last"]] + r["more_after"]
-        gone.update(range(filled[low], filled[high] + 1))
-    return b"".join(line for at, line in enumerate(lines) if at not in gone)
+    probes = keyed.mapInArrow(find, "doc long, probe long")
+    # What occurs again is kept apart from the joins, so that Spark can split the occurrences of a very frequent one.
+    again = probes.groupBy("probe").count().where("count > 1").select("probe").checkpoint()
+    wanted = probes.join(again, "probe").groupBy("doc").agg(F.collect_set("probe").alias("probes"))
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    # Read twice below; as Parquet the passages of a text take little room.
+    (rows.join(wanted, F.xxhash64("doc_id", "text_key") == F.col("doc")).select("doc_id", "text_key", "text", "probes")
+     .mapInArrow(compare, f"doc_id {kind}, text_key long, passage long, first int, end int").write.parquet(folder))
+    found = spark.read.parquet(folder)
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key", "first", "end")
+    origin = (found.groupBy("passage").agg(F.min(place).alias("origin"), F.count(F.lit(1)).alias("n")).where("n > 1")
+              .select("passage", "origin").checkpoint())
+    later = found.join(origin, "passage").where(~(F.col("doc_id").eqNullSafe(F.col("origin.doc_id"))
+                                                  & (F.col("text_key") == F.col("origin.text_key"))
+                                                  & (F.col("first") < F.col("origin.end"))))
+    return later.groupBy("doc_id", "text_key").agg(F.collect_set("first").alias("firsts"))
+
+
+def without_passages(text: bytes, firsts: list[int]) -> bytes:
+    """The text without the passages that start at the given words; one gap stays, with a line break if either had one."""
+    words = Words([text])
+    first, end = words.runs(PASSAGE_WORDS)
+    taken = np.isin(first, firsts)
+    change = np.zeros(len(words.start) + 1, np.int64)
+    np.add.at(change, first[taken], 1)
+    np.add.at(change, end[taken], -1)
+    edges = np.flatnonzero(np.diff(np.cumsum(change) > 0, prepend=False))
+    start, stop = [*words.start.tolist(), len(text)], words.end.tolist()
+    kept, done = [], 0
+    for low, high in zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True):
+        if low == 0 and high == len(stop):
+            return b""
+        broken = low > 0 and b"\n" in text[stop[high - 1]:start[high]] and b"\n" not in text[stop[low - 1]:start[low]]
+        kept.append(text[done:stop[low - 1] if broken else start[low]])
+        done = stop[high - 1] if broken else start[high]
+    return b"".join([*kept, text[done:]])
 
 
 def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with every later repetition of a run of lines taken out of the texts.
+    """``docs`` with every later repetition of a line or passage taken out of the texts.
 
-    Runs of fewer than about 16 words stay, as do first occurrences.  A text
+    Repetitions of fewer than 16 words stay, as do first occurrences.  A text
     that repeats earlier ones throughout becomes empty; null texts stay null.
     Rows equal in id and text are one document: what one loses, all lose.
     """
-    names = free_name(docs.columns, "range_id"), free_name(docs.columns, "range_key"), free_name(docs.columns, "ranges")
-    runs = repeated_runs(docs, doc_id, text).toDF(*names)
+    names = free_name(docs.columns, "range_id"), free_name(docs.columns, "range_key"), free_name(docs.columns, "firsts")
+    passages = repeated_passages(docs, doc_id, text).toDF(*names)
 
     @F.arrow_udf(returnType="string")
-    def cleaned(texts: pa.Array, ranges: pa.Array) -> pa.Array:
-        kept = [t if r is None or t is None else without_ranges(t, r)
-                for t, r in zip(texts.cast(pa.binary()).to_pylist(), ranges.to_pylist(), strict=True)]
+    def cleaned(texts: pa.Array, firsts: pa.Array) -> pa.Array:
+        kept = [t if f is None or t is None else without_passages(t, f)
+                for t, f in zip(texts.cast(pa.binary()).to_pylist(), firsts.to_pylist(), strict=True)]
         return pa.array(kept, pa.binary()).cast(pa.string())
 
     same = column(doc_id).eqNullSafe(F.col(names[0])) & (F.xxhash64(column(text)) == F.col(names[1]))
-    return (docs.join(runs, same, "left").withColumn(text, cleaned(column(text), F.col(names[2])))
+    return (docs.join(passages, same, "left").withColumn(text, cleaned(column(text), F.col(names[2])))
             .select(*map(column, docs.columns)))

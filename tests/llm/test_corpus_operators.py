@@ -102,6 +102,29 @@ def test_single_repeated_sentence_goes_whatever_stands_around_it(docs_of):
     assert kept == [f"{around[0][0]}\n{shared}\n{around[0][1]}", *(f"{before}\n{after}" for before, after in around[1:])]
 
 
+def test_passages_go_exactly_as_far_as_texts_agree(docs_of):
+    """Against a comparison of all passages of 16 words, on texts that share pieces cut anywhere."""
+    draw = random.Random(9)
+    pool = [f"p{k}" for k in range(400)]
+    texts = [["na"] * 50, [f"q{k % 5}" for k in range(70)]]
+    for i in range(40):
+        words = []
+        for part in range(4):
+            low = draw.randint(0, 380)
+            words += pool[low:low + draw.randint(5, 60)] + [f"own{i}x{part}y{k}" for k in range(draw.randint(0, 9))]
+        texts.append(words)
+    first, expected = {}, []
+    for i, words in enumerate(texts):
+        gone = set()
+        for at in range(len(words) - 15):
+            text, place = first.setdefault(tuple(words[at:at + 16]), (i, at))
+            if text != i or at >= place + 16:
+                gone.update(range(at, at + 16))
+        expected.append([w for at, w in enumerate(words) if at not in gone])
+    docs = docs_of([("".join(w + draw.choice(" \n\t") for w in words), "en", "s") for words in texts])
+    assert [r.text.split() for r in lines.drop_repeated_lines(docs).orderBy("doc_id").collect()] == expected
+
+
 def test_run_hashes_tell_runs_apart():
     words = [" ".join(f"u{i * 20 + k}" for k in range(20)) for i in range(3000)]
     _, run, *_ = lines.run_fingerprints(["\n".join(words).encode()])
