@@ -6,7 +6,8 @@ texts agree.  Hashing every such passage of a corpus would take more room than
 the corpus, so it is done in two steps.  Winnowing comes first: of the short
 word runs in each passage the one with the smallest hash is its probe, which
 neighbouring passages mostly share.  Equal passages have equal probes, so only
-passages whose probe occurs again are then compared in full.
+passages whose probe occurs again are then compared in full.  Whole copies of an
+earlier text are known from the text's hash and take no part in either step.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from idweave.session import checkpoint_root
 
 PASSAGE_WORDS = 16  # words that a repetition needs to be deleted
 PROBE_WORDS = 8  # words of the runs that probes are chosen from
+WORD_BYTES = 6  # bytes that count as one word in text written without spaces
 WINDOW = PASSAGE_WORDS - PROBE_WORDS + 1  # such runs in a passage, at least
 _BLANK = np.isin(np.arange(256), list(b" \t\n\r\v\f"))
 _CODES = np.array([xxhash.xxh64_intdigest(bytes([b])) for b in range(256)], np.uint64)
@@ -38,15 +40,33 @@ def powers_of(base: int, most: int) -> np.ndarray:
     return np.cumprod(factors)
 
 
+def unspaced(size: np.ndarray, letters: np.ndarray) -> np.ndarray:
+    """Which stretches without white space are no single words, by their bytes and characters.
+
+    Scripts written without spaces have three bytes or more a character; in
+    others, words and addresses can be long, so only a stretch as long as a
+    whole passage counts.
+    """
+    return (size > PASSAGE_WORDS * WORD_BYTES) | ((size > 5 * WORD_BYTES) & (size > 2.5 * letters))
+
+
 class Words:
-    """The words of some texts, numbered through, with the hash of any run of them."""
+    """The words of some texts, numbered through, with the hash of any run of them.
+
+    In text written without spaces each character stands as a word of its own,
+    but counts by its bytes.
+    """
 
     def __init__(self, texts: list[bytes | None]) -> None:
         text = np.frombuffer(b"\n".join(t or b"" for t in texts), np.uint8)
         filled = ~_BLANK[text]
         edges = np.flatnonzero(np.diff(filled, prepend=False, append=False))
         self.start, self.end = edges[::2], edges[1::2]
-        self.total = np.arange(len(self.start) + 1)
+        weight = np.full(len(self.start), WORD_BYTES)
+        self.border = np.full(len(self.start), _BORDER)
+        if (self.end - self.start > 5 * WORD_BYTES).any():
+            weight = self._split_unspaced(text)
+        self.total = np.concatenate([[0], np.cumsum(weight)])
         text_ends = np.cumsum([len(t or b"") + 1 for t in texts])
         self.doc = np.searchsorted(text_ends, self.start, side="right")
         self.doc_start = np.searchsorted(self.doc, np.arange(len(texts)))
@@ -54,18 +74,34 @@ class Words:
         # Polynomial sums give the hash of any run as a difference.
         place = np.concatenate([[0], np.cumsum(self.end - self.start)])
         codes = _CODES[text[filled]]
-        codes[place[:-1]] += _BORDER
+        codes[place[:-1]] += self.border
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes * powers_of(_STEP, len(codes))[:-1])])
         self.sums, self.inverse = sums[place], powers_of(pow(_STEP, -1, 1 << 64), len(codes))[place]
 
+    def _split_unspaced(self, text: np.ndarray) -> np.ndarray:
+        """Split text written without spaces into characters; returns what each word counts, in bytes."""
+        start, end = self.start, self.end
+        letter = (text & 0xC0) != 0x80
+        letters = np.concatenate([[0], np.cumsum(letter)])
+        split = unspaced(end - start, letters[end] - letters[start])
+        change = np.zeros(len(text) + 1, np.int8)
+        change[start[split]], change[end[split]] = 1, -1
+        begins = letter & (np.cumsum(change[:-1], dtype=np.int8) > 0)
+        begins[start] = True
+        self.start = np.flatnonzero(begins)
+        stretch = np.searchsorted(start, self.start, side="right") - 1
+        self.end = np.minimum(np.append(self.start[1:], len(text)), end[stretch])
+        self.border = np.where(self.start == start[stretch], _BORDER, np.uint64(0))
+        return np.where(split[stretch], np.minimum(self.end - self.start, WORD_BYTES), WORD_BYTES)
+
     def runs(self, words: int) -> tuple[np.ndarray, np.ndarray]:
         """First word and end of the shortest run from each word on that has so many words and stays in its text."""
-        end = np.searchsorted(self.total, self.total[:-1] + words)
+        end = np.searchsorted(self.total, self.total[:-1] + words * WORD_BYTES)
         first = np.flatnonzero(end <= self.doc_end)
         return first, end[first]
 
     def hashes(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
-        run = (self.sums[end] - self.sums[first]) * self.inverse[first]
+        run = (self.sums[end] - self.sums[first]) * self.inverse[first] - self.border[first]
         run = (run ^ (run >> np.uint64(32))) * np.uint64(_STEP)
         return run ^ (run >> np.uint64(29))
 
@@ -103,11 +139,22 @@ def repeated_candidates(texts: list[bytes | None], probes: np.ndarray) -> tuple[
             (first - words.doc_start[doc]).astype(np.int32), (end - words.doc_start[doc]).astype(np.int32))
 
 
+def later_copies(ids: DataFrame) -> DataFrame:
+    """The documents (``doc_id``, ``text_key``) whose whole text also has a smaller id."""
+    own = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id")
+    # Kept apart from the join, so that Spark can split a very frequent text.
+    first = (ids.groupBy("text_key").agg(F.min(own).alias("origin"), F.count(F.lit(1)).alias("n")).where("n > 1")
+             .select("text_key", "origin").checkpoint())
+    return (ids.join(first, "text_key").where(~F.col("doc_id").eqNullSafe(F.col("origin.doc_id")))
+            .select("doc_id", "text_key").distinct().checkpoint())
+
+
 def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document (``doc_id``, ``text_key``) the ``firsts``: first words of all passages that repeat an earlier one.
 
     Earlier means a smaller id (null last), then a smaller place in the text.
-    A passage that overlaps its own first occurrence is no repetition.
+    A passage that overlaps its own first occurrence is no repetition.  Whole
+    copies of an earlier text have no ``firsts``, as all their passages repeat.
     """
     spark = docs.sparkSession
     folder = f"{checkpoint_root(spark)}/passages-{uuid.uuid4().hex}"
@@ -133,7 +180,9 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
                                                  names=["doc_id", "text_key", "passage", "first", "end"])
                 done += len(group)
 
-    probes = keyed.mapInArrow(find, "doc long, probe long")
+    copies = later_copies(rows.select("doc_id", "text_key"))
+    probes = (keyed.mapInArrow(find, "doc long, probe long")
+              .join(copies.select(F.xxhash64("doc_id", "text_key").alias("doc")), "doc", "left_anti"))
     # What occurs again is kept apart from the joins, so that Spark can split the occurrences of a very frequent one.
     again = probes.groupBy("probe").count().where("count > 1").select("probe").checkpoint()
     wanted = probes.join(again, "probe").groupBy("doc").agg(F.collect_set("probe").alias("probes"))
@@ -148,14 +197,18 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     later = found.join(origin, "passage").where(~(F.col("doc_id").eqNullSafe(F.col("origin.doc_id"))
                                                   & (F.col("text_key") == F.col("origin.text_key"))
                                                   & (F.col("first") < F.col("origin.end"))))
-    return later.groupBy("doc_id", "text_key").agg(F.collect_set("first").alias("firsts"))
+    return (later.groupBy("doc_id", "text_key").agg(F.collect_set("first").alias("firsts"))
+            .unionByName(copies.withColumn("firsts", F.array().cast("array<int>"))))
 
 
 def without_passages(text: bytes, firsts: list[int]) -> bytes:
-    """The text without the passages that start at the given words; one gap stays, with a line break if either had one."""
+    """The text without the passages that start at the given words, or without any if none are given.
+
+    One gap stays in place of each, with a line break if either gap beside it had one.
+    """
     words = Words([text])
     first, end = words.runs(PASSAGE_WORDS)
-    taken = np.isin(first, firsts)
+    taken = np.isin(first, firsts) if firsts else np.ones(len(first), bool)
     change = np.zeros(len(words.start) + 1, np.int64)
     np.add.at(change, first[taken], 1)
     np.add.at(change, end[taken], -1)
@@ -174,7 +227,8 @@ def without_passages(text: bytes, firsts: list[int]) -> bytes:
 def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with every later repetition of a line or passage taken out of the texts.
 
-    Repetitions of fewer than 16 words stay, as do first occurrences.  A text
+    Repetitions of fewer than 16 words stay, as do first occurrences; text
+    written without spaces counts a word for every 6 bytes.  A text
     that repeats earlier ones throughout becomes empty; null texts stay null.
     Rows equal in id and text are one document: what one loses, all lose.
     """

@@ -113,6 +113,7 @@ def test_passages_go_exactly_as_far_as_texts_agree(docs_of):
             low = draw.randint(0, 380)
             words += pool[low:low + draw.randint(5, 60)] + [f"own{i}x{part}y{k}" for k in range(draw.randint(0, 9))]
         texts.append(words)
+    texts += [texts[5], pool[:9], pool[:9], texts[5], texts[0]]
     first, expected = {}, []
     for i, words in enumerate(texts):
         gone = set()
@@ -121,10 +122,26 @@ def test_passages_go_exactly_as_far_as_texts_agree(docs_of):
             if text != i or at >= place + 16:
                 gone.update(range(at, at + 16))
         expected.append([w for at, w in enumerate(words) if at not in gone])
-    docs = docs_of([("".join(w + draw.choice(" \n\t") for w in words), "en", "s") for words in texts])
+    docs = docs_of([("".join(w + " \n\t"[len(w) % 3] for w in words), "en", "s") for words in texts])
     assert [r.text.split() for r in lines.drop_repeated_lines(docs).orderBy("doc_id").collect()] == expected
 
 
+def test_tables_and_text_without_spaces_are_measured_in_full(docs_of):
+    """The rows and characters are made up for the test."""
+    draw = random.Random(10)
+    table = "\n".join("\t".join(f"c{row}x{k}" for k in range(6)) for row in range(10))
+    signs = "".join(chr(draw.randint(0x4E00, 0x9FA5)) for _ in range(60))
+    own = ["".join(chr(draw.randint(0x4E00, 0x9FA5)) for _ in range(20)) for _ in range(4)]
+    packed = ",".join(f'"k{k}":{k * k}' for k in range(40))
+    address = "https://example.org/" + "a-long-path/" * 5
+    pairs = [(f"one\n{table}\ntwo", f"three\n{table}\nfour", "three\nfour"),
+             (own[0] + signs + own[1], own[2] + signs + own[3], own[2] + own[3]),
+             (f"first {packed} last", f"other {packed} end", "other end"),
+             (f"see {address} now", f"read {address} then", f"read {address} then")]
+    kept = [r.text for r in lines.drop_repeated_lines(docs_of([(t, "en", "s") for a, b, _ in pairs for t in (a, b)])).orderBy("doc_id").collect()]
+    assert kept == [t for first, _, rest in pairs for t in (first, rest)]
+
+
 def test_run_hashes_tell_runs_apart():
     words = [" ".join(f"u{i * 20 + k}" for k in range(20)) for i in range(3000)]
     _, run, *_ = lines.run_fingerprints(["\n".join(words).encode()])
