@@ -1,10 +1,11 @@
 """Byte-pair encoding and decoding by dynamic programming over prefixes.
 
-Every prefix of a word has exactly one last token in its encoding.  A suffix
-automaton over the vocabulary lists the tokens that end at each byte; the last
-token is the one whose own prefix has an encoding and whose pair with that
-encoding's last token would not merge differently.  Following the stored
-tokens back from the end gives the same ids as applying the merges in order.
+Every prefix of a word has exactly one last token in its encoding.  An
+Aho-Corasick automaton, a trie of the vocabulary's tokens with failure links,
+lists the tokens that end at each byte; the last token is the one whose own
+prefix has an encoding and whose pair with that encoding's last token would not
+merge differently.  Following the stored tokens back from the end gives the same
+ids as applying the merges in order.
 """
 
 from __future__ import annotations
