@@ -34,7 +34,7 @@ NOTICES = {
 # Words are runs of letters, digits and non-ASCII characters, in lower case.
 _WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32
                     for b in range(256))
-BLOCK_WORDS = 200  # a longer line is looked at in overlapping blocks of this size
+BLOCK_WORDS = 200  # a longer text is looked at in overlapping blocks of this size
 
 
 def words_of(text: bytes | None) -> list[bytes]:
@@ -85,12 +85,10 @@ class NoticeIndex:
                     yield label, common / len(words)
 
 
-def blocks(text: bytes) -> Iterator[set[bytes]]:
-    """The word sets of a text's lines, long lines in overlapping blocks."""
-    for line in text.split(b"\n"):
-        words = words_of(line)
-        for start in range(0, max(1, len(words) - BLOCK_WORDS // 2), BLOCK_WORDS // 2):
-            yield set(words[start:start + BLOCK_WORDS])
+def blocks(words: list[bytes]) -> Iterator[set[bytes]]:
+    """The word sets of a text's overlapping blocks; they cross line breaks, as wrapped notices do."""
+    for start in range(0, max(1, len(words) - BLOCK_WORDS // 2), BLOCK_WORDS // 2):
+        yield set(words[start:start + BLOCK_WORDS])
 
 
 def phrase_places(words: list[bytes], phrases: Mapping[tuple[bytes, ...], str]) -> list[tuple[int, str]]:
@@ -110,7 +108,7 @@ def license_work(index: NoticeIndex, phrases: Mapping[str, str]) -> GroupWork:
         held = set(words)
         places = phrase_places(words, split) if not held.isdisjoint(lasts) else []
         base = {label for _, label in places}
-        found = [] if held.isdisjoint(index.prefixes) else [m for block in blocks(text or b"") for m in index.match(block)]
+        found = [] if held.isdisjoint(index.prefixes) else [m for block in blocks(words) for m in index.match(block)]
         return (len(words), len(places), places[0][0] if places else None, places[-1][0] if places else None,
                 ",".join(sorted(base)), ",".join(sorted(base | {label for label, _ in found})),
                 1.0 if base else max((share for _, share in found), default=0.0))
