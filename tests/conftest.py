@@ -1,4 +1,3 @@
-import os
 import sys
 import tempfile
 from pathlib import Path
@@ -9,10 +8,6 @@ sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 sys.path.insert(0, str(Path(__file__).resolve().parent))
 
 
-def data_dir(sf: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], f"sf{sf}")
-
-
 @pytest.fixture(scope="session")
 def spark():
     from idweave.session import build_session
@@ -25,4 +20,5 @@ def spark():
 
 @pytest.fixture(scope="session")
 def small_root():
+    from paths import data_dir
     return data_dir("0.001")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 import bruteforce as bf
 import feedrules
-from conftest import data_dir
+from paths import data_dir
 from idweave import jobs
 from idweave.functions import vocab
 from idweave.plans import access, attributes, catalog, ownership

@@ -3,7 +3,7 @@
 import os
 import tempfile
 
-from conftest import data_dir
+from paths import data_dir
 from idweave.plans import catalog
 from idweave.sources.tables import Feeds
 

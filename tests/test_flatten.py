@@ -5,7 +5,7 @@ import json
 from pyspark.sql import functions as F
 
 import feedrules
-from conftest import data_dir
+from paths import data_dir
 from idweave.functions import vocab
 from idweave.operators import flatten
 from idweave.session import prepare

@@ -6,7 +6,7 @@ import pytest
 
 import bruteforce as bf
 import feedrules
-from conftest import data_dir
+from paths import data_dir
 from idweave import jobs
 from idweave.functions import vocab
 

@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from conftest import data_dir
+from paths import data_dir
 from idweave import jobs
 from idweave.plans import accounts, landing
 from idweave.sources.tables import Feeds
