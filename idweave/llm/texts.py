@@ -34,7 +34,7 @@ def add_text_columns(docs: DataFrame, ddl: str, start: Callable[[], GroupWork],
         work = start()
         for batch in batches:
             groups = [pa.StructArray.from_arrays(
-                [pa.array(values, field.type) for values, field in zip(work(group), types, strict=True)],
+                [arrow_values(values, field.type) for values, field in zip(work(group), types, strict=True)],
                 fields=list(types)) for group in grouped(batch.cast(pa.binary()).to_pylist())]
             yield pa.concat_arrays(groups) if groups else pa.array([], pa.struct(list(types)))
 
@@ -44,6 +44,11 @@ def add_text_columns(docs: DataFrame, ddl: str, start: Callable[[], GroupWork],
             .select(*kept, *[F.col(derived)[name].alias(name) for name in schema.names]))
 
 
+def arrow_values(values: Sequence, kind: pa.DataType) -> pa.Array:
+    """An Arrow array of these values; bytes given as a string pass unchanged, also where they are not valid UTF-8."""
+    return pa.array(values, pa.binary()).view(kind) if pa.types.is_string(kind) else pa.array(values, kind)
+
+
 def grouped(texts: list[bytes | None]) -> Iterator[list[bytes | None]]:
     """Consecutive texts in groups of about GROUP_BYTES."""
     group, size = [], 0
