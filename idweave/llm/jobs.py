@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from idweave.llm import language, licenses, lines, mixing, quality, secrets, simhash, tokens, toxicity, vectors
+from idweave.llm import alignment, language, licenses, lines, mixing, quality, secrets, simhash, tokens, toxicity, vectors
 from idweave.llm.texts import fold_of
 
 
@@ -78,3 +78,13 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Secrets in every document."""
     return secrets.scan_secrets(table(spark, root, "documents").select("doc_id", "text")).drop("text")
+
+
+def tokenizer_alignment(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How a byte-level and a sentencepiece vocabulary cover each other in every document.
+
+    ``tokenizer_dir`` holds both vocabulary files and defaults to TOKENIZER_DIR.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return alignment.align_tokenizers(table(spark, root, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                                      os.path.join(folder, "piece_bpe_32k.model"))
