@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from idweave.llm import alignment, language, licenses, lines, mixing, quality, secrets, simhash, tokens, toxicity, vectors
+from idweave.llm import alignment, jaccard, language, licenses, lines, mixing, quality, secrets, simhash, tokens, toxicity, vectors
 from idweave.llm.texts import fold_of
 
 
@@ -88,3 +88,8 @@ def tokenizer_alignment(spark: SparkSession, root: str, tokenizer_dir: str | Non
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     return alignment.align_tokenizers(table(spark, root, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
                                       os.path.join(folder, "piece_bpe_32k.model"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share four fifths of their five-word shingles."""
+    return jaccard.similar_documents(table(spark, root, "documents"))
