@@ -32,6 +32,7 @@ from idweave.session import checkpoint_root
 
 CELLS = 1 << 20  # counters for shingles; some share one, which changes the order but no result
 HEAVY = 1 << 12  # fullest counters that a task reports, and 16 times as many that are used
+MARKS = 512  # bits of a set's bitmap
 SPARE = 20  # one in so many tokens that two similar sets share more than the least
 
 
@@ -56,6 +57,14 @@ def set_keys(tokens: np.ndarray, count: np.ndarray) -> np.ndarray:
     return np.where(count > 0, mixed(sums[ends] - sums[ends - count], 11), np.uint64(0)).view(np.int64)
 
 
+def bitmaps(tokens: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """MARKS bits per set, as longs: each token turns one over, so two bitmaps differ in no more bits than sets in tokens."""
+    doc = np.repeat(np.arange(len(count)), count)
+    place = doc * MARKS + ((tokens >> np.uint64(40)) & np.uint64(MARKS - 1)).astype(np.int64)
+    odd = np.bincount(place, minlength=len(count) * MARKS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64).reshape(len(count), -1)
+
+
 def similar(a: bytes, b: bytes, percent: int) -> bool:
     one, other = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
     both = len(one) + len(other) - len(np.union1d(one, other))
@@ -81,7 +90,7 @@ class SetJoin:
 
         def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros(CELLS, np.int64)
-            names = ["doc_id", "text_key", "set", "n", "cells", "counts"]
+            names = ["doc_id", "text_key", "set", "n", "bits", "cells", "counts"]
             no_id = None
             for batch in batches:
                 no_id = pa.nulls(1, batch.column(0).type)
@@ -91,15 +100,16 @@ class SetJoin:
                     count_cells(total, tokens)
                     none = pa.nulls(len(texts), pa.list_(pa.int64()))
                     yield pa.RecordBatch.from_arrays([*(batch.column(k).slice(done, len(texts)) for k in (0, 1)),
-                                                      pa.array(set_keys(tokens, count)), pa.array(count), none, none], names=names)
+                                                      pa.array(set_keys(tokens, count)), pa.array(count),
+                                                      pa.array(list(bitmaps(tokens, count)), none.type), none, none], names=names)
                     done += len(texts)
             if no_id is not None:
                 fullest = np.argsort(-total, kind="stable")[:HEAVY]
                 cells = [pa.array([v.tolist()], pa.list_(pa.int64())) for v in (fullest, total[fullest])]
-                yield pa.RecordBatch.from_arrays([no_id, *[pa.nulls(1, pa.int64())] * 3, *cells], names=names)
+                yield pa.RecordBatch.from_arrays([no_id, *[pa.nulls(1, pa.int64())] * 3, pa.nulls(1, cells[0].type), *cells], names=names)
 
         return self.stored(self.docs.mapInArrow(
-            describe, f"doc_id {self.kind}, text_key long, set long, n long, cells array<long>, counts array<long>"), "documents")
+            describe, f"doc_id {self.kind}, text_key long, set long, n long, bits array<long>, cells array<long>, counts array<long>"), "documents")
 
     def weights(self, described: DataFrame) -> np.ndarray:
         """A place in the order for each counter: 0, or more the fuller it is.  At most 16 * HEAVY rows reach the driver."""
@@ -149,9 +159,16 @@ class SetJoin:
         found = self.docs.join(one, (F.col("text_key") == F.col("own_key")) & F.col("doc_id").eqNullSafe(F.col("own_id")))
         return self.stored(found.select("set", "text").dropDuplicates(["set"]).mapInArrow(tokens_of, "set long, tokens binary"), "sets")
 
-    def links(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
-        """Those of the pairs ``(a, b)`` that are similar."""
+    def links(self, pairs: DataFrame, sizes: DataFrame, sets: DataFrame) -> DataFrame:
+        """Those of the pairs ``(a, b)`` that are similar.
+
+        Most others are told by their bitmaps; only the rest is compared in full.
+        """
         percent = self.percent
+        both = (pairs.join(sizes.select(F.col("set").alias("a"), "n", "bits"), "a")
+                .join(sizes.select(F.col("set").alias("b"), F.col("n").alias("other_n"), F.col("bits").alias("other_bits")), "b"))
+        apart = sum(F.bit_count(F.col("bits")[k].bitwiseXOR(F.col("other_bits")[k])) for k in range(MARKS // 64))
+        pairs = both.where(apart * (100 + percent) <= (F.col("n") + F.col("other_n")) * (100 - percent)).select("a", "b")
 
         @F.arrow_udf(returnType="boolean")
         def linked(one: pa.Array, other: pa.Array) -> pa.Array:
@@ -162,24 +179,25 @@ class SetJoin:
 
     def groups(self, described: DataFrame, matrix: DataFrame) -> DataFrame:
         """``(node, component)`` of all sets that are linked with others."""
-        sizes = (described.where("n > 0").groupBy("set").agg(F.max("n").alias("n"), F.count(F.lit(1)).alias("copies")))
+        sizes = described.where("n > 0").groupBy("set").agg(F.max("n").alias("n"), F.count(F.lit(1)).alias("copies"),
+                                                            F.first("bits").alias("bits"))
         held = matrix.groupBy("set").agg(F.count(F.lit(1)).alias("held")).join(sizes, "set")
         # The least that a set must share with some other, whose size is between ``percent`` and 100 / ``percent`` of its own.
-        able = held.where(F.col("held") > self.spare(F.floor(F.col("n") * self.percent / 100))).select("set", "n", "copies").checkpoint()
-        tokens = self.stored(matrix.join(able, "set"), "matrix")
+        able = held.where(F.col("held") > self.spare(F.floor(F.col("n") * self.percent / 100))).drop("held").checkpoint()
+        tokens = self.stored(matrix.join(able.drop("bits"), "set"), "matrix")
         sets = self.whole_sets(described, able.select("set"))
         links = self.spark.createDataFrame([], "a long, b long")
         tried = links
         labels = links.toDF("node", "component")
         while True:
             pairs = self.leading_pairs(self.labelled(tokens, labels)).join(tried, ["a", "b"], "left_anti").checkpoint()
-            found = self.links(pairs, sets)
+            found = self.links(pairs, able, sets)
             if found.isEmpty():
                 break
             tried, links = tried.unionByName(pairs), links.unionByName(found)
             labels = edge_components(links).checkpoint()
         opened = self.opened_pairs(self.labelled(tokens, labels)).join(tried.unionByName(pairs), ["a", "b"], "left_anti")
-        return edge_components(links.unionByName(self.links(opened, sets)))
+        return edge_components(links.unionByName(self.links(opened, able, sets)))
 
     def spare(self, n: Column) -> Column:
         return F.floor(n / SPARE)
