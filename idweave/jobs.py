@@ -10,10 +10,12 @@ unless a folder is passed in.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from idweave.plans import (access, accounts, applications, attributes, catalog, classifications, edges, entities,
-                           identity, landing, ownership, records)
+from idweave.plans import (access, accounts, applications, attributes, catalog, classifications, edges, entities, history,
+                           identity, landing, ownership, person_matching, records, role_mining as mining, shared_risk)
 from idweave.session import prepare
 from idweave.sources.tables import Feeds
 from idweave.streaming import records as streams
@@ -122,6 +124,27 @@ def owner_suggestions(spark, root): return ownership.owner_suggestions(feeds(spa
 def breach_exposure(spark, root): return ownership.breach_exposure(feeds(spark, root))
 
 
+def role_mining(spark, root): return mining.role_mining(feeds(spark, root))
+def person_matches(spark, root): return person_matching.person_matches(feeds(spark, root))
+def risk_propagation(spark, root): return shared_risk.risk_propagation(feeds(spark, root))
+def shadow_admins(spark, root): return shared_risk.shadow_admins(feeds(spark, root))
+
+
+def access_history(spark: SparkSession, root: str, catalog_path: str | None = None) -> DataFrame:
+    """Write the access history to the catalog and return it as stored; :func:`access_as_of` reads it."""
+    folder = _catalog_folder(spark, catalog_path, "catalog")
+    catalog.replace_owned(history.access_history(feeds(spark, root)), f"{folder}/access_history")
+    return catalog.read_owned(spark, f"{folder}/access_history")
+
+
+def access_as_of(spark: SparkSession, catalog_path: str, at: datetime) -> DataFrame:
+    """Who held which group or role at a time, from the stored access history."""
+    return history.held_at(catalog.read_owned(spark, f"{catalog_path}/access_history"), at)
+
+
+def access_kept_after_disabling(spark, root): return history.access_kept_after_disabling(feeds(spark, root))
+
+
 # Datasources.
 def datasource_conflicts(spark, root): return applications.datasource_conflicts(feeds(spark, root))
 def unresolved_group_datasources(spark, root): return applications.unresolved_group_datasources(feeds(spark, root))
