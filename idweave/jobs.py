@@ -15,10 +15,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from idweave.plans import (access, accounts, applications, attributes, catalog, classifications, edges, entities, history,
-                           identity, landing, ownership, person_matching, records, role_mining as mining, shared_risk)
+                           identity, landing, ownership, payloads, person_matching, records, role_mining as mining, shared_risk,
+                           stores)
 from idweave.session import prepare
 from idweave.sources.tables import Feeds
-from idweave.streaming import records as streams
+from idweave.streaming import extensions, records as streams
 
 
 def feeds(spark: SparkSession, root: str) -> Feeds:
@@ -156,6 +157,14 @@ def grid_landing(spark: SparkSession, root: str, target: str | None = None):
     return landing.write_landed_elements(feeds(spark, root), f"{target}/elements", f"{target}/quarantine")
 
 
+def page_file_landing(spark: SparkSession, folder: str):
+    """Landed elements of the raw page files below ``folder``."""
+    return payloads.read_page_files(prepare(spark), folder)
+
+
+def payload_schema(spark, root): return payloads.payload_schema(feeds(spark, root))
+
+
 def datastore_landing(spark: SparkSession, root: str, target: str | None = None):
     return records.write_landed_records(feeds(spark, root), target or streams.run_folder(spark, "landing"))
 
@@ -169,6 +178,27 @@ def datastore_only_accounts(spark, root): return records.datastore_only_accounts
 def distinct_accounts_approx(spark, root): return records.distinct_accounts_approx(feeds(spark, root))
 
 
+# Tables kept up to date by later runs.
+def accounts_upsert(spark: SparkSession, root: str, path: str | None = None):
+    """Bring the accounts table at ``path`` up to date, month by month, rewriting only buckets that change."""
+    catalog.checkpoint_root(spark)
+    return stores.upsert_accounts(feeds(spark, root), path or streams.run_folder(spark, "accounts"))
+
+
+def trailing_active_accounts(spark: SparkSession, root: str, path: str | None = None, days: int = 30):
+    """Add new days to the summaries at ``path`` and read the trailing counts from them."""
+    return stores.trailing_activity(stores.add_daily_activity(feeds(spark, root), path or streams.run_folder(spark, "activity")), days)
+
+
+def entity_lookup_store(spark: SparkSession, root: str, path: str | None = None):
+    """Write the current record of every entity; :func:`stored_entity` looks one up."""
+    return stores.write_entity_store(feeds(spark, root), path or streams.run_folder(spark, "entities"))
+
+
+def stored_entity(spark: SparkSession, path: str, datasource_id: str, entity_id: str):
+    return stores.stored_entity(spark, path, datasource_id, entity_id)
+
+
 # Lookups.
 def account_app_roles_lookup(spark: SparkSession, root: str, account_ids: list[str] | DataFrame | None = None):
     """Role assignments for ``account_ids``; by default for every account of the account feed."""
@@ -194,6 +224,7 @@ def incremental_datastore_ingest(spark: SparkSession, root: str, target: str | N
 
 
 def streamed_account_state(spark, root): return streams.streamed_account_state(spark, root)
+def streamed_account_extensions(spark, root, target=None): return extensions.streamed_account_extensions(spark, root, target)
 def streamed_group_membership(spark, root): return streams.streamed_group_membership(spark, root)
 
 
