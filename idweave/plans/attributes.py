@@ -19,7 +19,7 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from idweave.functions import vocab
@@ -280,10 +280,16 @@ def append_to_dictionary(feeds: Feeds, path: str, writer: str = "idweave") -> Da
         (F.col("first_seen_at") == F.lit(stamp)) & (F.col("first_written_by") == writer))
 
 
+def read_dictionary(spark: SparkSession, path: str) -> DataFrame:
+    """The dictionary with one row per name: the first, where runs at the same time both appended one."""
+    rows = spark.read.schema(DICTIONARY_SCHEMA).parquet(path)
+    return grid.latest(rows, "attribute_ref", F.struct(-F.unix_micros("first_seen_at"), "first_written_by", "name")).select(*rows.columns)
+
+
 def attribute_dictionary_merge(feeds: Feeds, path: str) -> DataFrame:
     """Append new attribute names to the dictionary at ``path`` and return all of it, new entries marked."""
     new = append_to_dictionary(feeds, path).select("attribute_ref", F.lit(True).alias("is_new"))
-    return (feeds.spark.read.schema(DICTIONARY_SCHEMA).parquet(path).join(new, "attribute_ref", "left")
+    return (read_dictionary(feeds.spark, path).join(new, "attribute_ref", "left")
             .select("attribute_ref", "name", F.coalesce("is_new", F.lit(False)).alias("is_new")))
 
 

@@ -10,7 +10,10 @@ by a run in progress, and a failed run leaves the previous version current.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -129,6 +132,13 @@ def make_current(spark: SparkSession, table_path: str, version: str) -> None:
     entry.coalesce(1).write.mode("append").parquet(f"{table_path}/{POINTER}")
 
 
+def expired_versions(spark: SparkSession, table_path: str, keep: int = 2) -> DataFrame:
+    """Stored versions of earlier runs beyond the newest ``keep``, oldest first, for whoever cleans up the storage."""
+    entries = spark.read.parquet(f"{table_path}/{POINTER}")
+    newest = entries.orderBy(F.col("written_at").desc(), F.col("version").desc()).limit(keep)
+    return entries.join(newest.select("version"), "version", "left_anti").orderBy("written_at").select("version", "written_at")
+
+
 def table_rows(spark: SparkSession, catalog: str, tables: list[str]) -> DataFrame:
     """Rows of the current version of each written table: (table_name, rows)."""
     out = spark.createDataFrame([], "table_name string, rows bigint")
@@ -151,40 +161,44 @@ def quarantine(feeds: Feeds, name: str, catalog: str) -> None:
     replace_owned(odd.select("page_num", "pos", "landed_at", "row_json"), f"{catalog}/_quarantine/{name}")
 
 
-def run_pipeline(feeds: Feeds, pipeline: str, catalog: str) -> DataFrame:
-    """Run one pipeline and replace each table it owns; returns (pipeline, table_name, rows)."""
-    for table, build in PIPELINES[pipeline].items():
-        replace_owned(build(feeds), f"{catalog}/{table}")
-    return table_rows(feeds.spark, catalog, list(PIPELINES[pipeline])).select(
-        F.lit(pipeline).alias("pipeline"), "table_name", "rows")
-
-
-def full_catalog_refresh(feeds: Feeds, catalog: str) -> DataFrame:
-    """Run all five pipelines once and replace every owned table; returns rows written per table.
+@contextmanager
+def parsed_once(feeds: Feeds, names: Iterable[str], catalog: str) -> Iterator[Feeds]:
+    """The same feeds with these grids parsed: each is written in parsed form below ``_refresh`` and removed at the end.
 
-    The account feed alone is read by six of the owned tables.  Each grid
-    feed is therefore parsed once and written in parsed form below the
-    catalog's own ``_refresh`` folder; the pipelines read those copies, and
-    the run removes them when every table has been replaced.  Elements that
-    are no JSON objects are quarantined.
+    Elements that are no JSON objects go to the quarantine on the way.
     """
-    spark = feeds.spark
     scratch = f"{catalog.rstrip('/')}/_refresh/{uuid.uuid4().hex}"
     landed = {}
     try:
-        for name in sorted(set(PIPELINE_FEEDS.values())):
-            quarantine(feeds, name, catalog)
-            path = f"{scratch}/{name}"
-            grid.parsed_landing(feeds.table(name)).write.parquet(path)
-            landed[name] = spark.read.parquet(path)
+        for name in sorted(set(names)):
+            grid.parsed_landing(feeds.table(name)).write.parquet(f"{scratch}/{name}")
+            landed[name] = feeds.spark.read.parquet(f"{scratch}/{name}")
         shared = feeds.with_tables(**landed)
-        results = [run_pipeline(shared, p, catalog) for p in PIPELINES]
+        for name in landed:
+            quarantine(shared, name, catalog)
+        yield shared
     finally:
-        _remove(spark, scratch)
-    out = results[0]
-    for df in results[1:]:
-        out = out.unionByName(df)
-    return out
+        _remove(feeds.spark, scratch)
+
+
+def write_pipeline(feeds: Feeds, pipeline: str, catalog: str) -> DataFrame:
+    """Replace each table that a pipeline owns; returns (pipeline, table_name, rows)."""
+    for table, build in PIPELINES[pipeline].items():
+        replace_owned(build(feeds), f"{catalog}/{table}")
+    return table_rows(feeds.spark, catalog, list(PIPELINES[pipeline])).select(
+        F.lit(pipeline).alias("pipeline"), "table_name", "rows")
+
+
+def run_pipeline(feeds: Feeds, pipeline: str, catalog: str) -> DataFrame:
+    """Run one pipeline and replace each table it owns; its grid feed is parsed once."""
+    with parsed_once(feeds, [PIPELINE_FEEDS[pipeline]], catalog) as shared:
+        return write_pipeline(shared, pipeline, catalog)
+
+
+def full_catalog_refresh(feeds: Feeds, catalog: str) -> DataFrame:
+    """Run all five pipelines over feeds parsed once and replace every owned table; returns rows written per table."""
+    with parsed_once(feeds, PIPELINE_FEEDS.values(), catalog) as shared:
+        return reduce(DataFrame.unionByName, [write_pipeline(shared, p, catalog) for p in PIPELINES])
 
 
 def _remove(spark: SparkSession, path: str) -> None:

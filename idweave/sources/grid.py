@@ -31,13 +31,14 @@ def parsed(grid: DataFrame) -> DataFrame:
 
 
 def parsed_landing(grid: DataFrame) -> DataFrame:
-    """A grid feed with its elements parsed once: arrival keys, ``v`` and ``is_object``, no JSON text.
+    """A grid feed with its elements parsed once: arrival keys, ``v`` and ``is_object``; JSON text only of non-objects.
 
     VARIANT values keep their binary form in Parquet, so jobs reading a
     written copy of this frame find ``v`` ready and skip parsing (see
     :func:`parsed`).
     """
-    return parsed(grid).select("page_num", "pos", "total_count", "landed_at", "v", "is_object")
+    return parsed(grid).select("page_num", "pos", "total_count", "landed_at", "v", "is_object",
+                               F.when(~F.col("is_object"), F.col("row_json")).alias("row_json"))
 
 
 def elements(grid: DataFrame, columns: dict[str, Column] | None = None, *,

@@ -27,13 +27,18 @@ SCHEMAS = {
 }
 
 
+# Set to "true" for small landings of one file each; otherwise no raw feed is ever shuffled.
+SPREAD_SETTING = "spark.idweave.spreadScans"
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one landed table below ``root`` with its declared schema."""
-    return spread(spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name)))
+    table = spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    return spread(table) if spark.conf.get(SPREAD_SETTING, "false") == "true" else table
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ def spark():
     from idweave.session import build_session
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     session = build_session("local[*]", shuffle_partitions=8,
-                            extra={"spark.checkpoint.dir": scratch, "spark.driver.memory": "8g"})
+                            extra={"spark.checkpoint.dir": scratch, "spark.driver.memory": "8g",
+                                   "spark.idweave.spreadScans": "true"})
     yield session
     session.stop()
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from idweave import jobs
 from idweave.functions import cells
-from idweave.plans import catalog
+from idweave.plans import attributes, catalog
 from idweave.sources.tables import ACCOUNT_ROLE_SCHEMA, DATASTORE_SCHEMA, GRID_SCHEMA, Feeds
 
 ATTRIBUTES = "account_ref string, attributes array<struct<ref: string, name: string, value: string>>, risk_factors string"
@@ -100,3 +100,17 @@ def test_dictionary_grows_once(spark, small_root, tmp_path):
     assert names > 0 and first.where("NOT is_new").count() == 0
     assert jobs.attribute_dictionary_merge(spark, small_root, path).where("is_new").count() == 0
     assert spark.read.parquet(path).count() == names
+
+
+def test_dictionary_readers_see_one_row_per_name(spark, small_root, tmp_path):
+    path = str(tmp_path / "dictionary")
+    for _ in range(2):  # as two runs at the same time do: neither sees the other's rows
+        attributes.append_to_dictionary(jobs.feeds(spark, small_root), str(tmp_path / "other"))
+        spark.read.parquet(str(tmp_path / "other")).write.mode("append").parquet(path)
+    names = [r.attribute_ref for r in attributes.read_dictionary(spark, path).collect()]
+    assert len(names) == len(set(names)) > 10 and spark.read.parquet(path).count() == 2 * len(names)
+
+
+def test_expired_versions_are_listed(spark, tmp_path):
+    written = [catalog.replace_owned(spark.range(n), str(tmp_path)) for n in range(4)]
+    assert [r.version for r in catalog.expired_versions(spark, str(tmp_path), keep=2).collect()] == written[:2]
