@@ -1,6 +1,6 @@
 """Deduplication of repeated lines and passages, wherever they start and end.
 
-A passage of PASSAGE_WORDS words that also stands in an earlier place is
+A passage of some words (16 by default) that also stands in an earlier place is
 deleted there, word by word, so a longer repetition goes exactly as far as both
 texts agree.  Hashing every such passage of a corpus would take more room than
 the corpus, so it is done in two steps.  Winnowing comes first: of the short
@@ -20,13 +20,12 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
-from idweave.llm.texts import column, free_name, grouped
+from idweave.llm.texts import arrow_values, column, free_name, grouped
 from idweave.session import checkpoint_root
 
-PASSAGE_WORDS = 16  # words that a repetition needs to be deleted
-PROBE_WORDS = 8  # words of the runs that probes are chosen from
-WORD_BYTES = 6  # bytes that count as one word in text written without spaces
-WINDOW = PASSAGE_WORDS - PROBE_WORDS + 1  # such runs in a passage, at least
+PASSAGE_WORDS = 16  # words that a repetition needs to be deleted, unless told otherwise
+WORD_BYTES = 6  # bytes that count as one word in scripts written without spaces
+LONG_WORD = 3  # how much less a byte counts in other long words, such as addresses, which are never cut
 _BLANK = np.isin(np.arange(256), list(b" \t\n\r\v\f"))
 _CODES = np.array([xxhash.xxh64_intdigest(bytes([b])) for b in range(256)], np.uint64)
 _STEP = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
@@ -41,13 +40,12 @@ def powers_of(base: int, most: int) -> np.ndarray:
 
 
 def unspaced(size: np.ndarray, letters: np.ndarray) -> np.ndarray:
-    """Which stretches without white space are no single words, by their bytes and characters.
+    """Which stretches without white space are text in a script without spaces, by their bytes and characters.
 
-    Scripts written without spaces have three bytes or more a character; in
-    others, words and addresses can be long, so only a stretch as long as a
-    whole passage counts.
+    Such scripts have three bytes or more a character.  Elsewhere a stretch is
+    one word however long it is: addresses are kept or deleted whole.
     """
-    return (size > PASSAGE_WORDS * WORD_BYTES) | ((size > 5 * WORD_BYTES) & (size > 2.5 * letters))
+    return (size > 5 * WORD_BYTES) & (size > 2.5 * letters)
 
 
 class Words:
@@ -62,7 +60,7 @@ class Words:
         filled = ~_BLANK[text]
         edges = np.flatnonzero(np.diff(filled, prepend=False, append=False))
         self.start, self.end = edges[::2], edges[1::2]
-        weight = np.full(len(self.start), WORD_BYTES)
+        weight = np.maximum(WORD_BYTES, (self.end - self.start) // LONG_WORD)
         self.border = np.full(len(self.start), _BORDER)
         if (self.end - self.start > 5 * WORD_BYTES).any():
             weight = self._split_unspaced(text)
@@ -92,7 +90,8 @@ class Words:
         stretch = np.searchsorted(start, self.start, side="right") - 1
         self.end = np.minimum(np.append(self.start[1:], len(text)), end[stretch])
         self.border = np.where(self.start == start[stretch], _BORDER, np.uint64(0))
-        return np.where(split[stretch], np.minimum(self.end - self.start, WORD_BYTES), WORD_BYTES)
+        size = self.end - self.start
+        return np.where(split[stretch], np.minimum(size, WORD_BYTES), np.maximum(size // LONG_WORD, WORD_BYTES))
 
     def runs(self, words: int) -> tuple[np.ndarray, np.ndarray]:
         """First word and end of the shortest run from each word on that has so many words and stays in its text."""
@@ -105,38 +104,45 @@ class Words:
         run = (run ^ (run >> np.uint64(32))) * np.uint64(_STEP)
         return run ^ (run >> np.uint64(29))
 
-    def probes(self, passages: np.ndarray) -> np.ndarray:
-        """The smallest hash among the first WINDOW short runs of each passage, given by its first word."""
-        first, end = self.runs(PROBE_WORDS)
-        short = np.full(len(self.start), np.iinfo(np.uint64).max)
-        short[first] = self.hashes(first, end)
+    def probes(self, passages: np.ndarray, ends: np.ndarray, words: int) -> np.ndarray:
+        """The smallest hash among the short runs of each passage of so many words, given by its first word and end."""
+        first, end = self.runs(words // 2)
+        short, until = np.full(len(self.start), np.iinfo(np.uint64).max), np.full(len(self.start), np.iinfo(np.int64).max)
+        short[first], until[first] = self.hashes(first, end), end
         smallest = short[passages]
-        for more in range(1, WINDOW):
-            np.minimum(smallest, short[passages + more], out=smallest)
+        for more in range(1, window_of(words)):
+            place = np.minimum(passages + more, len(short) - 1)
+            # Long words count for more, so some passages hold fewer runs.
+            np.minimum(smallest, short[place], out=smallest, where=until[place] <= ends)
         return smallest
 
 
-def run_fingerprints(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
+def window_of(words: int) -> int:
+    """Short runs, half a passage long, in a passage of so many words."""
+    return words - words // 2 + 1
+
+
+def run_fingerprints(texts: list[bytes | None], words: int = PASSAGE_WORDS) -> tuple[np.ndarray, np.ndarray]:
     """Text number and hash of the probes of some texts, one for each place that a probe stands at."""
-    words = Words(texts)
-    first, _ = words.runs(PASSAGE_WORDS)
-    probe, doc, at = words.probes(first), words.doc[first], np.arange(len(first))
+    row, window = Words(texts), window_of(words)
+    first, end = row.runs(words)
+    probe, doc, at = row.probes(first, end, words), row.doc[first], np.arange(len(first))
     new = np.ones(len(first), bool)
     new[1:] = (probe[1:] != probe[:-1]) | (doc[1:] != doc[:-1])
-    # One place serves at most WINDOW passages in a row; more of them mean that the run itself occurs again.
-    new |= (at - np.maximum.accumulate(np.where(new, at, 0))) % WINDOW == 0
+    # One place serves at most a window of passages in a row; more of them mean that the run itself occurs again.
+    new |= (at - np.maximum.accumulate(np.where(new, at, 0))) % window == 0
     return doc[new], probe[new].view(np.int64)
 
 
-def repeated_candidates(texts: list[bytes | None], probes: np.ndarray) -> tuple[np.ndarray, ...]:
+def repeated_candidates(texts: list[bytes | None], probes: np.ndarray, words: int = PASSAGE_WORDS) -> tuple[np.ndarray, ...]:
     """Text number, hash, first word and end of all passages with one of the probes; words count from 0 in each text."""
-    words = Words(texts)
-    first, end = words.runs(PASSAGE_WORDS)
-    found = np.isin(words.probes(first).view(np.int64), probes)
+    row = Words(texts)
+    first, end = row.runs(words)
+    found = np.isin(row.probes(first, end, words).view(np.int64), probes)
     first, end = first[found], end[found]
-    doc = words.doc[first]
-    return (doc, words.hashes(first, end).view(np.int64),
-            (first - words.doc_start[doc]).astype(np.int32), (end - words.doc_start[doc]).astype(np.int32))
+    doc = row.doc[first]
+    return (doc, row.hashes(first, end).view(np.int64),
+            (first - row.doc_start[doc]).astype(np.int32), (end - row.doc_start[doc]).astype(np.int32))
 
 
 def later_copies(ids: DataFrame) -> DataFrame:
@@ -149,7 +155,7 @@ def later_copies(ids: DataFrame) -> DataFrame:
             .select("doc_id", "text_key").distinct().checkpoint())
 
 
-def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = PASSAGE_WORDS) -> DataFrame:
     """Per document (``doc_id``, ``text_key``) the ``firsts``: first words of all passages that repeat an earlier one.
 
     Earlier means a smaller id (null last), then a smaller place in the text.
@@ -165,7 +171,7 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         for batch in batches:
             done = 0
             for group in grouped(batch.column(1).cast(pa.binary()).to_pylist()):
-                number, probe = run_fingerprints(group)
+                number, probe = run_fingerprints(group, words)
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(number + done)), pa.array(probe)], names=["doc", "probe"])
                 done += len(group)
 
@@ -174,18 +180,19 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
             done = 0
             for group in grouped(batch.column(2).cast(pa.binary()).to_pylist()):
                 probes = batch.column(3).slice(done, len(group)).flatten().to_numpy(zero_copy_only=False)
-                number, *values = repeated_candidates(group, probes)
+                number, *values = repeated_candidates(group, probes, words)
                 taken = batch.select([0, 1]).take(pa.array(number + done))
                 yield pa.RecordBatch.from_arrays([*taken.columns, *map(pa.array, values)],
                                                  names=["doc_id", "text_key", "passage", "first", "end"])
                 done += len(group)
 
     copies = later_copies(rows.select("doc_id", "text_key"))
-    probes = (keyed.mapInArrow(find, "doc long, probe long")
-              .join(copies.select(F.xxhash64("doc_id", "text_key").alias("doc")), "doc", "left_anti"))
+    probes = keyed.mapInArrow(find, "doc long, probe long")
     # What occurs again is kept apart from the joins, so that Spark can split the occurrences of a very frequent one.
     again = probes.groupBy("probe").count().where("count > 1").select("probe").checkpoint()
-    wanted = probes.join(again, "probe").groupBy("doc").agg(F.collect_set("probe").alias("probes"))
+    # Whole copies leave here, as one row each.
+    wanted = (probes.join(again, "probe").groupBy("doc").agg(F.collect_set("probe").alias("probes"))
+              .join(copies.select(F.xxhash64("doc_id", "text_key").alias("doc")), "doc", "left_anti"))
     kind = rows.schema["doc_id"].dataType.simpleString()
     # Read twice below; as Parquet the passages of a text take little room.
     (rows.join(wanted, F.xxhash64("doc_id", "text_key") == F.col("doc")).select("doc_id", "text_key", "text", "probes")
@@ -201,19 +208,19 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
             .unionByName(copies.withColumn("firsts", F.array().cast("array<int>"))))
 
 
-def without_passages(text: bytes, firsts: list[int]) -> bytes:
+def without_passages(text: bytes, firsts: list[int], words: int = PASSAGE_WORDS) -> bytes:
     """The text without the passages that start at the given words, or without any if none are given.
 
     One gap stays in place of each, with a line break if either gap beside it had one.
     """
-    words = Words([text])
-    first, end = words.runs(PASSAGE_WORDS)
+    row = Words([text])
+    first, end = row.runs(words)
     taken = np.isin(first, firsts) if firsts else np.ones(len(first), bool)
-    change = np.zeros(len(words.start) + 1, np.int64)
+    change = np.zeros(len(row.start) + 1, np.int64)
     np.add.at(change, first[taken], 1)
     np.add.at(change, end[taken], -1)
     edges = np.flatnonzero(np.diff(np.cumsum(change) > 0, prepend=False))
-    start, stop = [*words.start.tolist(), len(text)], words.end.tolist()
+    start, stop = [*row.start.tolist(), len(text)], row.end.tolist()
     kept, done = [], 0
     for low, high in zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True):
         if low == 0 and high == len(stop):
@@ -224,22 +231,23 @@ def without_passages(text: bytes, firsts: list[int]) -> bytes:
     return b"".join([*kept, text[done:]])
 
 
-def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = PASSAGE_WORDS) -> DataFrame:
     """``docs`` with every later repetition of a line or passage taken out of the texts.
 
-    Repetitions of fewer than 16 words stay, as do first occurrences; text
-    written without spaces counts a word for every 6 bytes.  A text
+    Repetitions of fewer than ``words`` words (2 or more) stay, as do first
+    occurrences.  Scripts written without spaces count a word for every 6 bytes,
+    other words of over 18 bytes one for every 18; these are never cut.  A text
     that repeats earlier ones throughout becomes empty; null texts stay null.
     Rows equal in id and text are one document: what one loses, all lose.
     """
     names = free_name(docs.columns, "range_id"), free_name(docs.columns, "range_key"), free_name(docs.columns, "firsts")
-    passages = repeated_passages(docs, doc_id, text).toDF(*names)
+    passages = repeated_passages(docs, doc_id, text, words).toDF(*names)
 
     @F.arrow_udf(returnType="string")
     def cleaned(texts: pa.Array, firsts: pa.Array) -> pa.Array:
-        kept = [t if f is None or t is None else without_passages(t, f)
+        kept = [t if f is None or t is None else without_passages(t, f, words)
                 for t, f in zip(texts.cast(pa.binary()).to_pylist(), firsts.to_pylist(), strict=True)]
-        return pa.array(kept, pa.binary()).cast(pa.string())
+        return arrow_values(kept, pa.string())
 
     same = column(doc_id).eqNullSafe(F.col(names[0])) & (F.xxhash64(column(text)) == F.col(names[1]))
     return (docs.join(passages, same, "left").withColumn(text, cleaned(column(text), F.col(names[2])))

@@ -133,15 +133,33 @@ def test_tables_and_text_without_spaces_are_measured_in_full(docs_of):
     signs = "".join(chr(draw.randint(0x4E00, 0x9FA5)) for _ in range(60))
     own = ["".join(chr(draw.randint(0x4E00, 0x9FA5)) for _ in range(20)) for _ in range(4)]
     packed = ",".join(f'"k{k}":{k * k}' for k in range(40))
+    rows = ";".join(f"{k}={k * 7919}" for k in range(60))
     address = "https://example.org/" + "a-long-path/" * 5
     pairs = [(f"one\n{table}\ntwo", f"three\n{table}\nfour", "three\nfour"),
              (own[0] + signs + own[1], own[2] + signs + own[3], own[2] + own[3]),
              (f"first {packed} last", f"other {packed} end", "other end"),
+             (f"a {rows} " + "last words " * 9, f"b {rows} " + "ending here " * 9, "b " + "ending here " * 9),
              (f"see {address} now", f"read {address} then", f"read {address} then")]
     kept = [r.text for r in lines.drop_repeated_lines(docs_of([(t, "en", "s") for a, b, _ in pairs for t in (a, b)])).orderBy("doc_id").collect()]
     assert kept == [t for first, _, rest in pairs for t in (first, rest)]
 
 
+def test_addresses_stay_whole(docs_of):
+    """The shop and its addresses are made up for the test."""
+    shop = "https://shop.example.org/" + "catalogue/garden-and-outdoor/" * 5
+    texts = [f"buy {shop}item-1001 today", f"buy {shop}item-2002 now", f"see {shop}item-2002 now"]
+    kept = lines.drop_repeated_lines(docs_of([(t, "en", "s") for t in texts])).orderBy("doc_id").collect()
+    assert [r.text for r in kept] == texts
+
+
+def test_short_repeated_lines_go_on_request(docs_of):
+    texts = ["first text here\nAll rights reserved by the owner\nend", "second one\nAll rights reserved by the owner\nmore"]
+    docs = docs_of([(t, "en", "s") for t in texts])
+    assert [r.text for r in lines.drop_repeated_lines(docs).orderBy("doc_id").collect()] == texts
+    kept = lines.drop_repeated_lines(docs, words=6).orderBy("doc_id").collect()
+    assert [r.text for r in kept] == [texts[0], "second one\nmore"]
+
+
 def test_run_hashes_tell_runs_apart():
     words = [" ".join(f"u{i * 20 + k}" for k in range(20)) for i in range(3000)]
     _, run, *_ = lines.run_fingerprints(["\n".join(words).encode()])
