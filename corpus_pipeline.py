@@ -13,19 +13,22 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from idweave.llm import jobs, lines, mixing, simhash, tokens, toxicity
+from idweave.llm.texts import column
 from idweave.session import checkpoint_root
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier, trained on the labelled ones, doesn't call toxic."""
     model = toxicity.fit_toxicity(docs, jobs.table(spark, sf_dir, "labels"))
-    return toxicity.score_toxicity(docs, model).where("predicted = 0").select(*docs.columns)
+    # Only id and text are scored, under names of their own, so that no other column is touched.
+    scored = toxicity.score_toxicity(docs.select("text", F.struct(*map(column, docs.columns)).alias("document")), model)
+    return scored.where("predicted = 0").select("document.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without later repetitions of line runs; ``n_chars`` follows the text."""
     kept = lines.drop_repeated_lines(docs)
-    return kept.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return kept.withColumn("n_chars", F.length("text").cast("long")).select(*map(column, docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
