@@ -165,14 +165,18 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     spark = docs.sparkSession
     folder = f"{checkpoint_root(spark)}/passages-{uuid.uuid4().hex}"
     rows = docs.select(column(doc_id).alias("doc_id"), F.xxhash64(column(text)).alias("text_key"), column(text).alias("text"))
-    keyed = rows.select(F.xxhash64("doc_id", "text_key").alias("doc"), "text")
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
             for group in grouped(batch.column(1).cast(pa.binary()).to_pylist()):
                 number, probe = run_fingerprints(group, words)
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(number + done)), pa.array(probe)], names=["doc", "probe"])
+                order = np.lexsort((probe, number))
+                number, probe = number[order], probe[order]
+                # A probe that a text repeats counts like one of a second text.
+                again = np.append(False, (number[1:] == number[:-1]) & (probe[1:] == probe[:-1]))
+                key = batch.column(0).to_numpy()[number + done] + again
+                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(probe)], names=["text_key", "probe"])
                 done += len(group)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,15 +191,18 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
                 done += len(group)
 
     copies = later_copies(rows.select("doc_id", "text_key"))
-    probes = keyed.mapInArrow(find, "doc long, probe long")
+    # Whole copies share their key and so find nothing in each other.
+    probes = rows.select("text_key", "text").mapInArrow(find, "text_key long, probe long")
     # What occurs again is kept apart from the joins, so that Spark can split the occurrences of a very frequent one.
-    again = probes.groupBy("probe").count().where("count > 1").select("probe").checkpoint()
-    # Whole copies leave here, as one row each.
-    wanted = (probes.join(again, "probe").groupBy("doc").agg(F.collect_set("probe").alias("probes"))
-              .join(copies.select(F.xxhash64("doc_id", "text_key").alias("doc")), "doc", "left_anti"))
+    again = (probes.groupBy("probe").agg(F.min("text_key").alias("low"), F.max("text_key").alias("high")).where("low < high")
+             .select("probe").checkpoint())
+    own = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id")
+    first = rows.groupBy("text_key").agg(F.min(own).alias("own")).select("text_key", F.col("own.doc_id").alias("first_id"))
+    wanted = (probes.join(again, "probe").groupBy("text_key").agg(F.collect_set("probe").alias("probes")).join(first, "text_key")
+              .withColumnRenamed("text_key", "wanted_key"))
     kind = rows.schema["doc_id"].dataType.simpleString()
     # Read twice below; as Parquet the passages of a text take little room.
-    (rows.join(wanted, F.xxhash64("doc_id", "text_key") == F.col("doc")).select("doc_id", "text_key", "text", "probes")
+    (rows.join(wanted, (F.col("text_key") == F.col("wanted_key")) & F.col("doc_id").eqNullSafe(F.col("first_id"))).select("doc_id", "text_key", "text", "probes")
      .mapInArrow(compare, f"doc_id {kind}, text_key long, passage long, first int, end int").write.parquet(folder))
     found = spark.read.parquet(folder)
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key", "first", "end")

@@ -23,7 +23,7 @@ from idweave.llm.texts import GroupWork, add_text_columns
 # How byte-level vocabularies split a text before encoding: contractions, words,
 # numbers and punctuation with the space before them, and runs of white space.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-KEPT_WORDS = 400_000  # encoded words that a task remembers
+KEPT_WORDS = 100_000  # encoded words that a task remembers
 
 
 def printable_bytes() -> dict[str, int]:
@@ -48,7 +48,7 @@ class Vocabulary:
         # Of each merge: its rank. Of each merged token: its two parts and the rank that made it.
         self.rank = {(ids[a], ids[b]): rank for rank, (a, b) in enumerate(pairs)}
         self.parts = {ids[a + b]: (ids[a], ids[b], rank) for rank, (a, b) in reversed(list(enumerate(pairs)))}
-        self.pair_fits = lru_cache(1 << 18)(self.fits)
+        self.pair_fits = lru_cache(1 << 16)(self.fits)
         self._build_automaton()
 
     def _build_automaton(self) -> None:
