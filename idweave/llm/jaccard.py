@@ -167,8 +167,7 @@ class SetJoin:
         percent = self.percent
         both = (pairs.join(sizes.select(F.col("set").alias("a"), "n", "bits"), "a")
                 .join(sizes.select(F.col("set").alias("b"), F.col("n").alias("other_n"), F.col("bits").alias("other_bits")), "b"))
-        apart = sum(F.bit_count(F.col("bits")[k].bitwiseXOR(F.col("other_bits")[k])) for k in range(MARKS // 64))
-        pairs = both.where(apart * (100 + percent) <= (F.col("n") + F.col("other_n")) * (100 - percent)).select("a", "b")
+        pairs = both.where(self.bitmaps_fit()).select("a", "b")
 
         @F.arrow_udf(returnType="boolean")
         def linked(one: pa.Array, other: pa.Array) -> pa.Array:
@@ -196,9 +195,14 @@ class SetJoin:
                 break
             tried, links = tried.unionByName(pairs), links.unionByName(found)
             labels = edge_components(links).checkpoint()
-        opened = self.opened_pairs(self.labelled(tokens, labels)).join(tried.unionByName(pairs), ["a", "b"], "left_anti")
+        opened = self.opened_pairs(self.labelled(tokens, labels), able).join(tried.unionByName(pairs), ["a", "b"], "left_anti")
         return edge_components(links.unionByName(self.links(opened, able, sets)))
 
+    def bitmaps_fit(self) -> Column:
+        """Whether the bitmaps of two sets leave room for them to be similar; never false for similar ones."""
+        apart = sum(F.bit_count(F.col("bits")[k].bitwiseXOR(F.col("other_bits")[k])) for k in range(MARKS // 64))
+        return apart * (100 + self.percent) <= (F.col("n") + F.col("other_n")) * (100 - self.percent)
+
     def spare(self, n: Column) -> Column:
         return F.floor(n / SPARE)
 
@@ -221,14 +225,21 @@ class SetJoin:
         best = self.fitting(met).groupBy("set").agg(F.max(F.struct("shared", "other")).alias("best"))
         return best.select(F.least("set", "best.other").alias("a"), F.greatest("set", "best.other").alias("b")).distinct()
 
-    def opened_pairs(self, tokens: DataFrame) -> DataFrame:
-        """All pairs of sets from different groups whose tokens overlap enough."""
+    def opened_pairs(self, tokens: DataFrame, sizes: DataFrame) -> DataFrame:
+        """All pairs of sets from different groups whose tokens overlap enough.
+
+        Groups of one set each are told apart by their bitmaps and not opened.
+        """
         united = tokens.groupBy("token", "group").agg(F.min("n").alias("n"))
-        least = tokens.groupBy("group").agg(F.min("n").alias("n"))
+        members = tokens.groupBy("group").agg(F.min("n").alias("n"), F.min("set").alias("set"), F.max("set").alias("last"))
+        # A larger group has no bitmap.
+        least = (members.join(sizes.select("set", "bits"), "set")
+                 .select("group", "n", F.when(F.col("set") == F.col("last"), F.col("bits")).alias("bits")))
         other = united.select("token", F.col("group").alias("other"))
         near = united.select("token", "group").join(other, "token").where("group < other").groupBy("group", "other").agg(F.count(F.lit(1)).alias("shared"))
-        near = (near.join(least, "group").join(least.toDF("other", "other_n"), "other")
-                .where(F.col("shared") > self.spare(F.least("n", "other_n"))).select("group", "other"))
+        near = (near.join(least, "group").join(least.toDF("other", "other_n", "other_bits"), "other")
+                .where((F.col("shared") > self.spare(F.least("n", "other_n"))) & F.coalesce(self.bitmaps_fit(), F.lit(True)))
+                .select("group", "other").checkpoint())
         own = tokens.select("token", "set", "n", "group")
         met = (own.join(near, "group").join(own.toDF("token", "b", "other_n", "other"), ["token", "other"])
                .groupBy(F.col("set").alias("a"), "b").agg(F.max("n").alias("n"), F.max("other_n").alias("other_n"),
