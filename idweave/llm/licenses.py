@@ -1,49 +1,43 @@
 """Licence scan: an exact set-similarity join between blocks of text and licence notices.
 
 A notice is found in a block when the block holds at least a given share of
-the notice's distinct words.  The words of each notice are ordered from rare
-to frequent in the corpus, so only blocks with one of its few rarest words can
-reach that share (prefix filter).  Blocks with too few words (length filter),
-or whose first common word leaves too few to come (positional filter), are
-passed over; the rest are counted in full.
+the notice's distinct words, and the phrases that tell it from its relatives.
+All words of the notices have one order, from rare to frequent in the corpus.
+Only blocks with one of a notice's few rarest words can reach the share (prefix
+filter).  Blocks with too few words of any notice (length filter), or with too
+few from the first common word on (positional filter), are passed over; the
+rest are counted in full.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from idweave.llm.notices import NOTICES, Notice
 from idweave.llm.texts import GroupWork, add_text_columns, column
 
 # Phrases that name a licence, and the label each gives.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-# Well-known wording of licence notices, and the label each gives.
-NOTICES = {
-    "licensed under the apache license version 2 0": "apache-2.0",
-    "licensed under the gnu general public license version 3": "gpl-3.0",
-    "licensed under cc by nc 4 0": "cc-by-nc-4.0",
-    "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
-    "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
-    "this source code form is subject to the terms of the mozilla public license": "mpl",
-}
-
 # Words are runs of letters, digits and non-ASCII characters, in lower case.
 _WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32
                     for b in range(256))
-BLOCK_WORDS = 200  # a longer text is looked at in overlapping blocks of this size
+LEAST_STEP = 16  # words between the starts of blocks; longer notices take larger steps
+BLOCK_STEPS = 3  # a block is this many steps long, so a passage of two steps stands whole in one
 
 
 def words_of(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(_WORD_BYTES).split()
 
 
-def notice_word_counts(docs: DataFrame, notices: Mapping[str, str], text: str = "text") -> dict[bytes, int]:
+def notice_word_counts(docs: DataFrame, notices: Iterable[Notice], text: str = "text") -> dict[bytes, int]:
     """In how many texts of the corpus each word of the notices occurs."""
-    wanted = {word for notice in notices for word in notice.encode().split()}
+    wanted = {word for notice in notices for word in notice.wording.encode().split()}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = dict.fromkeys(wanted, 0)
@@ -59,36 +53,56 @@ def notice_word_counts(docs: DataFrame, notices: Mapping[str, str], text: str =
     return dict.fromkeys(wanted, 0) | found
 
 
+def holds(spaced: bytes, phrase: str) -> bool:
+    """Whether the phrase's words stand one after another in words that are joined and enclosed by spaces."""
+    return b" " + phrase.encode() + b" " in spaced
+
+
 class NoticeIndex:
-    """The rarest words of each notice, by which blocks are found."""
-
-    def __init__(self, notices: Mapping[str, str], counts: Mapping[bytes, int], share: float) -> None:
-        self.notices = [(sorted(set(notice.encode().split()), key=lambda w: (counts.get(w, 0), w)), label)
-                        for notice, label in notices.items()]
-        self.needed = [max(1, math.ceil(share * len(words) - 1e-9)) for words, _ in self.notices]
-        self.prefixes: dict[bytes, list[tuple[int, int]]] = {}
-        for k, (words, _) in enumerate(self.notices):
-            for place, word in enumerate(words[:len(words) - self.needed[k] + 1]):
-                self.prefixes.setdefault(word, []).append((k, place))
-
-    def match(self, block: set[bytes]) -> Iterator[tuple[str, float]]:
-        """Label and containment of every notice that the block holds to the needed share."""
+    """The rarest words of each notice, by which blocks are found; words are numbered from rare to frequent."""
+
+    def __init__(self, notices: Iterable[Notice], counts: Mapping[bytes, int], share: float) -> None:
+        self.notices = list(notices)
+        words = [notice.wording.encode().split() for notice in self.notices]
+        self.rank = {word: n for n, word in enumerate(sorted({w for own in words for w in own}, key=lambda w: (counts.get(w, 0), w)))}
+        self.ranks = [frozenset(self.rank[w] for w in own) for own in words]
+        self.needed = [max(1, math.ceil(share * len(own) - 1e-9)) for own in self.ranks]
+        # Notices of similar length share their blocks: per step, the notices that each rare word can lead to.
+        self.rare: dict[int, dict[int, list[int]]] = {}
+        for k, own in enumerate(self.ranks):
+            step = max(LEAST_STEP, 1 << (len(words[k]) - 1).bit_length())
+            for rank in sorted(own)[:len(own) - self.needed[k] + 1]:
+                self.rare.setdefault(step, {}).setdefault(rank, []).append(k)
+        rare = {rank for found in self.rare.values() for rank in found}
+        self.rare_words = {word for word, rank in self.rank.items() if rank in rare}
+
+    def similar(self, block: Sequence[int], rare: Mapping[int, list[int]]) -> Iterator[tuple[int, float]]:
+        """Number and containment of every notice that a block, given as ascending word numbers, holds to the needed share."""
         first: dict[int, int] = {}
-        for word in block & self.prefixes.keys():
-            for k, place in self.prefixes[word]:
-                first[k] = min(place, first.get(k, place))
+        for place, rank in enumerate(block):
+            for k in rare.get(rank, ()):
+                first.setdefault(k, place)
         for k, place in first.items():
-            words, label = self.notices[k]
-            if len(block) >= self.needed[k] and len(words) - place >= self.needed[k]:
-                common = len(block.intersection(words))
+            if len(block) - place >= self.needed[k]:
+                common = len(self.ranks[k].intersection(block))
                 if common >= self.needed[k]:
-                    yield label, common / len(words)
-
-
-def blocks(words: list[bytes]) -> Iterator[set[bytes]]:
-    """The word sets of a text's overlapping blocks; they cross line breaks, as wrapped notices do."""
-    for start in range(0, max(1, len(words) - BLOCK_WORDS // 2), BLOCK_WORDS // 2):
-        yield set(words[start:start + BLOCK_WORDS])
+                    yield k, common / len(self.ranks[k])
+
+    def match(self, words: list[bytes]) -> Iterator[tuple[str, float]]:
+        """Label and containment of every notice in a text.  Blocks cross line breaks, as wrapped notices do."""
+        known = [(place, self.rank[word]) for place, word in enumerate(words) if word in self.rank]
+        for step, rare in self.rare.items():
+            numbers = {place // step - back for place, rank in known if rank in rare for back in range(BLOCK_STEPS)}
+            for start in (step * number for number in sorted(numbers)):
+                end = start + BLOCK_STEPS * step
+                block = sorted({rank for _, rank in known[bisect_left(known, (start,)):bisect_left(known, (end,))]})
+                spaced = None
+                for k, share in self.similar(block, rare):
+                    spaced = spaced or b" %b " % b" ".join(words[max(start, 0):end])
+                    notice = self.notices[k]
+                    if (all(any(holds(spaced, phrase) for phrase in group) for group in notice.telling)
+                            and not any(holds(spaced, phrase) for phrase in notice.barred)):
+                        yield notice.label, share
 
 
 def phrase_places(words: list[bytes], phrases: Mapping[tuple[bytes, ...], str]) -> list[tuple[int, str]]:
@@ -108,7 +122,7 @@ def license_work(index: NoticeIndex, phrases: Mapping[str, str]) -> GroupWork:
         held = set(words)
         places = phrase_places(words, split) if not held.isdisjoint(lasts) else []
         base = {label for _, label in places}
-        found = [] if held.isdisjoint(index.prefixes) else [m for block in blocks(words) for m in index.match(block)]
+        found = [] if held.isdisjoint(index.rare_words) else list(index.match(words))
         return (len(words), len(places), places[0][0] if places else None, places[-1][0] if places else None,
                 ",".join(sorted(base)), ",".join(sorted(base | {label for label, _ in found})),
                 1.0 if base else max((share for _, share in found), default=0.0))
@@ -116,13 +130,13 @@ def license_work(index: NoticeIndex, phrases: Mapping[str, str]) -> GroupWork:
     return lambda texts: list(zip(*map(one, texts), strict=True))
 
 
-def scan_licenses(docs: DataFrame, text: str = "text", share: float = 0.8, notices: Mapping[str, str] = NOTICES,
+def scan_licenses(docs: DataFrame, text: str = "text", share: float = 0.8, notices: Iterable[Notice] = NOTICES,
                   phrases: Mapping[str, str] = PHRASES) -> DataFrame:
     """``docs`` plus the word count, the places of licence phrases, the labels found and a score.
 
     ``score`` is 1 where a phrase names a licence, else the largest share of a
-    notice found in a block, else 0.  A null text counts as empty.  Labels of
-    equal notices appear once.
+    notice found in a block, else 0.  A null text counts as empty.  A label that
+    several notices give appears once.
     """
     index = NoticeIndex(notices, notice_word_counts(docs, notices, text), share)
     shared = docs.sparkSession.sparkContext.broadcast(index)
