@@ -1,18 +1,18 @@
 """SimHash near-duplicates: texts whose 64-bit fingerprints differ in few bits.
 
-Two fingerprints within 4 bits of each other have, in at least one of their
-four 16-bit blocks, a distance of at most 1.  So a vantage-point tree holds the
-values of a block: a node splits them by their Hamming distance from a vantage
-point, a leaf is one shard.  For each of its blocks a fingerprint lives in one
-shard and also visits those that a search of radius 1 cannot rule out by the
-triangle inequality.  Each shard compares whole fingerprints and
-reports links that connect its groups, never all pairs of a large one.
+Fingerprints are cut into seven blocks.  Two that differ in at most four bits
+agree in at least three blocks, so each is sent to one shard for every choice of
+three.  Those 27 shared bits keep a shard small, however large the corpus, unless
+it holds many near copies.  Such a large shard is divided by Hamming distance from
+a vantage point.  By the triangle inequality only fingerprints in a band around the
+border can have partners on the other side, and those are searched on both.  Whole
+fingerprints decide, and links connect groups instead of listing all their pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,8 @@ from idweave.llm.texts import add_text_columns, column, free_name
 from idweave.operators.components import edge_components
 from idweave.session import checkpoint_root
 
-BLOCK_BITS = 16
+AGREEING = 3  # blocks that two near fingerprints surely share
+SMALL_SHARD = 64  # fingerprints that are compared all at once
 
 
 def simhash(text: bytes | None, size: int = 4, seed: int = 42) -> int:
@@ -43,57 +44,6 @@ def simhash(text: bytes | None, size: int = 4, seed: int = 42) -> int:
     return int(np.packbits(2 * bits > len(hashes), bitorder="little").view("<u8")[0])
 
 
-@dataclass
-class VantageTree:
-    """Inner nodes have a vantage value, a radius and two children; a negative child -(s+1) is shard s."""
-    vantage: np.ndarray
-    radius: np.ndarray
-    inner: np.ndarray
-    outer: np.ndarray
-    values: np.ndarray  # the value in each shard
-
-    def shards_within(self, queries: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
-        """Query number and shard of every shard value within ``reach`` of each query."""
-        who, node = np.arange(len(queries)), np.zeros(len(queries), np.int64)
-        if not len(self.vantage):
-            node -= 1
-        found_who, found_shard = [], []
-        while len(who):
-            leaf = node < 0
-            shard = -node[leaf] - 1
-            near = np.bitwise_count(queries[who[leaf]] ^ self.values[shard]) <= reach
-            found_who.append(who[leaf][near])
-            found_shard.append(shard[near])
-            who, node = who[~leaf], node[~leaf]
-            apart = np.bitwise_count(queries[who] ^ self.vantage[node]).astype(np.int64)
-            inside, outside = apart - reach <= self.radius[node], apart + reach > self.radius[node]
-            who, node = (np.concatenate([who[inside], who[outside]]),
-                         np.concatenate([self.inner[node[inside]], self.outer[node[outside]]]))
-        return np.concatenate(found_who), np.concatenate(found_shard)
-
-
-def vantage_tree(values: np.ndarray) -> VantageTree:
-    """A tree over distinct values, split near the median distance from a vantage value each time."""
-    nodes: list[list[int]] = []
-    todo = [(np.sort(values), -1, 0)]
-    shards: list[int] = []
-    while todo:
-        own, parent, side = todo.pop()
-        if len(own) == 1:
-            place = -len(shards) - 1
-            shards.append(int(own[0]))
-        else:
-            place = len(nodes)
-            apart = np.bitwise_count(own ^ own[0])
-            radius = min(int(np.median(apart)), int(apart.max()) - 1)
-            nodes.append([int(own[0]), radius, 0, 0])
-            todo += [(own[apart <= radius], place, 2), (own[apart > radius], place, 3)]
-        if parent >= 0:
-            nodes[parent][side] = place
-    table = np.array(nodes, np.int64).reshape(-1, 4)
-    return VantageTree(table[:, 0].astype(np.uint16), table[:, 1], table[:, 2], table[:, 3], np.array(shards, np.uint16))
-
-
 def spanning_links(prints: np.ndarray, reach: int) -> Iterator[tuple[int, int]]:
     """Links that connect the same fingerprints as all pairs within ``reach`` do: from the first of a group to each other member."""
     left = prints
@@ -110,20 +60,37 @@ def spanning_links(prints: np.ndarray, reach: int) -> Iterator[tuple[int, int]]:
                 yield from ((first, int(other)) for other in found)
 
 
+def vantage_links(prints: np.ndarray, reach: int) -> Iterator[tuple[int, int]]:
+    """The same for a large shard, divided around vantage points as long as that saves comparisons."""
+    todo = [prints]
+    while todo:
+        own = todo.pop()
+        if len(own) > SMALL_SHARD:
+            apart = np.bitwise_count(own ^ own[0]).astype(np.int64)
+            within = np.cumsum(np.bincount(apart, minlength=65 + reach)).astype(float)
+            # Per radius: both sides of the border, the inner one with the band that the outer one can reach.
+            work = within[reach:] ** 2 + (len(own) - within[:65]) ** 2
+            radius = int(work.argmin())
+            if work[radius] < 0.8 * len(own) ** 2:
+                todo += [own[apart <= radius + reach], own[apart > radius]]
+                continue
+        yield from spanning_links(own, reach)
+
+
 def link_shards(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBatch]:
     """Links within each shard; rows come sorted by shard and may run on into the next batch."""
     def links(shard: np.ndarray, prints: np.ndarray) -> pa.RecordBatch:
         # Small shards are compared all at once: each print with the next, the one after it, and so on.
         starts = np.flatnonzero(np.concatenate([[True], shard[1:] != shard[:-1]]))
         sizes = np.diff(np.append(starts, len(shard)))
-        many = np.repeat(sizes > 64, sizes)
+        many = np.repeat(sizes > SMALL_SHARD, sizes)
         few_shard, few = shard[~many], prints[~many]
         pairs = []
-        for lag in range(1, int(sizes[sizes <= 64].max(initial=0))):
+        for lag in range(1, int(sizes[sizes <= SMALL_SHARD].max(initial=0))):
             hit = np.flatnonzero((few_shard[lag:] == few_shard[:-lag]) & (np.bitwise_count(few[lag:] ^ few[:-lag]) <= reach))
             pairs.append(np.column_stack([few[hit], few[hit + lag]]))
-        for start, size in zip(starts[sizes > 64], sizes[sizes > 64], strict=True):
-            found = list(spanning_links(prints[start:start + size], reach))
+        for start, size in zip(starts[sizes > SMALL_SHARD], sizes[sizes > SMALL_SHARD], strict=True):
+            found = list(vantage_links(prints[start:start + size], reach))
             pairs.append(np.array(found, np.uint64).reshape(-1, 2))
         found = np.unique(np.concatenate([*pairs, np.zeros((0, 2), np.uint64)]), axis=0).view(np.int64)
         return pa.RecordBatch.from_arrays([pa.array(found[:, 0].copy()), pa.array(found[:, 1].copy())], names=["a", "b"])
@@ -146,29 +113,24 @@ def link_shards(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.Re
         yield links(*map(np.concatenate, zip(*held, strict=True)))
 
 
+def shared_bits(reach: int) -> list[int]:
+    """Masks, as signed 64-bit numbers, of which one at least covers only equal bits of two fingerprints within ``reach``."""
+    blocks = reach + AGREEING
+    edges = [64 * k // blocks for k in range(blocks + 1)]
+    masks = [(1 << end) - (1 << start) for start, end in zip(edges, edges[1:], strict=False)]
+    unsigned = [sum(chosen) for chosen in combinations(masks, AGREEING)]
+    return [mask - (1 << 64) if mask >> 63 else mask for mask in unsigned]
+
+
 def linked_prints(prints: DataFrame, reach: int = 4) -> DataFrame:
     """Links ``(a, b)`` between the distinct fingerprints in column ``print`` that connect all pairs within ``reach`` bits."""
-    blocks = 64 // BLOCK_BITS
-    near = reach // blocks
-
-    # The tree holds every value that a block can have, so its size doesn't depend on the corpus.
-    shared = prints.sparkSession.sparkContext.broadcast(vantage_tree(np.arange(1 << BLOCK_BITS, dtype=np.uint16)))
-
-    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree = shared.value
-        for batch in batches:
-            own = batch.column(0).to_numpy()
-            for k in range(blocks):
-                values = ((own >> (k * BLOCK_BITS)) & 0xFFFF).astype(np.uint16)
-                who, shard = tree.shards_within(values, near)
-                # Of two values near each other, one visits the other's shard and not the reverse.
-                once = tree.values[shard] <= values[who]
-                yield pa.RecordBatch.from_arrays([pa.array((shard[once] + (k << BLOCK_BITS)).astype(np.int32)),
-                                                  pa.array(own[who[once]])], names=["shard", "print"])
-
-    # Fingerprints are few bytes but much work, so they are dealt out over all partitions.
+    # A shard's number is a hash: should two shards share one, they are only compared together.
+    shards = [F.hash(F.lit(k), F.col("print").bitwiseAND(F.lit(mask))) for k, mask in enumerate(shared_bits(reach))]
+    # Fingerprints are few bytes but much work.  They are dealt by a hash of their own, as Spark
+    # would drop a repartition by the column that they are grouped by.
     tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (prints.select("print").repartition(tasks, "print").mapInArrow(visit, "shard int, print long")
+    return (prints.select("print").repartition(tasks, F.xxhash64("print"))
+            .select(F.explode(F.array(*shards)).alias("shard"), "print")
             .repartition("shard").sortWithinPartitions("shard")
             .mapInArrow(lambda batches: link_shards(batches, reach), "a long, b long"))
 

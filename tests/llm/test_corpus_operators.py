@@ -81,6 +81,37 @@ def test_links_of_shards_connect_like_all_pairs():
     assert len(links) == len(near) - 1 and {x for link in links for x in link} == near
 
 
+def test_near_fingerprints_share_a_shard():
+    draw = random.Random(8)
+    for reach in range(8):
+        masks = simhash.shared_bits(reach)
+        for _ in range(300):
+            apart = sum(1 << bit for bit in draw.sample(range(64), reach))
+            assert any(apart & mask == 0 for mask in masks)
+
+
+def test_vantage_points_lose_no_link():
+    """Clusters of different spread around far and near centres, against all pairs."""
+    draw = np.random.default_rng(11)
+    centres = draw.integers(0, 1 << 63, 12).astype(np.uint64)
+    def flipped(n, bits):
+        return np.bitwise_or.reduce(np.uint64(1) << draw.integers(0, 63, (n, bits)).astype(np.uint64), axis=1)
+    prints = np.unique(np.concatenate([c ^ flipped(70, bits) for c, bits in zip(centres, [1, 2, 3, 4, 5, 6] * 2, strict=True)]))
+    def groups(links):
+        root = {int(p): int(p) for p in prints}
+        def top(x):
+            while root[x] != x:
+                x = root[x]
+            return x
+        for a, b in links:
+            a, b = sorted((top(int(a)), top(int(b))))
+            root[b] = a
+        return {x: top(x) for x in root}
+    near = np.argwhere(np.bitwise_count(prints[:, None] ^ prints[None]) <= 4)
+    links = list(simhash.vantage_links(prints, 4))
+    assert groups(links) == groups(prints[near])
+
+
 def test_repeated_passages_go_and_the_rest_stays(docs_of):
     draw = random.Random(4)
     def sentence():
