@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,20 +55,27 @@ def breach_exposure(feeds: Feeds) -> DataFrame:
 
     All breached accounts spread at once, one step a round, until no further
     account is reached.  Links of reached accounts are dropped on the way, so
-    later rounds handle less, and each round is checkpointed.
+    later rounds handle less.  Each round is written to one table in the shared
+    checkpoint folder, so the result is a plain scan however many rounds it took.
     """
-    checkpoint_root(feeds.spark)
+    folder = f"{checkpoint_root(feeds.spark)}/breach-exposure-{uuid.uuid4().hex}"
+
+    def written(found: DataFrame, hops: int) -> DataFrame:
+        path = f"{folder}/hops={hops}"
+        found.write.parquet(path)
+        return feeds.spark.read.schema(found.schema).parquet(path)
+
     accounts = acct.latest_accounts(feeds.account_grid, (vocab.BREACH_COLUMN,))
     links = (entities.owner_account_links(feeds).select("person_ref", "account_ref")
              .join(accounts.select("account_ref"), "account_ref", "left_semi").checkpoint())
-    reached = accounts.where(F.col(vocab.BREACH_COLUMN) != "").select(
-        "account_ref", F.lit(0).alias("hops"), F.col("account_ref").alias("nearest_breached")).checkpoint()
-    everything, hops = reached, 0
+    hops = 0
+    reached = written(accounts.where(F.col(vocab.BREACH_COLUMN) != "").select(
+        "account_ref", F.col("account_ref").alias("nearest_breached")), hops)
     while not reached.isEmpty():
         hops += 1
         owners = links.join(reached, "account_ref").groupBy("person_ref").agg(F.min("nearest_breached").alias("nearest_breached"))
         links = links.join(reached, "account_ref", "left_anti").checkpoint()
-        reached = (links.join(owners, "person_ref").groupBy("account_ref").agg(F.min("nearest_breached").alias("nearest_breached"))
-                   .select("account_ref", F.lit(hops).alias("hops"), "nearest_breached").checkpoint())
-        everything = everything.unionByName(reached)
-    return everything
+        reached = written(links.join(owners, "person_ref").groupBy("account_ref")
+                          .agg(F.min("nearest_breached").alias("nearest_breached")), hops)
+    return (feeds.spark.read.schema("account_ref string, nearest_breached string, hops int").parquet(folder)
+            .select("account_ref", "hops", "nearest_breached"))

@@ -191,6 +191,26 @@ def test_breach_exposure_along_a_chain(spark):
     assert got(ownership.breach_exposure(feeds)) == want
 
 
+def test_distinct_accounts_are_near_the_exact_count(spark, root):
+    ids = defaultdict(list)
+    for r in bf.live_records(spark, root, vocab.ACCOUNT_RECORD_PREFIX):
+        ids[r["dataSourceId"] or ""].append(r["id"])
+    found = {r.datasource_id or "": r for r in jobs.distinct_accounts_approx(spark, root).collect()}
+    assert {d: r.records for d, r in found.items()} == {d: len(own) for d, own in ids.items()}
+    assert all(abs(found[d].accounts - len(set(own))) <= 0.05 * len(set(own)) for d, own in ids.items())
+
+
+def test_logon_quantiles(spark, root):
+    """A quantile is the smallest logon with at least that share of logons up to it."""
+    logons = defaultdict(list)
+    for o in accounts(spark, root).values():
+        if (ms := feedrules.epoch_ms(feedrules.cell(o, "Last Logon"))) is not None:
+            logons[feedrules.cell(o, "Data Source Id")].append(ms)
+    want = {(app, len(own), *(bf.ts(sorted(own)[-(-len(own) * per_mille // 1000) - 1]) for per_mille in (500, 900, 990)))
+            for app, own in logons.items()}
+    assert got(jobs.logon_age_quantiles(spark, root)) == want
+
+
 def test_datasource_entities(spark, root):
     records = {r["seq"]: r for r in bf.rows(spark, root, "datastore_records")}.values()
     count = Counter(r["dataSourceId"] for r in records if r["dataSourceId"])
