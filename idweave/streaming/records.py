@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from idweave.functions import vocab
 from idweave.session import checkpoint_root, prepare
-from idweave.sources.tables import DATASTORE_SCHEMA
+from idweave.sources.tables import DATASTORE_SCHEMA, SCHEMAS
 
 BATCH_COLUMN = "batch_id"
 
@@ -38,6 +38,19 @@ def record_stream(spark: SparkSession, folder: str, file_glob: str | None = None
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, root: str, table: str, names: str = "[.]parquet",
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """A landed table below ``root`` as a stream, whether it is one file or a folder of part files.
+
+    ``names`` is a pattern for what follows the table's name.  It is part of the
+    path, since a filter on file names would leave out the part files.
+    """
+    reader = spark.readStream.schema(SCHEMAS[table])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(f"{root.rstrip('/')}/{table}{names}")
+
+
 def _batch_writer(target: str, dedup_key: str | None = None):
     def write(batch: DataFrame, batch_id: int) -> None:
         if dedup_key:
@@ -154,16 +167,18 @@ def _run(spark: SparkSession, root: str, job: str, start) -> str:
 
 
 def incremental_datastore_ingest(spark: SparkSession, root: str, target: str | None = None,
-                                 file_glob: str = "datastore_records.parquet") -> DataFrame:
+                                 file_glob: str | None = None) -> DataFrame:
     """Ingest the landed records below ``root`` that ``target`` lacks and return the whole table.
 
     ``target`` holds the table and the stream's progress, so a later call with
     the same folder reads only new files.  Without it the run starts afresh
-    below the shared checkpoint folder.
+    below the shared checkpoint folder.  With ``file_glob`` all files of such
+    names are read instead of the table ``datastore_records``.
     """
     prepare(spark)
     target = target or run_folder(spark, "ingest")
-    start_ingest(record_stream(spark, root, file_glob=file_glob), f"{target}/table", f"{target}/checkpoint").awaitTermination()
+    stream = record_stream(spark, root, file_glob) if file_glob else table_stream(spark, root, "datastore_records")
+    start_ingest(stream, f"{target}/table", f"{target}/checkpoint").awaitTermination()
     return ingested(spark, f"{target}/table")
 
 

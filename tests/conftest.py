@@ -23,3 +23,12 @@ def spark():
 def small_root():
     from paths import data_dir
     return data_dir("0.001")
+
+
+@pytest.fixture(scope="session")
+def part_files(spark, small_root, tmp_path_factory):
+    """The smallest landing with each streamed table as a folder of part files."""
+    root = str(tmp_path_factory.mktemp("parts"))
+    for table in ("account_grid", "datastore_records"):
+        spark.read.parquet(f"{small_root}/{table}.parquet").repartition(3).write.parquet(f"{root}/{table}.parquet")
+    return root

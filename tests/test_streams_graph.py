@@ -153,3 +153,8 @@ def test_identity_components_small(spark):
     for a in accounts:
         size[find(a)] = size.get(find(a), 0) + 1
     assert got == {a: (find(a), size[find(a)]) for a in accounts}
+
+
+def test_ingest_reads_a_table_stored_as_part_files(spark, part_files):
+    assert jobs.incremental_datastore_ingest(spark, part_files).count() == spark.read.parquet(
+        f"{part_files}/datastore_records.parquet").select("seq").distinct().count()
