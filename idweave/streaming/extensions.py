@@ -16,16 +16,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from idweave.plans import attributes
 from idweave.session import prepare
-from idweave.sources.tables import SCHEMAS, Feeds
+from idweave.sources.tables import Feeds
 from idweave.streaming import records
 
 
 def feed_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The files ``<table>*`` that land in ``folder``, as a stream."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", f"{table}[.-]*")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    """The files and folders ``<table>*`` that land in ``folder``, as a stream."""
+    return records.table_stream(spark, folder, table, "[.-]*", max_files_per_trigger)
 
 
 def last_writes(feeds: Feeds) -> DataFrame:

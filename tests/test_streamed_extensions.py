@@ -31,3 +31,7 @@ def test_restarts_and_late_files(spark, small_root, tmp_path):
             next(written.glob("*.parquet")).rename(landing / f"{name}-{part}.parquet")
         got = extensions.streamed_account_extensions(spark, str(landing), target)
     assert attributes(got) == attributes(jobs.account_attributes_long(spark, small_root))
+
+
+def test_reads_tables_stored_as_part_files(spark, part_files):
+    assert attributes(jobs.streamed_account_extensions(spark, part_files)) == attributes(jobs.account_attributes_long(spark, part_files))
