@@ -160,8 +160,7 @@ def run_folder(spark: SparkSession, job: str) -> str:
 def _run(spark: SparkSession, root: str, job: str, start) -> str:
     prepare(spark)
     folder = run_folder(spark, job)
-    stream = record_stream(spark, root, file_glob="datastore_records.parquet")
-    query = start(stream, f"{folder}/table", f"{folder}/checkpoint")
+    query = start(table_stream(spark, root, "datastore_records"), f"{folder}/table", f"{folder}/checkpoint")
     query.awaitTermination()
     return f"{folder}/table"
 

@@ -158,3 +158,8 @@ def test_identity_components_small(spark):
 def test_ingest_reads_a_table_stored_as_part_files(spark, part_files):
     assert jobs.incremental_datastore_ingest(spark, part_files).count() == spark.read.parquet(
         f"{part_files}/datastore_records.parquet").select("seq").distinct().count()
+
+
+def test_account_state_reads_a_table_stored_as_part_files(spark, part_files, small_root):
+    state = {tuple(r) for r in jobs.streamed_account_state(spark, part_files).collect()}
+    assert state and state == {tuple(r) for r in jobs.streamed_account_state(spark, small_root).collect()}
