@@ -163,3 +163,8 @@ def test_ingest_reads_a_table_stored_as_part_files(spark, part_files):
 def test_account_state_reads_a_table_stored_as_part_files(spark, part_files, small_root):
     state = {tuple(r) for r in jobs.streamed_account_state(spark, part_files).collect()}
     assert state and state == {tuple(r) for r in jobs.streamed_account_state(spark, small_root).collect()}
+
+
+def test_group_membership_reads_a_table_stored_as_part_files(spark, part_files, small_root):
+    groups = {tuple(r) for r in jobs.streamed_group_membership(spark, part_files).collect()}
+    assert groups and groups == {tuple(r) for r in jobs.streamed_group_membership(spark, small_root).collect()}
