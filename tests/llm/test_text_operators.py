@@ -53,6 +53,27 @@ def test_toxicity_learns_held_out_labels(docs_of, spark):
     assert all(0 <= r.score <= 1 and (r.score >= 0.3) == r.predicted for r in scored)
 
 
+def test_toxicity_trains_on_long_texts_in_several_units(docs_of, spark, monkeypatch):
+    """Every labelled text has over 5000 words; the insult is made up for the test."""
+    monkeypatch.setattr(toxicity, "UNIT", 100)
+    draw = random.Random(5)
+    words = [f"word{i}" for i in range(300)]
+    docs = docs_of([(" ".join(draw.choices(words, k=5100 if i < 300 else 60) + ["blorp"] * (i % 2)), "en", "s") for i in range(360)])
+    labels = spark.createDataFrame([(i, i % 2) for i in range(300)], "doc_id long, toxic int")
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels)).where("doc_id >= 300").collect()
+    assert np.mean([r.predicted == r.doc_id % 2 for r in scored]) > 0.95
+
+
+def test_toxicity_reads_long_texts_in_pieces(monkeypatch):
+    draw = np.random.default_rng(1)
+    embed, ids = draw.normal(size=(50, toxicity.SIZE)), draw.integers(0, 50, 100)
+    filters = [draw.normal(size=(width, toxicity.SIZE, toxicity.FILTERS)) for width in toxicity.WIDTHS]
+    whole = toxicity.respond(embed, filters, ids)
+    for piece in (1, 7, 99):
+        monkeypatch.setattr(toxicity, "PIECE", piece)
+        assert all(map(np.allclose, toxicity.respond(embed, filters, ids), whole))
+
+
 def test_language_sets_of_mixed_texts(docs_of):
     draw = random.Random(4)
     words = {"aa": ["lorma", "temki", "sorlu", "vakti"], "bb": ["xizq", "qoxz", "zzix", "quxi"]}
