@@ -63,11 +63,12 @@ def breach_exposure(feeds: Feeds) -> DataFrame:
     def written(found: DataFrame, hops: int) -> DataFrame:
         path = f"{folder}/hops={hops}"
         found.write.parquet(path)
-        return feeds.spark.read.schema(found.schema).parquet(path)
+        # The rounds' joins shuffle: broadcasts would pass what each round reaches through the driver.
+        return feeds.spark.read.schema(found.schema).parquet(path).hint("merge")
 
     accounts = acct.latest_accounts(feeds.account_grid, (vocab.BREACH_COLUMN,))
     links = (entities.owner_account_links(feeds).select("person_ref", "account_ref")
-             .join(accounts.select("account_ref"), "account_ref", "left_semi").checkpoint())
+             .join(accounts.select("account_ref").hint("merge"), "account_ref", "left_semi").checkpoint())
     hops = 0
     reached = written(accounts.where(F.col(vocab.BREACH_COLUMN) != "").select(
         "account_ref", F.col("account_ref").alias("nearest_breached")), hops)
@@ -75,7 +76,7 @@ def breach_exposure(feeds: Feeds) -> DataFrame:
         hops += 1
         owners = links.join(reached, "account_ref").groupBy("person_ref").agg(F.min("nearest_breached").alias("nearest_breached"))
         links = links.join(reached, "account_ref", "left_anti").checkpoint()
-        reached = written(links.join(owners, "person_ref").groupBy("account_ref")
+        reached = written(links.join(owners.hint("merge"), "person_ref").groupBy("account_ref")
                           .agg(F.min("nearest_breached").alias("nearest_breached")), hops)
     return (feeds.spark.read.schema("account_ref string, nearest_breached string, hops int").parquet(folder)
             .select("account_ref", "hops", "nearest_breached"))

@@ -32,3 +32,17 @@ def part_files(spark, small_root, tmp_path_factory):
     for table in ("account_grid", "datastore_records"):
         spark.read.parquet(f"{small_root}/{table}.parquet").repartition(3).write.parquet(f"{root}/{table}.parquet")
     return root
+
+
+@pytest.fixture
+def plans(spark, monkeypatch):
+    """The plans of all checkpoints that the test takes."""
+    found, kind = [], type(spark.range(0))
+    checkpoint = kind.checkpoint
+
+    def noted(self, *args, **kwargs):
+        found.append(self._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(self, *args, **kwargs)
+
+    monkeypatch.setattr(kind, "checkpoint", noted)
+    return found

@@ -242,3 +242,8 @@ def test_only_the_newest_versions_remain(spark, root, tmp_path):
     assert got(jobs.catalog_version_retention(spark, root, str(tmp_path))) == want
     assert len(list((tmp_path / "accounts").glob("v-*"))) == len(newest)
     assert catalog.read_owned(spark, str(tmp_path / "accounts")).count() == max(n for _, n, current in want if current)
+
+
+def test_breach_joins_keep_off_the_driver(spark, small_root, plans):
+    jobs.breach_exposure(spark, small_root)
+    assert any("SortMergeJoin" in plan for plan in plans) and not any("Broadcast" in plan for plan in plans)
