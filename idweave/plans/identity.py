@@ -27,8 +27,8 @@ def account_identity_components(feeds: Feeds) -> DataFrame:
     links = grid.elements(feeds.owner_account_grid, {"owner": grid.cell("Identity Id"),
                                                      "item": grid.cell("Account Id")}, dedup=False)
     by_owner = (links.where((F.col("owner") != "") & (F.col("item") != ""))
-                .join(accounts, "item", "left_semi")
+                .join(accounts.hint("merge"), "item", "left_semi")
                 .select("item", F.concat(F.lit("owner:"), F.col("owner")).alias("key")))
     labels = components.components(accounts, by_email.unionByName(by_owner))
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "component").select(F.col("item").alias("account_ref"), "component", "size")
+    return labels.join(sizes.hint("merge"), "component").select(F.col("item").alias("account_ref"), "component", "size")

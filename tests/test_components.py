@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from idweave.operators.components import components, edge_components
 
 
@@ -22,3 +24,10 @@ def test_no_edges(spark):
     items = spark.createDataFrame([("x",), ("y",), ("x",)], "item string")
     links = spark.createDataFrame([("x", "k")], "item string, key string")
     assert sorted(map(tuple, components(items, links).collect())) == [("x", "x"), ("y", "y")]
+
+
+def test_joins_keep_off_the_driver(spark, plans):
+    items = spark.range(100).select(F.col("id").cast("string").alias("item"))
+    links = items.select("item", F.floor(F.col("item").cast("int") / 3).cast("string").alias("key"))
+    assert components(items, links).select("component").distinct().count() == 34
+    assert any("SortMergeJoin" in plan for plan in plans) and not any("Broadcast" in plan for plan in plans)
