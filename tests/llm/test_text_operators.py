@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from idweave.llm import language, licenses, quality, secrets, tokens, toxicity
 from idweave.llm.automaton import compile_patterns
@@ -64,6 +65,18 @@ def test_toxicity_trains_on_long_texts_in_several_units(docs_of, spark, monkeypa
     assert np.mean([r.predicted == r.doc_id % 2 for r in scored]) > 0.95
 
 
+def test_toxicity_training_joins_words_instead_of_texts(docs_of, spark, monkeypatch):
+    """The insult is made up for the test."""
+    written, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: (written.append((self._df, path)), write(self, path)))
+    labels = spark.createDataFrame([(i, i % 2) for i in range(100)], "doc_id long, toxic int")
+    toxicity.fit_toxicity(docs_of([("some words" + " blorp" * (i % 2), "en", "s") for i in range(120)]), labels, epochs=1)
+    (rows, path), = written
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.index("SortMergeJoin") < plan.index("ArrowEvalPython")  # the plan lists later steps first
+    assert sum(len(r.label) for r in spark.read.parquet(path).collect()) == 100
+
+
 def test_toxicity_reads_long_texts_in_pieces(monkeypatch):
     draw = np.random.default_rng(1)
     embed, ids = draw.normal(size=(50, toxicity.SIZE)), draw.integers(0, 50, 100)
