@@ -13,7 +13,7 @@ import bruteforce as bf
 import feedrules
 from idweave import jobs
 from idweave.functions import vocab
-from idweave.plans import history, person_matching, role_mining
+from idweave.plans import history, person_matching, role_mining, shared_risk
 from idweave.sources.tables import DATASTORE_SCHEMA, GRID_SCHEMA, Feeds
 from test_access_reports import accounts, held, latest, owners, root  # noqa: F401
 
@@ -174,6 +174,12 @@ def test_risk_equals_a_dense_solution(spark, root):
         assert (got[ref].own_risk, got[ref].hubs, got[ref].risk) == (pytest.approx(own[i]), count[i], pytest.approx(risk[i], rel=1e-6))
 
 
+def test_risk_settles_in_few_rounds(spark, root, monkeypatch):
+    rounds, one = [], shared_risk.passed_on
+    monkeypatch.setattr(shared_risk, "passed_on", lambda *args: rounds.append(1) or one(*args))
+    assert jobs.risk_propagation(spark, root).count() and len(rounds) <= 20
+
+
 def test_shadow_admins(spark, root):
     groups = latest(spark, root, "group_grid", vocab.GROUP_REF_KEYS)
     known = accounts(spark, root)
