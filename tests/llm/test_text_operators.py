@@ -116,6 +116,24 @@ def test_encoding_equals_the_tokenizers_library():
         assert own.decode(coded) == library.decode(ids, skip_special_tokens=False) == text
 
 
+def test_frequent_words_are_encoded_once(monkeypatch):
+    monkeypatch.setattr(tokens, "KEPT_WORDS", 20)
+    own = tokens.Encoder(tokens.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
+    met, encode_words = Counter(), own.vocabulary.encode_words
+
+    def counted(words):
+        met.update(words)
+        return encode_words(words)
+
+    monkeypatch.setattr(own.vocabulary, "encode_words", counted)
+    long_word = "x" * 100
+    for i in range(50):
+        text = f"often {chr(97 + i % 26) * (2 + i // 26)} {long_word} {i} often"
+        assert own.decode(own.encode(text)) == text
+    assert met[b"often"] == met[b" often"] == 1
+    assert len(own.known) + len(own.older) < 60 and f" {long_word}" not in own.known
+
+
 def test_notices_found_equal_a_full_comparison():
     draw = random.Random(6)
     notices = [licenses.Notice("x", "alpha beta gamma delta epsilon"), licenses.Notice("y", "beta gamma zeta"),
