@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from idweave.llm import language, licenses, quality, secrets, tokens, toxicity
+from idweave.llm import language, licenses, quality, secrets, texts, tokens, toxicity
 from idweave.llm.automaton import compile_patterns
 
 SPACE = r"[^\x20\x09-\x0D]+"
@@ -116,6 +116,12 @@ def test_encoding_equals_the_tokenizers_library():
         assert own.decode(coded) == library.decode(ids, skip_special_tokens=False) == text
 
 
+def test_texts_reach_python_in_small_batches(spark):
+    docs = spark.range(0, 2500, 1, 1).selectExpr("cast(id as string) as text")
+    together = texts.add_text_columns(docs, "together int", lambda: lambda group: [[len(group)] * len(group)])
+    assert sorted({r.together for r in together.collect()}) == [500, texts.BATCH_TEXTS]
+
+
 def test_frequent_words_are_encoded_once(monkeypatch):
     monkeypatch.setattr(tokens, "KEPT_WORDS", 20)
     own = tokens.Encoder(tokens.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
