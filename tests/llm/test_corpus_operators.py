@@ -191,6 +191,22 @@ def test_short_repeated_lines_go_on_request(docs_of):
     assert [r.text for r in kept] == [texts[0], "second one\nmore"]
 
 
+def test_texts_are_searched_once_and_compared_once(docs_of, spark):
+    passage = " ".join(f"w{i}" for i in range(30))
+    texts = [f"start{i} {passage} end{i}" for i in range(10)]
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def noted(text):
+        reads.add(1)
+        return text
+
+    docs = docs_of([(t, "en", "s") for t in texts]).withColumn("text", noted.asNondeterministic()("text"))
+    lines.repeated_passages(docs)
+    # Twice to tell whole copies, once each for first ids, to search and to compare.
+    assert reads.value == 5 * len(texts)
+
+
 def test_run_hashes_tell_runs_apart():
     words = [" ".join(f"u{i * 20 + k}" for k in range(20)) for i in range(3000)]
     _, run, *_ = lines.run_fingerprints(["\n".join(words).encode()])
